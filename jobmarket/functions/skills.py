@@ -55,7 +55,9 @@ def skills_array(text: Column, rules: list[SkillRule] | None = None) -> Column:
     if not rules:
         return F.array().cast("array<string>")
     tags = [F.when(m, F.lit(r.skill)) for r, m in zip(rules, skill_matches(text, rules))]
-    return F.coalesce(F.array_compact(F.array(*tags)), F.array().cast("array<string>"))
+    # array_except drops the nulls of unmatched rules without a lambda, so the
+    # projection stays inside whole-stage code generation.
+    return F.array_except(F.array(*tags), F.array(F.lit(None).cast("string")))
 
 
 def add_skills_column(

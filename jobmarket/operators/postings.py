@@ -23,9 +23,12 @@ def explode_jobs(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of ``jobs`` with its 0-based ``position``; null or
     empty arrays give none."""
     keep = ELEMENT_META if keep is None else keep
-    return parsed.where(F.col("has_jobs")).select(
-        *keep, F.posexplode("jobs").alias("position", "job")
-    ).withColumn("position", F.col("position").cast("int"))
+    # posexplode would make Catalyst infer a size(jobs) > 0 filter and push it
+    # below the parse, evaluating from_json twice per body.  The outer form
+    # infers nothing; its null row for a null or empty array is dropped here,
+    # above the generator.
+    exploded = parsed.select(*keep, F.posexplode_outer("jobs").alias("position", "job"))
+    return exploded.where(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("int"))
 
 
 def flatten_elements(exploded: DataFrame, keep: list[str] | None = None) -> DataFrame:
