@@ -61,3 +61,12 @@ def experience_range(years: Column) -> Column:
 def chart_position(range_col: Column) -> Column:
     """1-based place of an experience range in the dashboard's chart order."""
     return F.array_position(F.array(*[F.lit(r) for r in EXPERIENCE_RANGES]), range_col).cast("int")
+
+
+def experience_range_sql(years: str = "extracted_min_years_experience") -> str:
+    """The experience range as a DuckDB SQL expression."""
+    low, mid, high, top, missing = EXPERIENCE_RANGES
+    return (
+        f"CASE WHEN {years} IS NULL THEN '{missing}' WHEN {years} <= 2 THEN '{low}' "
+        f"WHEN {years} <= 5 THEN '{mid}' WHEN {years} <= 8 THEN '{high}' ELSE '{top}' END"
+    )

@@ -54,3 +54,25 @@ def cents_mean(total_col: str, count_col: str) -> Column:
     t, n = F.col(total_col), F.col(count_col)
     rounded = F.signum(t) * F.expr(f"(2 * abs(`{total_col}`) + `{count_col}`) div (2 * `{count_col}`)")
     return F.when(n > 0, rounded.cast("double") / F.lit(100.0))
+
+
+# The same conversions in DuckDB SQL, for checking queries against an
+# independent engine.  The yearly amount is rounded from the shortest decimal
+# text of the double, halves away from zero, as Spark's round does.
+def annual_bounds_sql(source: str = "job_postings") -> str:
+    """A CTE body adding multiplier, min_salary_annual and max_salary_annual."""
+    cases = " ".join(f"WHEN '{k}' THEN {v}" for k, v in PERIOD_MULTIPLIERS.items())
+    rounded = "CAST(round(CAST(CAST({x} * multiplier AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE)"
+    return (
+        f"SELECT *, {rounded.format(x='min_salary')} AS min_salary_annual, "
+        f"{rounded.format(x='max_salary')} AS max_salary_annual "
+        f"FROM (SELECT *, CASE upper(salary_period) {cases} END AS multiplier FROM {source})"
+    )
+
+
+def cents_sum_sql(x: str) -> str:
+    return f"sum(CAST(round({x} * 100) AS HUGEINT))"
+
+
+def cents_mean_sql(total: str, count: str) -> str:
+    return f"CAST(sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})) AS DOUBLE) / 100.0"

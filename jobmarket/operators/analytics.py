@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.dates import utc_iso_week_start, utc_month
 from jobmarket.functions.education import education_level
-from jobmarket.functions.experience import experience_range, min_years
-from jobmarket.functions.salary import add_annual_salary_columns, period_multiplier
+from jobmarket.functions.experience import experience_range, experience_range_sql, min_years
+from jobmarket.functions.salary import (
+    add_annual_salary_columns,
+    annual_bounds_sql,
+    cents_mean_sql,
+    cents_sum_sql,
+    period_multiplier,
+)
 from jobmarket.functions.skills import skills_array
 from jobmarket.operators.gold import mean_salaries_by, usable_salaries, with_experience_range
 from jobmarket.operators.ranking import top_n
@@ -213,3 +219,123 @@ def posting_volume_by_week(postings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("postings"),
         F.count_if(F.coalesce(F.col("is_remote"), F.lit(False))).alias("remote_postings"),
     )
+
+
+# Reference SQL (DuckDB, over a view named job_postings) for the reports above.
+_DISTINCT_SKILLS = "unnest(list_distinct(p.skills)) AS s(skill)"
+_USABLE = "min_salary_annual IS NOT NULL AND max_salary_annual IS NOT NULL"
+
+
+def _mean_salaries_sql(keys: str, rows: str) -> str:
+    return f"""
+WITH r AS ({rows}),
+g AS (SELECT {keys}, count(*) AS n, {cents_sum_sql('min_salary_annual')} AS lo,
+             {cents_sum_sql('max_salary_annual')} AS hi FROM r GROUP BY {keys})
+SELECT {keys}, n AS posting_count, {cents_mean_sql('lo', 'n')} AS avg_min_salary,
+       {cents_mean_sql('hi', 'n')} AS avg_max_salary FROM g
+"""
+
+
+BUCKET_EXPERIENCE_SQL = f"SELECT job_id, {experience_range_sql()} AS experience_range FROM job_postings"
+
+ANNUALIZE_SALARY_SQL = f"""
+SELECT job_id, CAST(multiplier AS INTEGER) AS multiplier, min_salary_annual, max_salary_annual
+FROM ({annual_bounds_sql()})
+"""
+
+SALARY_ANOMALIES_SQL = f"""
+WITH a AS ({annual_bounds_sql()})
+SELECT job_id, 'unknown_period' AS reason FROM a
+WHERE (min_salary IS NOT NULL OR max_salary IS NOT NULL) AND multiplier IS NULL
+UNION ALL
+SELECT job_id, 'min_above_max' FROM a WHERE min_salary > max_salary
+UNION ALL
+SELECT job_id, 'one_bound_missing' FROM a WHERE (min_salary IS NULL) <> (max_salary IS NULL)
+"""
+
+SKILL_DEMAND_BY_STATE_SQL = f"""
+SELECT p.state, s.skill, count(*) AS posting_count
+FROM job_postings p, {_DISTINCT_SKILLS}
+WHERE p.state IS NOT NULL GROUP BY p.state, s.skill
+"""
+
+SKILL_DEMAND_BY_MONTH_SQL = f"""
+SELECT strftime(timezone('UTC', p.posted_at), '%Y-%m') AS month, s.skill, count(*) AS posting_count
+FROM job_postings p, {_DISTINCT_SKILLS}
+WHERE p.posted_at IS NOT NULL GROUP BY 1, 2
+"""
+
+SALARY_BY_SKILL_SQL = _mean_salaries_sql(
+    "skill", f"SELECT s.skill, p.min_salary_annual, p.max_salary_annual FROM ({annual_bounds_sql()}) p, "
+    f"{_DISTINCT_SKILLS} WHERE {_USABLE}"
+)
+
+EXPERIENCE_BY_SKILL_SQL = f"""
+SELECT s.skill, count(*) AS postings, count(p.extracted_min_years_experience) AS with_years,
+       avg(p.extracted_min_years_experience) AS avg_min_years
+FROM job_postings p, {_DISTINCT_SKILLS} GROUP BY s.skill
+"""
+
+SKILL_COOCCURRENCE_SQL = f"""
+WITH x AS (SELECT p.job_id, s.skill FROM job_postings p, {_DISTINCT_SKILLS})
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+FROM x a JOIN x b ON a.job_id = b.job_id AND a.skill < b.skill
+GROUP BY 1, 2
+"""
+
+EMPLOYER_SKILL_PROFILE_SQL = f"""
+WITH c AS (
+  SELECT p.employer_name, s.skill, count(*) AS postings
+  FROM job_postings p, {_DISTINCT_SKILLS} WHERE p.employer_name IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY employer_name ORDER BY postings DESC, skill) AS INTEGER) AS rank FROM c
+)
+SELECT employer_name, skill, postings, rank FROM r WHERE rank <= 5
+"""
+
+SALARY_BY_STATE_SQL = _mean_salaries_sql(
+    "state", f"SELECT * FROM ({annual_bounds_sql()}) WHERE state IS NOT NULL AND {_USABLE}"
+)
+
+SALARY_BY_EXPERIENCE_BUCKET_SQL = _mean_salaries_sql(
+    "experience_range",
+    f"SELECT {experience_range_sql()} AS experience_range, min_salary_annual, max_salary_annual "
+    f"FROM ({annual_bounds_sql()}) WHERE {_USABLE}",
+)
+
+EDUCATION_DISTRIBUTION_SQL = """
+SELECT coalesce(extracted_education_level, 'Not Found') AS education_level, count(*) AS count
+FROM job_postings GROUP BY 1
+"""
+
+EDUCATION_BY_EXPERIENCE_SQL = f"""
+SELECT {experience_range_sql()} AS experience_range,
+       coalesce(extracted_education_level, 'Not Found') AS education_level, count(*) AS count
+FROM job_postings GROUP BY 1, 2
+"""
+
+REMOTE_SHARE_BY_STATE_SQL = """
+SELECT state, count(*) AS postings, count(*) FILTER (WHERE is_remote) AS remote_postings,
+       (count(*) FILTER (WHERE is_remote)) / count(*) AS remote_share
+FROM job_postings WHERE state IS NOT NULL GROUP BY state
+"""
+
+EMPLOYMENT_TYPE_MIX_SQL = "SELECT employment_type, count(*) AS postings FROM job_postings GROUP BY 1"
+
+PUBLISHER_SHARE_SQL = """
+SELECT publisher, count(*) AS postings, count(*) / (SELECT count(*) FROM job_postings) AS share
+FROM job_postings GROUP BY 1
+"""
+
+TOP_EMPLOYERS_SQL = """
+SELECT employer_name, postings, CAST(row_number() OVER (ORDER BY postings DESC, employer_name) AS INTEGER) AS rank
+FROM (SELECT employer_name, count(*) AS postings FROM job_postings
+      WHERE employer_name IS NOT NULL GROUP BY 1)
+ORDER BY postings DESC, employer_name LIMIT 20
+"""
+
+POSTING_VOLUME_BY_WEEK_SQL = """
+SELECT CAST(date_trunc('week', timezone('UTC', posted_at)) AS DATE) AS week_start, count(*) AS postings,
+       count(*) FILTER (WHERE is_remote) AS remote_postings
+FROM job_postings WHERE posted_at IS NOT NULL GROUP BY 1
+"""

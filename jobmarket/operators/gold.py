@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.experience import experience_range
-from jobmarket.functions.salary import add_annual_salary_columns, cents_mean, cents_sum
+from jobmarket.functions.experience import experience_range, experience_range_sql
+from jobmarket.functions.salary import (
+    add_annual_salary_columns,
+    annual_bounds_sql,
+    cents_mean,
+    cents_mean_sql,
+    cents_sum,
+    cents_sum_sql,
+)
 
 GOLD_TABLES = ("skill_demand", "experience_requirements", "location_salary_trend")
 
@@ -75,3 +82,31 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
         "experience_requirements": experience_requirements(silver),
         "location_salary_trend": location_salary_trend(silver),
     }
+
+
+# Reference SQL (DuckDB, over a view named job_postings) for each gold table.
+SKILL_DEMAND_SQL = """
+SELECT s.skill, count(*) AS posting_count
+FROM job_postings p, unnest(p.skills) AS s(skill)
+GROUP BY s.skill
+"""
+
+EXPERIENCE_REQUIREMENTS_SQL = f"""
+SELECT {experience_range_sql()} AS experience_range, count(*) AS count
+FROM job_postings GROUP BY 1
+"""
+
+LOCATION_SALARY_TREND_SQL = f"""
+WITH a AS ({annual_bounds_sql()}),
+g AS (
+  SELECT state, city, count(*) AS n,
+         {cents_sum_sql('min_salary_annual')} AS lo, {cents_sum_sql('max_salary_annual')} AS hi
+  FROM a
+  WHERE state IS NOT NULL AND city IS NOT NULL
+    AND min_salary_annual IS NOT NULL AND max_salary_annual IS NOT NULL
+  GROUP BY state, city
+)
+SELECT state, city, n AS posting_count,
+       {cents_mean_sql('lo', 'n')} AS avg_min_salary, {cents_mean_sql('hi', 'n')} AS avg_max_salary
+FROM g
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.experience import chart_position
+from jobmarket.operators.gold import EXPERIENCE_REQUIREMENTS_SQL, LOCATION_SALARY_TREND_SQL, SKILL_DEMAND_SQL
 from jobmarket.operators.ranking import rank_all, top_n
 
 
@@ -78,3 +79,37 @@ def order_by_demand(location_salary: DataFrame) -> DataFrame:
         "demand_rank",
     )
     return ranked
+
+
+# Reference SQL (DuckDB, over a view named job_postings) for the figures above.
+_SKILL_DEMAND = f"({SKILL_DEMAND_SQL})"
+_LOCATIONS = f"({LOCATION_SALARY_TREND_SQL})"
+_TOP_SKILL = f"""(SELECT skill FROM {_SKILL_DEMAND} WHERE skill IS NOT NULL
+                 ORDER BY posting_count DESC, skill LIMIT 1)"""
+
+KPI_DISTINCT_SKILLS_SQL = f"SELECT count(*) AS distinct_skills FROM {_SKILL_DEMAND}"
+KPI_TOP_SKILL_SQL = f"SELECT {_TOP_SKILL} AS top_skill"
+KPI_CITIES_HIRING_SQL = f"SELECT count(*) AS cities_hiring FROM {_LOCATIONS}"
+MARKET_KPIS_SQL = f"""
+SELECT (SELECT count(*) FROM {_SKILL_DEMAND}) AS distinct_skills, {_TOP_SKILL} AS top_skill,
+       (SELECT count(*) FROM {_LOCATIONS}) AS cities_hiring
+"""
+TOP_SKILLS_SQL = f"""
+SELECT skill, posting_count, CAST(row_number() OVER (ORDER BY posting_count DESC, skill) AS INTEGER) AS rank
+FROM {_SKILL_DEMAND} WHERE skill IS NOT NULL ORDER BY posting_count DESC, skill LIMIT 15
+"""
+EXPERIENCE_CHART_ORDER_SQL = f"""
+SELECT experience_range, count,
+       CAST(list_position(['0-2', '3-5', '5-8', '8+', 'Not Found'], experience_range) AS INTEGER) AS chart_position
+FROM ({EXPERIENCE_REQUIREMENTS_SQL})
+"""
+DISTINCT_STATES_SQL = f"""
+SELECT state, CAST(row_number() OVER (ORDER BY state) AS INTEGER) AS position
+FROM (SELECT DISTINCT state FROM {_LOCATIONS})
+"""
+FILTER_STATES_SQL = f"SELECT * FROM {_LOCATIONS}"
+ORDER_BY_DEMAND_SQL = f"""
+SELECT state, city, posting_count,
+       CAST(row_number() OVER (ORDER BY posting_count DESC, state, city) AS INTEGER) AS demand_rank
+FROM {_LOCATIONS}
+"""
