@@ -19,6 +19,7 @@ from jobmarket.sources.tables import TableStore, TableVersion
 SILVER = "job_postings"
 QUARANTINE = "quarantine"
 RUN_LOG = "silver_runs"
+RUN_LOG_SCHEMA = "silver_version bigint, inserted bigint, updated bigint, modified bigint, silver_rows_changed boolean"
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,22 @@ def build_silver_rows(
     """Raw responses -> one enriched silver row per posting (latest copy wins).
 
     Postings are deduplicated before enrichment so each description is
-    scanned once, however often it was fetched.
+    scanned once, however often it was fetched.  The deduplicated postings
+    are then spread over the session's shuffle partitions by job_id: adaptive
+    execution sizes the dedupe's output by bytes and may pack it into a few
+    partitions, while the regex work that follows is CPU-bound.  The merge
+    joins on job_id, so this partitioning is the one it needs.
     """
-    return enrich_postings(postings_from_responses(responses), run_ts, skill_rules=skill_rules)
+    postings = postings_from_responses(responses)
+    postings = postings.repartition(shuffle_partitions(responses.sparkSession), "job_id")
+    return enrich_postings(postings, run_ts, skill_rules=skill_rules)
+
+
+def shuffle_partitions(spark) -> int:
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except ValueError:
+        return max(1, spark.sparkContext.defaultParallelism)
 
 
 def run_bronze_to_silver(
@@ -52,7 +66,7 @@ def run_bronze_to_silver(
     while the new version is written, so the table is not scanned twice.
     Unusable responses and elements go to the quarantine table; the run
     carries on past them.  The run's metrics and change flag are appended to
-    the run log for the gold task.
+    the run log (an append-only Parquet folder) for the gold task.
     """
     table = store.table(silver)
     target = table.read() if table.exists() else None
@@ -66,22 +80,13 @@ def run_bronze_to_silver(
     spark = responses.sparkSession
     run_row = spark.createDataFrame(
         [(version.version, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)],
-        "silver_version bigint, inserted bigint, updated bigint, modified bigint, silver_rows_changed boolean",
-    )
-    store.table(RUN_LOG).write(
-        run_row.unionByName(_previous_runs(store)) if store.exists(RUN_LOG) else run_row,
-        tag=f"silver=v{version.version}",
+        RUN_LOG_SCHEMA,
     )
+    run_row.coalesce(1).write.mode("append").parquet(f"{store.root}/{RUN_LOG}")
     return SilverRun(metrics, version)
 
 
-def _previous_runs(store: TableStore) -> DataFrame:
-    return store.read(RUN_LOG)
-
-
 def last_content_change(store: TableStore) -> int | None:
     """Silver version of the latest run that inserted or modified rows."""
-    if not store.exists(RUN_LOG):
-        return None
-    row = store.read(RUN_LOG).where(F.col("silver_rows_changed")).agg(F.max("silver_version")).first()
-    return None if row is None else row[0]
+    runs = store.spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{store.root}/{RUN_LOG}")
+    return runs.where(F.col("silver_rows_changed")).agg(F.max("silver_version")).first()[0]
