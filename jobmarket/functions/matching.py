@@ -173,6 +173,10 @@ def required_literal(pattern: str) -> str | None:
             close()
             i = _skip_quantifier(pattern, _skip_class(pattern, i))
             continue
+        elif c == ".":
+            close()
+            i = _skip_quantifier(pattern, i + 1)
+            continue
         elif c in METACHARACTERS:
             close()
             i += 1
