@@ -11,7 +11,7 @@ from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import rows_differ
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
 from jobmarket.schemas import COPY_ORDER, DERIVED_COLUMNS, POSTING_COLUMNS, SOURCE_COLUMNS
-from jobmarket.sources.responses import parse_envelopes, successful
+from jobmarket.sources.responses import parse_envelopes, response_elements_sql, successful
 
 
 def content_hash(columns: list[str] = SOURCE_COLUMNS) -> Column:
@@ -211,3 +211,52 @@ def latest_by_batch_order(responses: DataFrame) -> DataFrame:
     the latest copy overall, so the fold needs one keyed aggregation.
     """
     return dedupe_postings(flatten_postings(responses, drop_copies=False))
+
+
+# Reference SQL (DuckDB, over views api_responses and job_postings).
+COUNT_POSTINGS_SQL = f"""
+WITH {response_elements_sql()}
+SELECT count(DISTINCT job_id) AS postings FROM e
+"""
+
+SEARCH_QUERY_YIELD_SQL = f"""
+WITH {response_elements_sql()},
+resp AS (SELECT search_query, count(*) AS responses, sum(coalesce(json_array_length(jobs), 0)) AS job_elements
+         FROM p WHERE status < 400 GROUP BY 1),
+jobs AS (SELECT search_query, count(DISTINCT job_id) AS distinct_jobs FROM e GROUP BY 1)
+SELECT search_query, responses, CAST(job_elements AS BIGINT) AS job_elements, coalesce(distinct_jobs, 0) AS distinct_jobs
+FROM resp LEFT JOIN jobs USING (search_query)
+"""
+
+POSTING_LIFETIMES_SQL = f"""
+WITH {response_elements_sql()}
+SELECT job_id, min(batch_id) AS first_batch, max(batch_id) AS last_batch, count(DISTINCT batch_id) AS batches_seen,
+       count(*) AS appearances, min(fetched_at) AS first_fetched_at
+FROM e WHERE job_id IS NOT NULL GROUP BY job_id
+"""
+
+NEW_POSTINGS_PER_BATCH_SQL = f"""
+WITH {response_elements_sql()},
+seen AS (SELECT DISTINCT batch_id, job_id FROM e WHERE job_id IS NOT NULL),
+firsts AS (SELECT job_id, min(batch_id) AS batch_id FROM seen GROUP BY 1),
+fresh AS (SELECT batch_id, count(*) AS n FROM firsts WHERE job_id NOT IN (SELECT job_id FROM job_postings) GROUP BY 1)
+SELECT s.batch_id, count(*) AS postings_seen, coalesce(max(f.n), 0) AS new_postings
+FROM seen s LEFT JOIN fresh f USING (batch_id) GROUP BY s.batch_id
+"""
+
+POSTING_EDIT_COUNTS_SQL = f"""
+WITH {response_elements_sql()},
+v AS (
+  SELECT job_id, batch_id, fetched_at, response_id, position,
+         [job_title, employer_name, employer_logo, employment_type, CAST(is_remote AS VARCHAR), city, state, country,
+          CAST(min_salary AS VARCHAR), CAST(max_salary AS VARCHAR), salary_period, job_description,
+          CAST(epoch(posted_at) AS VARCHAR), publisher, apply_link] AS content
+  FROM e WHERE job_id IS NOT NULL
+),
+w AS (
+  SELECT *, lag(content) OVER (PARTITION BY job_id ORDER BY batch_id, fetched_at, response_id, position) AS prev FROM v
+)
+SELECT job_id, count(DISTINCT content) AS versions,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev IS DISTINCT FROM content) AS changes
+FROM w GROUP BY job_id
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.conversions import epoch_seconds_to_timestamp, lenient_boolean, plain_decimal
 from jobmarket.schemas import COPY_ORDER, JOB_FIELD_TO_COLUMN, POSTING_COLUMNS, SOURCE_COLUMNS
-from jobmarket.sources.responses import distinct_responses, parse_envelopes, successful
+from jobmarket.sources.responses import distinct_responses, parse_envelopes, response_elements_sql, successful
 
 ELEMENT_META = ["response_id", "batch_id", "fetched_at"]
 
@@ -74,3 +74,20 @@ def dedupe_postings(elements: DataFrame) -> DataFrame:
 def postings_from_responses(responses: DataFrame) -> DataFrame:
     """The cleaned, deduplicated postings (16 columns) of a raw response log."""
     return dedupe_postings(flatten_postings(responses, drop_copies=False)).select(*POSTING_COLUMNS)
+
+
+# Reference SQL (DuckDB, over a view named api_responses).
+_ELEMENT_COLUMNS = ", ".join(POSTING_COLUMNS)
+
+FLATTEN_POSTINGS_SQL = f"""
+WITH {response_elements_sql()}
+SELECT response_id, batch_id, fetched_at, position, {_ELEMENT_COLUMNS} FROM e
+"""
+
+DEDUPE_POSTINGS_SQL = f"""
+WITH {response_elements_sql()}
+SELECT {_ELEMENT_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY batch_id DESC, fetched_at DESC, response_id DESC, position DESC) AS rn
+  FROM e WHERE job_id IS NOT NULL
+) WHERE rn = 1
+"""

@@ -217,3 +217,85 @@ def response_quality_report(responses: DataFrame, late_after_seconds: int = 3600
         F.sum("null_job_ids").cast("long").alias("null_job_ids"),
         count_true("late"),
     )
+
+
+# Reference SQL (DuckDB, over a view named api_responses): an independent JSON
+# parse with the same typing rules, used to check the queries above.
+def _text(field: str) -> str:
+    return f"json_extract_string(elem, '$.{field}')"
+
+
+def response_elements_sql(distinct_rows: bool = True) -> str:
+    """CTEs r (responses), p (parsed flags) and e (typed job elements)."""
+    source = "SELECT DISTINCT * FROM api_responses" if distinct_rows else "SELECT * FROM api_responses"
+    remote = _text("job_is_remote")
+    salary = "CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST({x} AS DOUBLE) END"
+    posted = _text("job_posted_at_timestamp")
+    return f"""
+r AS ({source}),
+p AS (
+  SELECT *, CASE WHEN parsed AND json_type(body, '$.data.jobs') = 'ARRAY' THEN json_extract(body, '$.data.jobs') END AS jobs
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS parsed FROM r)
+),
+e0 AS (
+  SELECT p.response_id, p.batch_id, p.search_query, p.fetched_at, p.received_at, p.status,
+         CAST(t.i AS INTEGER) AS position, json_extract(p.jobs, '$[' || t.i || ']') AS elem
+  FROM p, range(CAST(json_array_length(p.jobs) AS BIGINT)) AS t(i)
+  WHERE p.status < 400 AND p.jobs IS NOT NULL
+),
+e AS (
+  SELECT response_id, batch_id, search_query, fetched_at, received_at, position,
+    {_text('job_id')} AS job_id, {_text('job_title')} AS job_title, {_text('employer_name')} AS employer_name,
+    {_text('employer_logo')} AS employer_logo, {_text('job_employment_type')} AS employment_type,
+    CASE WHEN lower(trim({remote})) IN ('true', 't', 'yes', 'y', '1') THEN true
+         WHEN lower(trim({remote})) IN ('false', 'f', 'no', 'n', '0') THEN false END AS is_remote,
+    {_text('job_city')} AS city, {_text('job_state')} AS state, {_text('job_country')} AS country,
+    {salary.format(x=_text('job_min_salary'))} AS min_salary, {salary.format(x=_text('job_max_salary'))} AS max_salary,
+    {_text('job_salary_period')} AS salary_period, {_text('job_description')} AS job_description,
+    CASE WHEN regexp_full_match({posted}, '[0-9]{{1,12}}(\\.0*)?')
+         THEN to_timestamp(CAST(regexp_extract({posted}, '^([0-9]+)', 1) AS BIGINT)) END AS posted_at,
+    {_text('job_publisher')} AS publisher, {_text('job_apply_link')} AS apply_link,
+    {_text('job_min_salary')} AS raw_min_salary, {_text('job_max_salary')} AS raw_max_salary
+  FROM e0
+)"""
+
+
+LAND_RESPONSES_SQL = """
+SELECT DISTINCT response_id, batch_id, fetched_at, body FROM api_responses WHERE status < 400
+"""
+
+READ_BRONZE_ENVELOPES_SQL = f"""
+WITH {response_elements_sql()}
+SELECT response_id, batch_id, parsed, jobs IS NOT NULL AS has_jobs, CAST(json_array_length(jobs) AS INTEGER) AS job_count
+FROM p WHERE status < 400
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = f"""
+WITH {response_elements_sql()}
+SELECT response_id, CAST(NULL AS INTEGER) AS position,
+       CASE WHEN status >= 400 THEN 'failed_status' WHEN NOT parsed THEN 'unparsable_body' ELSE 'no_jobs' END AS reason,
+       batch_id
+FROM p WHERE status >= 400 OR NOT parsed OR jobs IS NULL
+UNION ALL
+SELECT response_id, position, 'null_job_id', batch_id FROM e WHERE job_id IS NULL
+UNION ALL
+SELECT response_id, position, 'bad_salary', batch_id FROM e
+WHERE (raw_min_salary IS NOT NULL AND min_salary IS NULL) OR (raw_max_salary IS NOT NULL AND max_salary IS NULL)
+"""
+
+RESPONSE_QUALITY_REPORT_SQL = f"""
+WITH {response_elements_sql()},
+counts AS (SELECT batch_id, count(*) AS rows_logged, count(DISTINCT response_id) AS responses FROM api_responses GROUP BY 1),
+per AS (
+  SELECT batch_id,
+    count(*) FILTER (WHERE status >= 400) AS failed,
+    count(*) FILTER (WHERE status < 400 AND NOT parsed) AS unparsable,
+    count(*) FILTER (WHERE status < 400 AND parsed AND jobs IS NULL) AS no_jobs,
+    count(*) FILTER (WHERE received_at > fetched_at + INTERVAL 1 HOUR) AS late
+  FROM p GROUP BY 1
+),
+el AS (SELECT batch_id, count(*) AS job_elements, count(*) FILTER (WHERE job_id IS NULL) AS null_job_ids FROM e GROUP BY 1)
+SELECT c.batch_id, c.responses, c.rows_logged - c.responses AS copies, per.failed, per.unparsable, per.no_jobs,
+       coalesce(el.job_elements, 0) AS job_elements, coalesce(el.null_job_ids, 0) AS null_job_ids, per.late
+FROM counts c JOIN per USING (batch_id) LEFT JOIN el USING (batch_id)
+"""
