@@ -70,3 +70,35 @@ def experience_range_sql(years: str = "extracted_min_years_experience") -> str:
         f"CASE WHEN {years} IS NULL THEN '{missing}' WHEN {years} <= 2 THEN '{low}' "
         f"WHEN {years} <= 5 THEN '{mid}' WHEN {years} <= 8 THEN '{high}' ELSE '{top}' END"
     )
+
+
+_SPELLED = {"s": r" \t\n\x0B\f\r", "d": "0-9"}
+
+
+def _portable(pattern: str) -> str:
+    """A rule in RE2 syntax: Java's \\s and \\d spelled out, inside classes too."""
+    out, in_class, i = [], False, 0
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\" and i + 1 < len(pattern):
+            nxt = pattern[i + 1]
+            if nxt in _SPELLED:
+                out.append(_SPELLED[nxt] if in_class else f"[{_SPELLED[nxt]}]")
+            else:
+                out.append(pattern[i : i + 2])
+            i += 2
+            continue
+        if c == "[":
+            in_class = True
+        elif c == "]":
+            in_class = False
+        out.append(c)
+        i += 1
+    return "".join(out)
+
+
+def min_years_sql(text: str = "job_description") -> str:
+    """The minimum-years rule as a DuckDB SQL expression."""
+    firsts = ", ".join(f"TRY_CAST(regexp_extract({text}, '{_portable(p)}', 1, 'i') AS DOUBLE)" for p in YEAR_RULES)
+    phrases = "|".join(_portable(p) for p in NO_EXPERIENCE_PHRASES)
+    return f"coalesce(least({firsts}), CASE WHEN regexp_matches({text}, '{phrases}', 'i') THEN 0.0 END)"

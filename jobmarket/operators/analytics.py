@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.dates import utc_iso_week_start, utc_month
 from jobmarket.functions.education import education_level
-from jobmarket.functions.experience import experience_range, experience_range_sql, min_years
+from jobmarket.functions.experience import experience_range, experience_range_sql, min_years, min_years_sql
 from jobmarket.functions.salary import (
     add_annual_salary_columns,
     annual_bounds_sql,
@@ -339,3 +339,38 @@ SELECT CAST(date_trunc('week', timezone('UTC', posted_at)) AS DATE) AS week_star
        count(*) FILTER (WHERE is_remote) AS remote_postings
 FROM job_postings WHERE posted_at IS NOT NULL GROUP BY 1
 """
+
+EXTRACT_MIN_YEARS_SQL = f"SELECT job_id, {min_years_sql()} AS min_years FROM job_postings"
+
+
+def salary_by_employment_type(postings: DataFrame) -> DataFrame:
+    """Posting count and cent-exact mean yearly pay bounds per employment type
+    (as published; null is one group), over postings with a usable salary."""
+    rows = postings.select("employment_type", "min_salary", "max_salary", "salary_period")
+    return mean_salaries_by(usable_salaries(rows), ["employment_type"])
+
+
+def remote_salary_gap(postings: DataFrame) -> DataFrame:
+    """Per state: usable-salary postings and mean yearly bounds, remote against on-site.
+
+    is_remote null counts as on-site.  One row per (state, remote) that has
+    such postings.
+    """
+    rows = postings.where(F.col("state").isNotNull()).select(
+        "state",
+        F.coalesce(F.col("is_remote"), F.lit(False)).alias("remote"),
+        "min_salary",
+        "max_salary",
+        "salary_period",
+    )
+    return mean_salaries_by(usable_salaries(rows), ["state", "remote"])
+
+
+SALARY_BY_EMPLOYMENT_TYPE_SQL = _mean_salaries_sql(
+    "employment_type", f"SELECT * FROM ({annual_bounds_sql()}) WHERE {_USABLE}"
+)
+
+REMOTE_SALARY_GAP_SQL = _mean_salaries_sql(
+    "state, remote",
+    f"SELECT *, coalesce(is_remote, false) AS remote FROM ({annual_bounds_sql()}) WHERE state IS NOT NULL AND {_USABLE}",
+)

@@ -138,6 +138,14 @@ def approx_salary_percentiles_by_state(spark, tables_dir):
     return analytics.approx_salary_percentiles_by_state(postings_table(spark, tables_dir))
 
 
+def salary_by_employment_type(spark, tables_dir):
+    return analytics.salary_by_employment_type(postings_table(spark, tables_dir))
+
+
+def remote_salary_gap(spark, tables_dir):
+    return analytics.remote_salary_gap(postings_table(spark, tables_dir))
+
+
 def tag_skills(spark, tables_dir):
     return analytics.tag_skills(postings_table(spark, tables_dir))
 

@@ -37,6 +37,9 @@ CASES = {
     "distinct_states": (reports.distinct_states, insights.DISTINCT_STATES_SQL),
     "filter_states": (reports.filter_states, insights.FILTER_STATES_SQL),
     "order_by_demand": (reports.order_by_demand, insights.ORDER_BY_DEMAND_SQL),
+    "extract_min_years": (reports.extract_min_years, analytics.EXTRACT_MIN_YEARS_SQL),
+    "salary_by_employment_type": (reports.salary_by_employment_type, analytics.SALARY_BY_EMPLOYMENT_TYPE_SQL),
+    "remote_salary_gap": (reports.remote_salary_gap, analytics.REMOTE_SALARY_GAP_SQL),
 }
 
 
