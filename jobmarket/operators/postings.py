@@ -71,6 +71,12 @@ def dedupe_postings(elements: DataFrame) -> DataFrame:
     return latest.select("job_id", *[F.col(f"latest.{c}").alias(c) for c in SOURCE_COLUMNS])
 
 
+def postings_from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """The latest copy of each posting from already parsed envelopes (for
+    example ``read_bronze_json``), 16 columns."""
+    return dedupe_postings(flatten_elements(explode_jobs(envelopes))).select(*POSTING_COLUMNS)
+
+
 def postings_from_responses(responses: DataFrame) -> DataFrame:
     """The cleaned, deduplicated postings (16 columns) of a raw response log."""
     return dedupe_postings(flatten_postings(responses, drop_copies=False)).select(*POSTING_COLUMNS)

@@ -25,6 +25,7 @@ def run_refresh(
     run_ts: datetime | None = None,
     silver: str = SILVER,
     gate_on_rows_changed: bool = False,
+    batch_ids: list[str] | None = None,
 ) -> RefreshResult:
     """Run bronze to silver, then silver to gold when silver's content changed,
     a gold table is missing, or gold was built from an older content version.
@@ -32,7 +33,7 @@ def run_refresh(
     ``gate_on_rows_changed`` uses the original flag instead, which is true on
     every run that matched any row.
     """
-    run = run_bronze_to_silver(store, responses, run_ts, silver)
+    run = run_bronze_to_silver(store, responses, run_ts, silver, batch_ids=batch_ids)
     changed = run.metrics.rows_changed_flag if gate_on_rows_changed else run.metrics.silver_rows_changed
     built_from = gold_source_versions(store)
     missing = any(v is None for v in built_from.values())

@@ -59,15 +59,21 @@ def run_bronze_to_silver(
     silver: str = SILVER,
     skill_rules: list[SkillRule] | None = None,
     before_commit: Callable[[str], None] | None = None,
+    batch_ids: list[str] | None = None,
 ) -> SilverRun:
     """Build silver rows, upsert them into the stored table and switch to the result.
 
     The merge and its metrics come from one plan: the counts are observed
     while the new version is written, so the table is not scanned twice.
-    Unusable responses and elements go to the quarantine table; the run
+    ``batch_ids`` limits the run to those fetch batches (a filter that reaches
+    the scan, and partition pruning on a bronze area partitioned by batch);
+    by default every batch is read.  Unusable responses and elements go to
+    the quarantine table; the run
     carries on past them.  The run's metrics and change flag are appended to
     the run log (an append-only Parquet folder) for the gold task.
     """
+    if batch_ids is not None:
+        responses = responses.where(F.col("batch_id").isin(list(batch_ids)))
     table = store.table(silver)
     target = table.read() if table.exists() else None
     source = build_silver_rows(responses, run_ts, skill_rules)

@@ -299,3 +299,35 @@ SELECT c.batch_id, c.responses, c.rows_logged - c.responses AS copies, per.faile
        coalesce(el.job_elements, 0) AS job_elements, coalesce(el.null_job_ids, 0) AS null_job_ids, per.late
 FROM counts c JOIN per USING (batch_id) LEFT JOIN el USING (batch_id)
 """
+
+
+def read_bronze_json(spark: SparkSession, path: str) -> DataFrame:
+    """Envelopes from a folder of JSON files, one (possibly multi-line) document each.
+
+    The declared schema is applied while reading, so nothing is inferred and a
+    file whose ``jobs`` arrays are all empty still has the jobs columns.  Each
+    file stands for one response: ``batch_id`` is its name (names that sort in
+    time order make the latest file win in deduplication), ``fetched_at`` its
+    modification time and ``response_id`` a hash of its path.  Returns the
+    columns of ``parse_envelopes`` besides the body.
+    """
+    raw = (
+        spark.read.schema(ENVELOPE_SCHEMA)
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .json(path)
+    )
+    parsed = F.col(CORRUPT_COLUMN).isNull()
+    jobs = F.when(parsed, F.col("data.jobs"))
+    has_jobs = parsed & jobs.isNotNull()
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.col("_metadata.file_name").alias("batch_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        parsed.alias("parsed"),
+        jobs.alias("jobs"),
+        has_jobs.alias("has_jobs"),
+        F.when(has_jobs, F.size(jobs)).cast("int").alias("job_count"),
+    )

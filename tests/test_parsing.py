@@ -85,3 +85,31 @@ def test_quarantine_and_quality(spark):
         "batch_id": "20250101T0600Z", "responses": 5, "copies": 1, "failed": 1, "unparsable": 1,
         "no_jobs": 1, "job_elements": 2, "null_job_ids": 1, "late": 1,
     }
+
+
+def test_json_file_bronze(spark, scratch):
+    """A folder of raw JSON files (made-up bodies) gives the same postings."""
+    import os
+
+    from jobmarket.operators.postings import postings_from_envelopes
+    from jobmarket.sources.responses import read_bronze_json
+
+    files = {
+        "20250101T0600Z.json": json.dumps({"data": {"jobs": [job("a", "old"), job("b", "b")]}}, indent=2),
+        "20250102T0600Z.json": json.dumps({"data": {"jobs": [job("a", "new")]}}),
+        "20250103T0600Z.json": '{"data": {"jobs": [',
+        "20250104T0600Z.json": json.dumps({"data": {"jobs": []}}),
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    env = read_bronze_json(spark, scratch)
+    flags = {r["batch_id"]: (r["parsed"], r["has_jobs"], r["job_count"]) for r in env.collect()}
+    assert flags == {
+        "20250101T0600Z.json": (True, True, 2),
+        "20250102T0600Z.json": (True, True, 1),
+        "20250103T0600Z.json": (False, False, None),
+        "20250104T0600Z.json": (True, True, 0),
+    }
+    got = {r["job_id"]: r["job_description"] for r in postings_from_envelopes(env).collect()}
+    assert got == {"a": "new", "b": "b"}
