@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import rows_differ
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
-from jobmarket.schemas import COPY_ORDER, DERIVED_COLUMNS, POSTING_COLUMNS, SOURCE_COLUMNS
+from jobmarket.schemas import COPY_ORDER, DERIVED_COLUMNS, SOURCE_COLUMNS
 from jobmarket.sources.responses import parse_envelopes, response_elements_sql, successful
 
 
@@ -149,36 +149,36 @@ def approx_distinct_jobs_per_query(responses: DataFrame, rsd: float = 0.01) -> D
     return elements.groupBy("search_query").agg(F.approx_count_distinct("job_id", rsd).alias("jobs_estimate"))
 
 
-def batch_versions(responses: DataFrame) -> DataFrame:
-    """Each batch's copy of each posting: the latest copy within the batch."""
-    elements = flatten_postings(responses, drop_copies=False).where(F.col("job_id").isNotNull())
-    order = F.struct(*[F.col(c) for c in COPY_ORDER])
-    payload = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
-    latest = elements.groupBy("batch_id", "job_id").agg(F.max_by(payload, order).alias("v"))
-    return latest.select("batch_id", "job_id", *[F.col(f"v.{c}").alias(c) for c in SOURCE_COLUMNS])
-
-
 def batch_change_summary(responses: DataFrame, stored: DataFrame, run_ts: datetime) -> DataFrame:
     """Per batch applied in order to ``stored``: inserted, updated and modified postings.
 
     Applying whole-row upserts batch by batch means each batch's copy of a
     posting is compared with the copy of the previous batch holding that
     posting, or with the stored row when there is none.  Both comparisons are
-    made for all batches at once: a window over each posting's batch copies
-    (at most one per batch) and one join with the stored rows for first
-    appearances.  Derived columns depend only on the description, so only
-    first appearances of stored postings need to be enriched.
+    made for all batches at once.  Each element is reduced to a content hash
+    before any shuffle; the window over each posting's batch copies (at most
+    one per batch) runs on those narrow rows.  Only first appearances of
+    stored postings need their full row: they are fetched with a semi-join,
+    enriched (derived columns depend only on the description) and compared
+    column by column with the stored row.
     """
-    versions = batch_versions(responses).withColumn("h", content_hash())
+    elements = flatten_postings(responses, drop_copies=False).where(F.col("job_id").isNotNull())
+    order = F.struct(*[F.col(c) for c in COPY_ORDER])
+    hashed = elements.select("batch_id", "job_id", order.alias("o"), content_hash().alias("h"))
+    versions = hashed.groupBy("batch_id", "job_id").agg(F.max_by("h", "o").alias("h"), F.max("o").alias("o"))
     w = Window.partitionBy("job_id").orderBy("batch_id")
     seq = versions.withColumn("prev_h", F.lag("h").over(w))
-    old = stored
-    first = seq.where(F.col("prev_h").isNull()).join(
-        old.select("job_id").withColumn("__stored", F.lit(True)), "job_id", "left"
+    stored_keys = stored.select("job_id").withColumn("__stored", F.lit(True))
+    first = seq.where(F.col("prev_h").isNull()).join(stored_keys, "job_id", "left")
+    wanted = first.where(F.col("__stored")).select("job_id", "o")
+    first_rows = (
+        elements.withColumn("o", order)
+        .join(wanted, ["job_id", "o"], "left_semi")
+        .select("batch_id", "job_id", *SOURCE_COLUMNS)
+        .dropDuplicates(["batch_id", "job_id"])
     )
-    firsts_stored = first.where(F.col("__stored")).select("batch_id", *POSTING_COLUMNS)
-    enriched = enrich_postings(firsts_stored, run_ts, keep=("batch_id",))
-    compared = enriched.alias("n").join(old.alias("o"), "job_id")
+    enriched = enrich_postings(first_rows, run_ts, keep=("batch_id",))
+    compared = enriched.alias("n").join(stored.alias("o"), "job_id")
     cols = SOURCE_COLUMNS + DERIVED_COLUMNS
     first_modified = compared.select(F.col("n.batch_id").alias("batch_id"), rows_differ("n", "o", cols).alias("m"))
     first_counts = first.groupBy("batch_id").agg(
@@ -191,7 +191,12 @@ def batch_change_summary(responses: DataFrame, stored: DataFrame, run_ts: dateti
         F.count_if(F.col("prev_h") != F.col("h")).alias("modified_later"),
     )
     batches = versions.select("batch_id").distinct()
-    out = batches.join(first_counts, "batch_id", "left").join(first_mod, "batch_id", "left").join(later, "batch_id", "left")
+    out = (
+        batches.join(first_counts, "batch_id", "left")
+        .join(first_mod, "batch_id", "left")
+        .join(later, "batch_id", "left")
+    )
+
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
 

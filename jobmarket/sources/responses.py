@@ -132,9 +132,11 @@ def quarantine_records(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, position (null for response-level reasons), reason,
     batch_id.  Reasons: failed_status, unparsable_body, no_jobs, null_job_id,
-    bad_salary.  Each response_id counts once.
+    bad_salary.  Each response_id counts once: bodies are parsed where they
+    lie and only the narrow reason rows are deduplicated, so logged copies
+    never cause a shuffle of bodies.
     """
-    parsed = parse_envelopes(distinct_responses(responses))
+    parsed = parse_envelopes(responses)
     ok = is_successful(F.col("status"))
     response_reason = (
         F.when(~ok, F.lit("failed_status"))
@@ -161,7 +163,7 @@ def quarantine_records(responses: DataFrame) -> DataFrame:
         F.explode(F.array_compact(reasons)).alias("reason"),
         "batch_id",
     )
-    return response_level.unionByName(element_level)
+    return response_level.unionByName(element_level).distinct()
 
 
 def response_facts(responses: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def test_lifetimes_and_new_postings(spark, log):
 
 def test_batch_change_summary_equals_sequential_upserts(spark, log):
     seed = spark.createDataFrame(
-        [("hot", "Stored title", "Python 0")], "job_id string, job_title string, job_description string"
+        [("hot", "Stored title", "Python 0"), ("j4", None, "SQL")], "job_id string, job_title string, job_description string"
     )
     cols = [F.col(c) if c in ("job_title", "job_description") else F.lit(None).alias(c) for c in SOURCE_COLUMNS]
     typed = flatten_postings(log).select(*SOURCE_COLUMNS).schema
