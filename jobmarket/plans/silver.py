@@ -6,14 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobmarket.functions.skills import SkillRule
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import MergeMetrics, merge_plan, metrics_columns
-from jobmarket.operators.postings import postings_from_responses
-from jobmarket.sources.responses import quarantine_records
+from jobmarket.operators.postings import postings_from_envelopes
+from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed, successful
 from jobmarket.sources.tables import TableStore, TableVersion
 
 SILVER = "job_postings"
@@ -40,8 +41,15 @@ def build_silver_rows(
     partitions, while the regex work that follows is CPU-bound.  The merge
     joins on job_id, so this partitioning is the one it needs.
     """
-    postings = postings_from_responses(responses)
-    postings = postings.repartition(shuffle_partitions(responses.sparkSession), "job_id")
+    return enrich_parsed(parse_envelopes(successful(responses)), run_ts, skill_rules)
+
+
+def enrich_parsed(
+    parsed: DataFrame, run_ts: datetime | None = None, skill_rules: list[SkillRule] | None = None
+) -> DataFrame:
+    """``build_silver_rows`` over successful responses already parsed."""
+    postings = postings_from_envelopes(parsed)
+    postings = postings.repartition(shuffle_partitions(parsed.sparkSession), "job_id")
     return enrich_postings(postings, run_ts, skill_rules=skill_rules)
 
 
@@ -75,14 +83,22 @@ def run_bronze_to_silver(
     if batch_ids is not None:
         responses = responses.where(F.col("batch_id").isin(list(batch_ids)))
     table = store.table(silver)
-    target = table.read() if table.exists() else None
-    source = build_silver_rows(responses, run_ts, skill_rules)
-    observation = Observation("silver_merge")
-    plan = merge_plan(target, source).observe(observation, *metrics_columns())
-    version = table.write(plan.drop("_change"), before_commit=before_commit)
-    got = observation.get
-    metrics = MergeMetrics(int(got["inserted"]), int(got["updated"]), int(got["modified"]))
-    store.write(QUARANTINE, quarantine_records(responses), tag=f"silver=v{version.version}")
+    current = table.current()
+    target = table.read(current) if current is not None else None
+    # Bodies are parsed once per run: the parsed envelopes (without bodies)
+    # feed both the silver rows and the quarantine.  Cached blocks that are
+    # lost with an executor are recomputed from the scan.
+    parsed = parse_envelopes(responses).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        source = enrich_parsed(parsed.where(is_successful(F.col("status"))), run_ts, skill_rules)
+        observation = Observation("silver_merge")
+        plan = merge_plan(target, source).observe(observation, *metrics_columns())
+        version = table.write(plan.drop("_change"), before_commit=before_commit, previous=current)
+        got = observation.get
+        metrics = MergeMetrics(int(got["inserted"]), int(got["updated"]), int(got["modified"]))
+        store.write(QUARANTINE, quarantine_from_parsed(parsed), tag=f"silver=v{version.version}")
+    finally:
+        parsed.unpersist()
     spark = responses.sparkSession
     run_row = spark.createDataFrame(
         [(version.version, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)],

@@ -136,7 +136,11 @@ def quarantine_records(responses: DataFrame) -> DataFrame:
     lie and only the narrow reason rows are deduplicated, so logged copies
     never cause a shuffle of bodies.
     """
-    parsed = parse_envelopes(responses)
+    return quarantine_from_parsed(parse_envelopes(responses))
+
+
+def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``quarantine_records`` over responses already run through ``parse_envelopes``."""
     ok = is_successful(F.col("status"))
     response_reason = (
         F.when(~ok, F.lit("failed_status"))

@@ -76,9 +76,12 @@ class VersionedTable:
         schema = self.spark.read.parquet(path).schema
         return self._commit(path, schema, tag)
 
-    def _commit(self, data_path: str, schema: T.StructType, tag: str | None) -> TableVersion:
-        previous = self.current()
-        version = 1 if previous is None else previous.version + 1
+    def _commit(
+        self, data_path: str, schema: T.StructType, tag: str | None, version: int | None = None
+    ) -> TableVersion:
+        if version is None:
+            previous = self.current()
+            version = 1 if previous is None else previous.version + 1
         committed_at = datetime.now(timezone.utc)
         entry = self.spark.createDataFrame([(version, data_path, schema.json(), committed_at, tag)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
@@ -91,8 +94,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self) -> DataFrame:
-        v = self.current()
+    def read(self, version: TableVersion | None = None) -> DataFrame:
+        """The given version, by default the newest committed one."""
+        v = self.current() if version is None else version
         if v is None:
             raise FileNotFoundError(f"table at {self.path} has no committed version")
         return self.spark.read.schema(v.schema).parquet(v.path)
@@ -102,19 +106,21 @@ class VersionedTable:
         df: DataFrame,
         tag: str | None = None,
         before_commit: Callable[[str], None] | None = None,
+        previous: TableVersion | None = None,
     ) -> TableVersion:
         """Write ``df`` as the next version and switch readers to it.
 
         ``before_commit`` runs after the data is written and before the switch;
-        an exception there leaves the current version in place.
+        an exception there leaves the current version in place.  ``previous``
+        is the current version when the caller already looked it up.
         """
-        previous = self.current()
+        previous = self.current() if previous is None else previous
         version = 1 if previous is None else previous.version + 1
         data_path = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(data_path)
         if before_commit is not None:
             before_commit(data_path)
-        return self._commit(data_path, df.schema, tag)
+        return self._commit(data_path, df.schema, tag, version)
 
 
 def _schema_from_json(text: str) -> T.StructType:
