@@ -100,15 +100,15 @@ def compile_table_rule(rule: TableRule) -> CompiledPattern:
 def rules_from_table(rows: list[TableRule]) -> list[SkillRule]:
     """Group table rules by skill, skills ordered by their smallest rule id.
 
-    Aliases are trimmed; a rule repeating another changes nothing; skills
-    whose rules are all disabled are left out.
+    Disabled rules (null alias) are ignored, for ordering too; aliases are
+    trimmed; a rule repeating another changes nothing.
     """
     order: dict[str, int] = {}
     patterns: dict[str, list[CompiledPattern]] = {}
     for r in sorted(rows, key=lambda r: r.rule_id):
-        order.setdefault(r.skill, r.rule_id)
         if r.alias is None:
             continue
+        order.setdefault(r.skill, r.rule_id)
         compiled = compile_table_rule(r)
         bucket = patterns.setdefault(r.skill, [])
         if compiled not in bucket:
