@@ -173,3 +173,32 @@ def test_dictionary_alias_modes():
     assert compile_dictionary_alias("java(?!script)").guard == "java"
     assert compile_dictionary_alias(r"\bgo\b(?=.*(developer|engineer))").guard == "go"
     assert compile_dictionary_alias("data model(l)?ing").guard == "data model"
+
+
+FRAGMENTS = [
+    "python", "Py", "SQL", " server", "java", "script", "go", " developer", "\n", "\r", "é", "_", "-", "/",
+    "ci/cd", "k8s", "K8S", "bronze", ", silver", " gold", "GitHub", " Actions", "postgres", "QL", "MS", " degree",
+    "3", "+", " years", "entry", "level", "ß", "İ", "K", " ", ".", "aws", "glue", " etl", "rest", " api",
+]
+
+
+def test_guards_never_drop_a_match(spark):
+    """Property: on random fragment soups, guarded tagging equals unguarded tagging."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    unguarded = [SkillRule(r.skill, tuple(type(p)(p.regex, None) for p in r.patterns)) for r in DEFAULT_RULES]
+    texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=60, max_size=60)
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+        out = df.select(
+            "t", skills_array(F.col("t")).alias("a"), skills_array(F.col("t"), unguarded).alias("b"),
+            min_years(F.col("t")).alias("y"),
+        ).collect()
+        for r in out:
+            assert r["a"] == r["b"], r["t"]
+
+    check()

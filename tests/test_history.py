@@ -19,7 +19,7 @@ RUN = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 @pytest.fixture(scope="module")
 def log(spark):
-    """A hot posting fetched 40 times with edits, copies, null ids and late rows."""
+    """A made-up log: a hot posting fetched 40 times with edits, copies, null ids and late rows."""
     rows = []
     rid = 1
     for day in range(10):

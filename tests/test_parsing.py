@@ -11,6 +11,7 @@ from tests.helpers import envelope, job, response, responses_frame
 PRETTY = json.dumps({"data": {"jobs": [job("p1", "Python")]}, "extra": [1, 2]}, indent=2)
 ESCAPED = json.dumps({"data": {"jobs": [job("e1", "Café in San José ✓")]}}, ensure_ascii=True)
 
+# Made-up bodies for the test, some deliberately cut off or not JSON at all.
 BODIES = [
     (1, PRETTY, True, True, 1),
     (2, envelope([]), True, True, 0),
@@ -63,6 +64,7 @@ def test_copies_and_latest_version(spark):
 
 
 def test_quarantine_and_quality(spark):
+    # Made-up responses, including a deliberately broken body and a failed call.
     rows = [
         response(1, 0, envelope([job(None, "x"), job("ok", "y", lo="95,000")])),
         response(1, 0, envelope([job(None, "x"), job("ok", "y", lo="95,000")])),

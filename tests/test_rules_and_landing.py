@@ -50,6 +50,7 @@ def test_rule_table_modes_and_order(spark):
 
 
 def test_landing_is_idempotent(spark, scratch):
+    # Made-up responses: a logged copy, a failed call and a body that is not JSON.
     rows = [
         response(1, 0, envelope([job("a", "x")])),
         response(1, 0, envelope([job("a", "x")])),
