@@ -265,3 +265,35 @@ SELECT job_id, count(DISTINCT content) AS versions,
        count(*) FILTER (WHERE prev IS NOT NULL AND prev IS DISTINCT FROM content) AS changes
 FROM w GROUP BY job_id
 """
+
+
+def stale_postings(responses: DataFrame, stored: DataFrame, min_batches: int = 7) -> DataFrame:
+    """Stored postings not fetched in the last ``min_batches`` fetch batches.
+
+    job_id, last_seen_batch (null when never fetched) and batches_since, the
+    number of batches after the last one that returned the posting (all
+    batches when never fetched).  Batches are ranked once (their number is
+    the number of fetch runs), so only equi-joins are needed.
+    """
+    seen = keyed_elements(responses).groupBy("job_id").agg(F.max("batch_id").alias("last_seen_batch"))
+    batches = successful(responses).select("batch_id").distinct()
+    ranked = batches.withColumn("batch_rank", F.row_number().over(Window.orderBy("batch_id")))
+    total = batches.agg(F.count(F.lit(1))).scalar()
+    out = (
+        stored.select("job_id")
+        .join(seen, "job_id", "left")
+        .join(ranked.withColumnRenamed("batch_id", "last_seen_batch"), "last_seen_batch", "left")
+        .select("job_id", "last_seen_batch", (total - F.coalesce(F.col("batch_rank"), F.lit(0))).alias("batches_since"))
+    )
+    return out.where(F.col("batches_since") >= min_batches).withColumn("batches_since", F.col("batches_since").cast("long"))
+
+
+STALE_POSTINGS_SQL = f"""
+WITH {response_elements_sql()},
+seen AS (SELECT job_id, max(batch_id) AS last_seen_batch FROM e WHERE job_id IS NOT NULL GROUP BY 1),
+b AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS batch_rank FROM (SELECT DISTINCT batch_id FROM r WHERE status < 400)),
+t AS (SELECT count(*) AS total FROM b)
+SELECT j.job_id, s.last_seen_batch, CAST(t.total - coalesce(b.batch_rank, 0) AS BIGINT) AS batches_since
+FROM job_postings j LEFT JOIN seen s USING (job_id) LEFT JOIN b ON b.batch_id = s.last_seen_batch, t
+WHERE t.total - coalesce(b.batch_rank, 0) >= 7
+"""

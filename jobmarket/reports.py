@@ -273,6 +273,10 @@ def approx_distinct_jobs_per_query(spark, tables_dir):
     return history.approx_distinct_jobs_per_query(responses_table(spark, tables_dir))
 
 
+def stale_postings(spark, tables_dir, min_batches: int = 7):
+    return history.stale_postings(responses_table(spark, tables_dir), postings_table(spark, tables_dir), min_batches)
+
+
 def batch_change_summary(spark, tables_dir):
     return history.batch_change_summary(
         responses_table(spark, tables_dir), postings_table(spark, tables_dir), REPORT_RUN_TS

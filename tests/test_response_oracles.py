@@ -19,6 +19,7 @@ CASES = {
     "read_bronze_envelopes": (reports.read_bronze_envelopes, responses.READ_BRONZE_ENVELOPES_SQL),
     "quarantine_bad_records": (reports.quarantine_bad_records, responses.QUARANTINE_BAD_RECORDS_SQL),
     "response_quality_report": (reports.response_quality_report, responses.RESPONSE_QUALITY_REPORT_SQL),
+    "stale_postings": (reports.stale_postings, history.STALE_POSTINGS_SQL),
 }
 
 
