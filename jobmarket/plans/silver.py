@@ -45,11 +45,18 @@ def build_silver_rows(
 
 
 def enrich_parsed(
-    parsed: DataFrame, run_ts: datetime | None = None, skill_rules: list[SkillRule] | None = None
+    parsed: DataFrame,
+    run_ts: datetime | None = None,
+    skill_rules: list[SkillRule] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """``build_silver_rows`` over successful responses already parsed."""
+    """``build_silver_rows`` over successful responses already parsed.
+
+    ``partitions`` is the number of job_id hash partitions (the silver bucket
+    count); by default the session's shuffle width.
+    """
     postings = postings_from_envelopes(parsed)
-    postings = postings.repartition(shuffle_partitions(parsed.sparkSession), "job_id")
+    postings = postings.repartition(partitions or shuffle_partitions(parsed.sparkSession), "job_id")
     return enrich_postings(postings, run_ts, skill_rules=skill_rules)
 
 
@@ -73,33 +80,39 @@ def run_bronze_to_silver(
 
     The merge and its metrics come from one plan: the counts are observed
     while the new version is written, so the table is not scanned twice.
+    Silver versions are bucketed by job_id; the new rows are hash-partitioned
+    the same way before enrichment, so once the stored table is bucketed the
+    merge join shuffles only the new rows, never the stored table.
     ``batch_ids`` limits the run to those fetch batches (a filter that reaches
     the scan, and partition pruning on a bronze area partitioned by batch);
     by default every batch is read.  Unusable responses and elements go to
-    the quarantine table; the run
-    carries on past them.  The run's metrics and change flag are appended to
-    the run log (an append-only Parquet folder) for the gold task.
+    the quarantine table; the run carries on past them.  The run's metrics
+    and change flag are appended to the run log (an append-only Parquet
+    folder) for the gold task.
     """
     if batch_ids is not None:
         responses = responses.where(F.col("batch_id").isin(list(batch_ids)))
     table = store.table(silver)
     current = table.current()
     target = table.read(current) if current is not None else None
+    spark = responses.sparkSession
+    buckets = (current.num_buckets if current is not None else None) or shuffle_partitions(spark)
     # Bodies are parsed once per run: the parsed envelopes (without bodies)
     # feed both the silver rows and the quarantine.  Cached blocks that are
     # lost with an executor are recomputed from the scan.
     parsed = parse_envelopes(responses).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        source = enrich_parsed(parsed.where(is_successful(F.col("status"))), run_ts, skill_rules)
+        source = enrich_parsed(parsed.where(is_successful(F.col("status"))), run_ts, skill_rules, buckets)
         observation = Observation("silver_merge")
         plan = merge_plan(target, source).observe(observation, *metrics_columns())
-        version = table.write(plan.drop("_change"), before_commit=before_commit, previous=current)
+        version = table.write(
+            plan.drop("_change"), before_commit=before_commit, previous=current, buckets=("job_id", buckets)
+        )
         got = observation.get
         metrics = MergeMetrics(int(got["inserted"]), int(got["updated"]), int(got["modified"]))
         store.write(QUARANTINE, quarantine_from_parsed(parsed), tag=f"silver=v{version.version}")
     finally:
         parsed.unpersist()
-    spark = responses.sparkSession
     run_row = spark.createDataFrame(
         [(version.version, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)],
         RUN_LOG_SCHEMA,

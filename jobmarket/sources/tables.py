@@ -7,12 +7,18 @@ see either the old table or the complete new one.  A write that stops before
 its log row is appended leaves a folder nobody reads; a rerun writes a new
 folder and needs no cleanup.  Nothing is ever deleted here.
 
+A version may be bucketed by a key column: its files are hash-bucketed the
+way Spark buckets tables, and reading it registers an external bucketed table
+in the session catalog, so a join or aggregation on that key reads it already
+co-partitioned instead of shuffling it.
+
 This is the replacement for a transactional table format: one writer per
 table is assumed, which is how the batch jobs run.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable
@@ -32,6 +38,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("tag", T.StringType(), True),
+        T.StructField("bucket_column", T.StringType(), True),
+        T.StructField("num_buckets", T.IntegerType(), True),
     ]
 )
 
@@ -43,6 +51,16 @@ class TableVersion:
     schema: T.StructType
     committed_at: datetime
     tag: str | None
+    bucket_column: str | None = None
+    num_buckets: int | None = None
+
+
+def _schema_from_json(text: str) -> T.StructType:
+    return T.StructType.fromJson(json.loads(text))
+
+
+def _column_ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 class VersionedTable:
@@ -68,25 +86,15 @@ class VersionedTable:
             return None
         r = rows[0]
         return TableVersion(
-            r["version"], r["path"], _schema_from_json(r["schema_json"]), r["committed_at"], r["tag"]
+            r["version"],
+            r["path"],
+            _schema_from_json(r["schema_json"]),
+            r["committed_at"],
+            r["tag"],
+            r["bucket_column"],
+            r["num_buckets"],
         )
 
-    def adopt(self, path: str, tag: str | None = None) -> TableVersion:
-        """Register existing Parquet data as the next version without copying it."""
-        schema = self.spark.read.parquet(path).schema
-        return self._commit(path, schema, tag)
-
-    def _commit(
-        self, data_path: str, schema: T.StructType, tag: str | None, version: int | None = None
-    ) -> TableVersion:
-        if version is None:
-            previous = self.current()
-            version = 1 if previous is None else previous.version + 1
-        committed_at = datetime.now(timezone.utc)
-        entry = self.spark.createDataFrame([(version, data_path, schema.json(), committed_at, tag)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return TableVersion(version, data_path, schema, committed_at, tag)
-
     def has_tag(self, tag: str) -> bool:
         log = self._log()
         return log is not None and not log.where(F.col("tag") == tag).limit(1).isEmpty()
@@ -99,7 +107,39 @@ class VersionedTable:
         v = self.current() if version is None else version
         if v is None:
             raise FileNotFoundError(f"table at {self.path} has no committed version")
-        return self.spark.read.schema(v.schema).parquet(v.path)
+        if v.bucket_column is None:
+            return self.spark.read.schema(v.schema).parquet(v.path)
+        name = "jobmarket_v_" + hashlib.sha1(v.path.encode()).hexdigest()[:20]
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({_column_ddl(v.schema)}) USING parquet "
+            f"CLUSTERED BY (`{v.bucket_column}`) SORTED BY (`{v.bucket_column}`) INTO {v.num_buckets} BUCKETS "
+            f"LOCATION '{v.path}'"
+        )
+        return self.spark.table(name)
+
+    def adopt(self, path: str, tag: str | None = None) -> TableVersion:
+        """Register existing Parquet data as the next version without copying it."""
+        schema = self.spark.read.parquet(path).schema
+        return self._commit(path, schema, tag)
+
+    def _commit(
+        self,
+        data_path: str,
+        schema: T.StructType,
+        tag: str | None,
+        version: int | None = None,
+        buckets: tuple[str, int] | None = None,
+    ) -> TableVersion:
+        if version is None:
+            previous = self.current()
+            version = 1 if previous is None else previous.version + 1
+        committed_at = datetime.now(timezone.utc)
+        column, count = buckets if buckets else (None, None)
+        entry = self.spark.createDataFrame(
+            [(version, data_path, schema.json(), committed_at, tag, column, count)], LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return TableVersion(version, data_path, schema, committed_at, tag, column, count)
 
     def write(
         self,
@@ -107,24 +147,36 @@ class VersionedTable:
         tag: str | None = None,
         before_commit: Callable[[str], None] | None = None,
         previous: TableVersion | None = None,
+        buckets: tuple[str, int] | None = None,
     ) -> TableVersion:
         """Write ``df`` as the next version and switch readers to it.
 
-        ``before_commit`` runs after the data is written and before the switch;
-        an exception there leaves the current version in place.  ``previous``
-        is the current version when the caller already looked it up.
+        ``buckets`` = (column, count) writes the version hash-bucketed by that
+        column.  ``before_commit`` runs after the data is written and before
+        the switch; an exception there leaves the current version in place.
+        ``previous`` is the current version when the caller already has it.
         """
         previous = self.current() if previous is None else previous
         version = 1 if previous is None else previous.version + 1
         data_path = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(data_path)
+        if buckets is None:
+            df.write.mode("errorifexists").parquet(data_path)
+        else:
+            column, count = buckets
+            name = f"jobmarket_w_{uuid.uuid4().hex[:20]}"
+            (
+                df.write.format("parquet")
+                .bucketBy(count, column)
+                .sortBy(column)
+                .option("path", data_path)
+                .mode("errorifexists")
+                .saveAsTable(name)
+            )
+            # The catalog entry only carried the write; the files stay.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if before_commit is not None:
             before_commit(data_path)
-        return self._commit(data_path, df.schema, tag, version)
-
-
-def _schema_from_json(text: str) -> T.StructType:
-    return T.StructType.fromJson(json.loads(text))
+        return self._commit(data_path, df.schema, tag, version, buckets)
 
 
 class TableStore:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.postings import flatten_postings
-from jobmarket.plans.silver import SILVER
+from jobmarket.plans.silver import SILVER, shuffle_partitions
 from jobmarket.schemas import COPY_ORDER, SILVER_COLUMNS, SOURCE_COLUMNS
 from jobmarket.sources.responses import quarantine_records
-from jobmarket.sources.tables import TableStore
+from jobmarket.sources.tables import TableStore, TableVersion
 
 ORDER_COLUMN = "_copy_order"
 STREAM_QUARANTINE = "stream_quarantine"
@@ -27,9 +27,9 @@ def _latest_copies(batch: DataFrame) -> DataFrame:
     return latest.select("job_id", *[F.col(f"v.{c}").alias(c) for c in SOURCE_COLUMNS], ORDER_COLUMN)
 
 
-def stored_with_order(store: TableStore, silver: str) -> DataFrame:
+def stored_with_order(store: TableStore, silver: str, version: TableVersion | None = None) -> DataFrame:
     """The stored table with its copy-order column (null for rows never fetched here)."""
-    table = store.read(silver)
+    table = store.table(silver).read(version)
     if ORDER_COLUMN in table.columns:
         return table
     order_type = "struct<batch_id:string,fetched_at:timestamp,response_id:bigint,position:int>"
@@ -43,16 +43,19 @@ def upsert_micro_batch(store: TableStore, batch: DataFrame, batch_id: int, silve
     fetched_at, response_id, position) is greater than that of the copy
     merged before; rows never fetched here lose to any fetched copy.  So
     late-arriving older copies and logged copies change nothing.  A batch id
-    already committed (a replay after a restart) is skipped.
+    already committed (a replay after a restart) is skipped.  The table stays
+    bucketed by job_id, so each micro-batch shuffles only its own rows.
     """
     table = store.table(silver)
     tag = f"stream-batch={batch_id}"
     if table.has_tag(tag):
         return
     ingested = datetime.now(timezone.utc)
-    source = _latest_copies(batch)
+    current = table.current()
+    buckets = (current.num_buckets if current is not None else None) or shuffle_partitions(batch.sparkSession)
+    source = _latest_copies(batch).repartition(buckets, "job_id")
     enriched = enrich_postings(source, ingested, keep=(ORDER_COLUMN,))
-    old = stored_with_order(store, silver).alias("o")
+    old = stored_with_order(store, silver, current).alias("o")
     new = enriched.alias("n")
     joined = old.join(new, F.col("o.job_id") == F.col("n.job_id"), "full_outer")
     take_new = F.col("n.job_id").isNotNull() & (
@@ -64,7 +67,7 @@ def upsert_micro_batch(store: TableStore, batch: DataFrame, batch_id: int, silve
         *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in SILVER_COLUMNS + [ORDER_COLUMN]]
     )
     quarantine_records(batch).write.mode("overwrite").parquet(f"{store.root}/{STREAM_QUARANTINE}/micro_batch={batch_id}")
-    table.write(merged, tag=tag)
+    table.write(merged, tag=tag, previous=current, buckets=("job_id", buckets))
 
 
 def silver_view(store: TableStore, silver: str = SILVER) -> DataFrame:

@@ -49,3 +49,22 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(reports.remote_share_by_state(spark, sf001).where(F.col("state") == "TX"))
     assert "ReadSchema: struct<is_remote:boolean,state:string>" in text
     assert "EqualTo(state,TX)" in text
+
+
+def test_merge_reads_bucketed_silver_without_shuffle(spark, sf001, scratch):
+    from datetime import datetime, timezone
+
+    from jobmarket.operators.merge import merge_plan
+    from jobmarket.plans.silver import SILVER, enrich_parsed, run_bronze_to_silver
+    from jobmarket.sources.responses import parse_envelopes, successful
+    from jobmarket.sources.tables import TableStore
+
+    store = TableStore(spark, scratch)
+    store.table(SILVER).adopt(f"{sf001}/job_postings.parquet")
+    responses = reports.responses_table(spark, sf001)
+    run_bronze_to_silver(store, responses, datetime(2025, 7, 1, tzinfo=timezone.utc))
+    version = store.table(SILVER).current()
+    assert (version.bucket_column, version.num_buckets) == ("job_id", 8)
+    source = enrich_parsed(parse_envelopes(successful(responses)), None, None, version.num_buckets)
+    text = plan_text(merge_plan(store.table(SILVER).read(version), source))
+    assert text.count("Exchange hashpartitioning") == 1, text
