@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.sources.responses import response_elements_sql
+
 MIN_SHARED_DESCRIPTION = 200
 
 
@@ -71,3 +73,35 @@ def repost_groups(postings: DataFrame, work_dir: str, min_description_chars: int
         .where(F.col("group_size") >= 2)
         .select("job_id", F.col("label").alias("group_id"), "group_size")
     )
+
+
+# Reference SQL (DuckDB, over views api_responses and job_postings): the silver
+# rows' keys rebuilt from the latest fetched copies and the stored rows, then
+# components by a recursive closure over postings that share a key.
+def _repost_groups_sql() -> str:
+    return f"""
+WITH RECURSIVE {response_elements_sql()},
+latest AS (
+  SELECT job_id, apply_link, job_description FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id
+                                 ORDER BY batch_id DESC, fetched_at DESC, response_id DESC, position DESC) AS rn
+    FROM e WHERE job_id IS NOT NULL) WHERE rn = 1
+),
+silver AS (
+  SELECT * FROM latest
+  UNION ALL
+  SELECT job_id, apply_link, job_description FROM job_postings WHERE job_id NOT IN (SELECT job_id FROM latest)
+),
+k AS (
+  SELECT job_id, 'L' || apply_link AS key FROM silver WHERE apply_link IS NOT NULL
+  UNION
+  SELECT job_id, 'D' || job_description FROM silver WHERE length(job_description) >= {MIN_SHARED_DESCRIPTION}
+),
+pairs AS (SELECT DISTINCT a.job_id AS x, b.job_id AS y FROM k a JOIN k b ON a.key = b.key AND a.job_id <> b.job_id),
+reach(x, y) AS (SELECT x, y FROM pairs UNION SELECT r.x, p.y FROM reach r JOIN pairs p ON p.x = r.y),
+groups AS (SELECT x AS job_id, least(x, min(y)) AS group_id FROM reach GROUP BY x)
+SELECT job_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
+
+
+REPOST_GROUPS_SQL = _repost_groups_sql()

@@ -3,7 +3,7 @@
 import pytest
 
 from jobmarket import reports
-from jobmarket.operators import history, postings
+from jobmarket.operators import history, postings, reposts
 from jobmarket.sources import responses
 from tests.oracle import assert_same
 
@@ -20,6 +20,7 @@ CASES = {
     "quarantine_bad_records": (reports.quarantine_bad_records, responses.QUARANTINE_BAD_RECORDS_SQL),
     "response_quality_report": (reports.response_quality_report, responses.RESPONSE_QUALITY_REPORT_SQL),
     "stale_postings": (reports.stale_postings, history.STALE_POSTINGS_SQL),
+    "repost_groups": (reports.repost_groups, reposts.REPOST_GROUPS_SQL),
 }
 
 
