@@ -47,6 +47,8 @@ def connected_labels(edges: DataFrame, work_dir: str, max_iterations: int = 200)
     edges.write.mode("overwrite").parquet(edges_path)
     edges = spark.read.parquet(edges_path)
     labels = edges.select("job_id").distinct().withColumn("label", F.col("job_id"))
+    if edges.isEmpty():
+        return labels
     for i in range(max_iterations):
         key_label = edges.join(labels, "job_id").groupBy("key").agg(F.min("label").alias("kl"))
         offered = edges.join(key_label, "key").groupBy("job_id").agg(F.min("kl").alias("offer"))
