@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # A letter, digit or underscore of any script.
 WORD_CHAR = r"[\p{L}\p{Nd}_]"

@@ -11,7 +11,7 @@ from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import merge_plan, metrics_frame
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
 from jobmarket.operators.reposts import repost_groups
-from jobmarket.schemas import COPY_ORDER, SILVER_COLUMNS, SOURCE_COLUMNS
+from jobmarket.schemas import COPY_ORDER, SOURCE_COLUMNS
 from tests.helpers import envelope, job, response, responses_frame
 
 RUN = datetime(2025, 7, 1, tzinfo=timezone.utc)

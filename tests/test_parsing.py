@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
 from jobmarket.sources.responses import parse_envelopes, quarantine_records, response_quality_report
