@@ -19,6 +19,9 @@ from jobmarket.schemas import (
 )
 
 FAILED_STATUS = 400
+# Landing compares new responses with the landed ones of the same batches; up
+# to this many batches the comparison reads only their partitions.
+MAX_PRUNED_BATCHES = 10000
 RESPONSE_META = ["response_id", "batch_id", "search_query", "page", "fetched_at", "received_at", "status"]
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
@@ -92,9 +95,9 @@ def land_responses(responses: DataFrame, bronze_path: str) -> LandingResult:
     The area is Parquet partitioned by ``batch_id`` and holds response_id,
     batch_id, fetched_at and the body byte for byte; nothing is parsed here.
     Failed responses are counted, not stored.  Responses already in the area
-    (matched on batch_id and response_id, so only the touched batch partitions
-    are read) are skipped, which makes landing idempotent.  Write errors
-    propagate.
+    (matched on batch_id and response_id; only the partitions of the batches
+    being landed are read) are skipped, which makes landing idempotent.
+    Write errors propagate.
     """
     spark = responses.sparkSession
     rejected = (
@@ -105,6 +108,10 @@ def land_responses(responses: DataFrame, bronze_path: str) -> LandingResult:
     )
     existing = _read_bronze_keys(spark, bronze_path)
     if existing is not None:
+        # Only the partitions of the batches being landed can hold copies.
+        batches = [r[0] for r in new.select("batch_id").distinct().limit(MAX_PRUNED_BATCHES + 1).collect()]
+        if len(batches) <= MAX_PRUNED_BATCHES:
+            existing = existing.where(F.col("batch_id").isin(batches))
         new = new.join(existing, ["batch_id", "response_id"], "left_anti")
     written = Observation("landing")
     new.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
