@@ -31,7 +31,7 @@ class MergeMetrics:
 
     @property
     def rows_changed_flag(self) -> bool:
-        """The original flag: true whenever any row was inserted or updated."""
+        """The unconditional flag: true whenever any row was inserted or updated."""
         return self.rows_changed > 0
 
 

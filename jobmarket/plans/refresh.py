@@ -30,7 +30,7 @@ def run_refresh(
     """Run bronze to silver, then silver to gold when silver's content changed,
     a gold table is missing, or gold was built from an older content version.
 
-    ``gate_on_rows_changed`` uses the original flag instead, which is true on
+    ``gate_on_rows_changed`` gates on rows_changed instead, which is true on
     every run that matched any row.
     """
     run = run_bronze_to_silver(store, responses, run_ts, silver, batch_ids=batch_ids)
