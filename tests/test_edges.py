@@ -62,3 +62,11 @@ def test_approximate_reports_within_tolerance(spark, data_root):
             target = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (r["state"], name)
+
+
+def test_range_counts_sum_to_rows(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        total = reports.postings_table(spark, tables).count()
+        for fn in (reports.experience_requirements, reports.education_distribution, reports.education_by_experience):
+            assert fn(spark, tables).agg(F.sum("count")).first()[0] == total
