@@ -16,6 +16,10 @@ from jobmarket.functions.salary import (
 )
 
 GOLD_TABLES = ("skill_demand", "experience_requirements", "location_salary_trend")
+# Silver columns the gold aggregates read.
+GOLD_INPUT_COLUMNS = [
+    "skills", "extracted_min_years_experience", "state", "city", "min_salary", "max_salary", "salary_period",
+]
 
 
 def skill_demand(silver: DataFrame) -> DataFrame:

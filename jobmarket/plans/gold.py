@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobmarket.operators.gold import GOLD_TABLES, gold_tables
+from jobmarket.operators.gold import GOLD_INPUT_COLUMNS, GOLD_TABLES, gold_tables
 from jobmarket.plans.silver import SILVER
 from jobmarket.sources.tables import TableStore
 
@@ -21,12 +22,19 @@ def run_silver_to_gold(store: TableStore, silver: str = SILVER) -> DataFrame:
     version = table.current()
     if version is None:
         raise FileNotFoundError(f"no {silver} table to aggregate")
-    source = table.read()
+    # The three aggregates need seven narrow columns; one scan of silver feeds
+    # all three through a persisted projection (descriptions never read).
+    source = table.read(version).select(*GOLD_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
-    for name, df in gold_tables(source).items():
-        observation = Observation(f"gold_{name}")
-        store.write(name, df.observe(observation, F.count(F.lit(1)).alias("rows")), tag=f"silver=v{version.version}")
-        counts.append((name, int(observation.get["rows"])))
+    try:
+        for name, df in gold_tables(source).items():
+            observation = Observation(f"gold_{name}")
+            store.write(
+                name, df.observe(observation, F.count(F.lit(1)).alias("rows")), tag=f"silver=v{version.version}"
+            )
+            counts.append((name, int(observation.get["rows"])))
+    finally:
+        source.unpersist()
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
