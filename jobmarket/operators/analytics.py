@@ -374,3 +374,41 @@ REMOTE_SALARY_GAP_SQL = _mean_salaries_sql(
     "state, remote",
     f"SELECT *, coalesce(is_remote, false) AS remote FROM ({annual_bounds_sql()}) WHERE state IS NOT NULL AND {_USABLE}",
 )
+
+
+def skill_growth_by_month(postings: DataFrame) -> DataFrame:
+    """Per skill and posting month with postings: postings, the postings of the
+    calendar month before (0 when it had none) and the change.
+
+    Months are UTC calendar months of the posting time.  The window runs per
+    skill over its months, so it is bounded by the calendar, not the data.
+    """
+    monthly = skill_demand_by_month(postings)
+    first_day = F.to_date(F.concat(F.col("month"), F.lit("-01")))
+    indexed = monthly.withColumn("m", F.year(first_day) * 12 + F.month(first_day))
+    w = Window.partitionBy("skill").orderBy("m")
+    previous = F.when(F.lag("m").over(w) == F.col("m") - 1, F.lag("posting_count").over(w)).otherwise(F.lit(0))
+    out = indexed.withColumn("previous_count", previous.cast("long"))
+    return out.select(
+        "skill",
+        "month",
+        "posting_count",
+        "previous_count",
+        (F.col("posting_count") - F.col("previous_count")).alias("change"),
+    )
+
+
+SKILL_GROWTH_BY_MONTH_SQL = f"""
+WITH monthly AS ({SKILL_DEMAND_BY_MONTH_SQL}),
+indexed AS (
+  SELECT *, year(CAST(month || '-01' AS DATE)) * 12 + month(CAST(month || '-01' AS DATE)) AS m FROM monthly
+),
+w AS (
+  SELECT *, lag(m) OVER (PARTITION BY skill ORDER BY m) AS pm,
+         lag(posting_count) OVER (PARTITION BY skill ORDER BY m) AS pc
+  FROM indexed
+)
+SELECT skill, month, posting_count, CAST(CASE WHEN pm = m - 1 THEN pc ELSE 0 END AS BIGINT) AS previous_count,
+       posting_count - CAST(CASE WHEN pm = m - 1 THEN pc ELSE 0 END AS BIGINT) AS change
+FROM w
+"""

@@ -138,6 +138,10 @@ def approx_salary_percentiles_by_state(spark, tables_dir):
     return analytics.approx_salary_percentiles_by_state(postings_table(spark, tables_dir))
 
 
+def skill_growth_by_month(spark, tables_dir):
+    return analytics.skill_growth_by_month(postings_table(spark, tables_dir))
+
+
 def salary_by_employment_type(spark, tables_dir):
     return analytics.salary_by_employment_type(postings_table(spark, tables_dir))
 

@@ -39,6 +39,7 @@ CASES = {
     "order_by_demand": (reports.order_by_demand, insights.ORDER_BY_DEMAND_SQL),
     "extract_min_years": (reports.extract_min_years, analytics.EXTRACT_MIN_YEARS_SQL),
     "salary_by_employment_type": (reports.salary_by_employment_type, analytics.SALARY_BY_EMPLOYMENT_TYPE_SQL),
+    "skill_growth_by_month": (reports.skill_growth_by_month, analytics.SKILL_GROWTH_BY_MONTH_SQL),
     "remote_salary_gap": (reports.remote_salary_gap, analytics.REMOTE_SALARY_GAP_SQL),
 }
 
