@@ -14,6 +14,7 @@ def utc_day_number(ts: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
+    """The UTC calendar date holding ``ts``."""
     return F.date_from_unix_date(utc_day_number(ts))
 
 

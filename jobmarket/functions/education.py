@@ -24,4 +24,5 @@ def add_education_level_column(
     text_col: str = "job_description",
     output_col: str = "extracted_education_level",
 ) -> DataFrame:
+    """Add the education level extracted from ``text_col``."""
     return df.withColumn(output_col, education_level(F.col(text_col)))

@@ -42,6 +42,7 @@ def add_experience_years_column(
     text_col: str = "job_description",
     output_col: str = "extracted_min_years_experience",
 ) -> DataFrame:
+    """Add the minimum years extracted from ``text_col``."""
     return df.withColumn(output_col, min_years(F.col(text_col)))
 
 

@@ -46,6 +46,7 @@ def escape_literal(text: str) -> str:
 
 
 def has_metacharacter(alias: str) -> bool:
+    """Whether ``alias`` holds a regex metacharacter and is read as a regex."""
     return any(c in METACHARACTERS for c in alias)
 
 

@@ -71,8 +71,10 @@ def annual_bounds_sql(source: str = "job_postings") -> str:
 
 
 def cents_sum_sql(x: str) -> str:
+    """DuckDB SQL: exact sum of a 2-decimal amount in cents."""
     return f"sum(CAST(round({x} * 100) AS HUGEINT))"
 
 
 def cents_mean_sql(total: str, count: str) -> str:
+    """DuckDB SQL: cents mean rounded half away from zero, as an amount."""
     return f"CAST(sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})) AS DOUBLE) / 100.0"

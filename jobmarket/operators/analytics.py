@@ -28,6 +28,7 @@ def distinct_skills(skills: Column) -> Column:
 
 
 def explode_distinct_skills(df: DataFrame, *keep: str) -> DataFrame:
+    """One row per (row, distinct non-null skill), keeping the ``keep`` columns."""
     return df.select(*keep, F.explode(distinct_skills(F.col("skills"))).alias("skill"))
 
 
@@ -35,24 +36,29 @@ def explode_distinct_skills(df: DataFrame, *keep: str) -> DataFrame:
 
 
 def tag_skills(postings: DataFrame, text_col: str = "job_description", rules=None) -> DataFrame:
+    """job_id and the skills found in ``text_col`` (default dictionary unless ``rules``)."""
     return postings.select("job_id", skills_array(F.col(text_col), rules).alias("skills"))
 
 
 def extract_min_years(postings: DataFrame, text_col: str = "job_description") -> DataFrame:
+    """job_id and min_years extracted from ``text_col``."""
     return postings.select("job_id", min_years(F.col(text_col)).alias("min_years"))
 
 
 def extract_education(postings: DataFrame, text_col: str = "job_description") -> DataFrame:
+    """job_id and education_level extracted from ``text_col``."""
     return postings.select("job_id", education_level(F.col(text_col)).alias("education_level"))
 
 
 def bucket_experience(postings: DataFrame) -> DataFrame:
+    """job_id and the experience range of the stored minimum years."""
     return postings.select(
         "job_id", experience_range(F.col("extracted_min_years_experience")).alias("experience_range")
     )
 
 
 def annualize_salary(postings: DataFrame) -> DataFrame:
+    """job_id, multiplier and the yearly bounds."""
     return add_annual_salary_columns(postings).select(
         "job_id", "multiplier", "min_salary_annual", "max_salary_annual"
     )
@@ -74,17 +80,20 @@ def salary_anomalies(postings: DataFrame) -> DataFrame:
 
 
 def skill_demand_by_state(postings: DataFrame) -> DataFrame:
+    """Postings per (state, skill); null states left out, each skill once per row."""
     rows = explode_distinct_skills(postings.where(F.col("state").isNotNull()), "state")
     return rows.groupBy("state", "skill").agg(F.count(F.lit(1)).alias("posting_count"))
 
 
 def skill_demand_by_month(postings: DataFrame) -> DataFrame:
+    """Postings per (UTC month 'YYYY-MM', skill); rows without posting time left out."""
     dated = postings.where(F.col("posted_at").isNotNull()).withColumn("month", utc_month(F.col("posted_at")))
     rows = explode_distinct_skills(dated, "month")
     return rows.groupBy("month", "skill").agg(F.count(F.lit(1)).alias("posting_count"))
 
 
 def salary_by_skill(postings: DataFrame) -> DataFrame:
+    """Cent-exact mean yearly bounds per skill over rows with both bounds."""
     rows = usable_salaries(postings.select("skills", "min_salary", "max_salary", "salary_period"))
     return mean_salaries_by(
         explode_distinct_skills(rows, "min_salary_annual", "max_salary_annual"), ["skill"]
@@ -92,6 +101,7 @@ def salary_by_skill(postings: DataFrame) -> DataFrame:
 
 
 def experience_by_skill(postings: DataFrame) -> DataFrame:
+    """Per skill: postings, postings with years, mean minimum years."""
     years = F.col("extracted_min_years_experience")
     rows = explode_distinct_skills(postings, "extracted_min_years_experience")
     return rows.groupBy("skill").agg(
@@ -145,11 +155,13 @@ def employer_skill_profile(postings: DataFrame, k: int = 5) -> DataFrame:
 
 
 def salary_by_state(postings: DataFrame) -> DataFrame:
+    """Cent-exact mean yearly bounds per state over rows with both bounds."""
     rows = postings.select("state", "min_salary", "max_salary", "salary_period").where(F.col("state").isNotNull())
     return mean_salaries_by(usable_salaries(rows), ["state"])
 
 
 def salary_by_experience_bucket(postings: DataFrame) -> DataFrame:
+    """Cent-exact mean yearly bounds per experience range over rows with both bounds."""
     rows = with_experience_range(
         postings.select("extracted_min_years_experience", "min_salary", "max_salary", "salary_period")
     )
@@ -175,17 +187,20 @@ def approx_salary_percentiles_by_state(postings: DataFrame, accuracy: int = 1000
 
 
 def education_distribution(postings: DataFrame) -> DataFrame:
+    """Rows per education level, null as 'Not Found'."""
     level = F.coalesce(F.col("extracted_education_level"), F.lit(NOT_FOUND)).alias("education_level")
     return postings.groupBy(level).agg(F.count(F.lit(1)).alias("count"))
 
 
 def education_by_experience(postings: DataFrame) -> DataFrame:
+    """Rows per (experience range, education level)."""
     level = F.coalesce(F.col("extracted_education_level"), F.lit(NOT_FOUND)).alias("education_level")
     rng = experience_range(F.col("extracted_min_years_experience")).alias("experience_range")
     return postings.groupBy(rng, level).agg(F.count(F.lit(1)).alias("count"))
 
 
 def remote_share_by_state(postings: DataFrame) -> DataFrame:
+    """Per non-null state: postings, remote postings (null counts as not remote), share."""
     agg = postings.where(F.col("state").isNotNull()).groupBy("state").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count_if(F.coalesce(F.col("is_remote"), F.lit(False))).alias("remote_postings"),
@@ -194,6 +209,7 @@ def remote_share_by_state(postings: DataFrame) -> DataFrame:
 
 
 def employment_type_mix(postings: DataFrame) -> DataFrame:
+    """Rows per employment type value; null is one group."""
     return postings.groupBy("employment_type").agg(F.count(F.lit(1)).alias("postings"))
 
 
@@ -205,6 +221,7 @@ def publisher_share(postings: DataFrame) -> DataFrame:
 
 
 def top_employers(postings: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` employers with most rows, ties by name, ranked 1 to n."""
     counts = (
         postings.where(F.col("employer_name").isNotNull())
         .groupBy("employer_name")
@@ -214,6 +231,7 @@ def top_employers(postings: DataFrame, n: int = 20) -> DataFrame:
 
 
 def posting_volume_by_week(postings: DataFrame) -> DataFrame:
+    """Rows and remote rows per ISO week start (Monday, UTC date)."""
     dated = postings.where(F.col("posted_at").isNotNull())
     return dated.groupBy(utc_iso_week_start(F.col("posted_at")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("postings"),

@@ -36,6 +36,7 @@ def skill_demand(silver: DataFrame) -> DataFrame:
 
 
 def with_experience_range(silver: DataFrame, years_col: str = "extracted_min_years_experience") -> DataFrame:
+    """Add ``experience_range`` from the minimum years column."""
     return silver.withColumn("experience_range", experience_range(F.col(years_col)))
 
 
@@ -81,6 +82,7 @@ def location_salary_trend(silver: DataFrame) -> DataFrame:
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
+    """The three gold aggregates of a silver table, by name."""
     return {
         "skill_demand": skill_demand(silver),
         "experience_requirements": experience_requirements(silver),

@@ -16,6 +16,8 @@ COMPARED_COLUMNS = [c for c in SILVER_COLUMNS if c not in (KEY, "_ingested_at")]
 
 @dataclass(frozen=True)
 class MergeMetrics:
+    """Counts of one upsert: new keys, matched keys and matched keys whose content changed."""
+
     inserted: int
     updated: int
     modified: int
@@ -96,6 +98,7 @@ def metrics_frame(plan: DataFrame) -> DataFrame:
 
 
 def metrics_row_frame(spark, metrics: MergeMetrics) -> DataFrame:
+    """The metrics as one row: inserted, updated, rows_changed, modified."""
     return spark.createDataFrame(
         [(metrics.inserted, metrics.updated, metrics.rows_changed, metrics.modified)],
         "inserted bigint, updated bigint, rows_changed bigint, modified bigint",
@@ -103,6 +106,7 @@ def metrics_row_frame(spark, metrics: MergeMetrics) -> DataFrame:
 
 
 def change_flags_frame(spark, metrics: MergeMetrics) -> DataFrame:
+    """The flags for the gold task as one row."""
     return spark.createDataFrame(
         [(metrics.silver_rows_changed, metrics.rows_changed_flag)],
         "silver_rows_changed boolean, rows_changed_flag boolean",

@@ -15,6 +15,8 @@ from jobmarket.sources.tables import TableStore
 
 @dataclass(frozen=True)
 class RefreshResult:
+    """Merge counts of the silver run and whether gold was rebuilt."""
+
     metrics: MergeMetrics
     gold_refreshed: bool
 

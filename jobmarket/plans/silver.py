@@ -25,6 +25,8 @@ RUN_LOG_SCHEMA = "silver_version bigint, inserted bigint, updated bigint, modifi
 
 @dataclass(frozen=True)
 class SilverRun:
+    """Merge counts of a silver run and the version it wrote."""
+
     metrics: MergeMetrics
     version: TableVersion
 
@@ -61,6 +63,7 @@ def enrich_parsed(
 
 
 def shuffle_partitions(spark) -> int:
+    """The session's shuffle width, or the default parallelism when it is not a number."""
     try:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except ValueError:

@@ -37,14 +37,17 @@ LAST_BATCH = "20250630T0600Z"
 
 
 def responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw response log of ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir}/api_responses.parquet")
 
 
 def postings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored posting table of ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir}/job_postings.parquet")
 
 
 def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The custom tagging rule table of ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir}/skill_rules.parquet")
 
 
@@ -59,122 +62,152 @@ def seeded_store(spark: SparkSession, tables_dir: str) -> TableStore:
 
 
 def skill_demand(spark, tables_dir):
+    """Array elements per skill over the stored postings: skill, posting_count."""
     return gold.skill_demand(postings_table(spark, tables_dir))
 
 
 def experience_requirements(spark, tables_dir):
+    """Stored postings per experience range."""
     return gold.experience_requirements(postings_table(spark, tables_dir))
 
 
 def location_salary_trend(spark, tables_dir):
+    """Posting count and mean yearly pay per (state, city), over usable salaries."""
     return gold.location_salary_trend(postings_table(spark, tables_dir))
 
 
 def skill_demand_by_state(spark, tables_dir):
+    """Postings listing each skill, per state."""
     return analytics.skill_demand_by_state(postings_table(spark, tables_dir))
 
 
 def skill_demand_by_month(spark, tables_dir):
+    """Postings listing each skill, per UTC posting month."""
     return analytics.skill_demand_by_month(postings_table(spark, tables_dir))
 
 
 def salary_by_skill(spark, tables_dir):
+    """Mean yearly pay bounds per skill, over usable salaries."""
     return analytics.salary_by_skill(postings_table(spark, tables_dir))
 
 
 def salary_by_experience_bucket(spark, tables_dir):
+    """Mean yearly pay bounds per experience range, over usable salaries."""
     return analytics.salary_by_experience_bucket(postings_table(spark, tables_dir))
 
 
 def salary_by_state(spark, tables_dir):
+    """Mean yearly pay bounds per state, over usable salaries."""
     return analytics.salary_by_state(postings_table(spark, tables_dir))
 
 
 def education_distribution(spark, tables_dir):
+    """Postings per extracted education level ('Not Found' for none)."""
     return analytics.education_distribution(postings_table(spark, tables_dir))
 
 
 def education_by_experience(spark, tables_dir):
+    """Postings per (experience range, education level)."""
     return analytics.education_by_experience(postings_table(spark, tables_dir))
 
 
 def remote_share_by_state(spark, tables_dir):
+    """Postings, remote postings and remote share per state."""
     return analytics.remote_share_by_state(postings_table(spark, tables_dir))
 
 
 def employment_type_mix(spark, tables_dir):
+    """Postings per employment type as published."""
     return analytics.employment_type_mix(postings_table(spark, tables_dir))
 
 
 def publisher_share(spark, tables_dir):
+    """Postings and share of all postings per job board."""
     return analytics.publisher_share(postings_table(spark, tables_dir))
 
 
 def top_employers(spark, tables_dir, n: int = 20):
+    """The ``n`` employers with most postings, ranked."""
     return analytics.top_employers(postings_table(spark, tables_dir), n)
 
 
 def skill_cooccurrence(spark, tables_dir):
+    """Postings per unordered pair of skills asked for together."""
     return analytics.skill_cooccurrence(postings_table(spark, tables_dir))
 
 
 def experience_by_skill(spark, tables_dir):
+    """Per skill: postings, those stating years, and the mean minimum years."""
     return analytics.experience_by_skill(postings_table(spark, tables_dir))
 
 
 def employer_skill_profile(spark, tables_dir, k: int = 5):
+    """Each employer's ``k`` most requested skills, ranked."""
     return analytics.employer_skill_profile(postings_table(spark, tables_dir), k)
 
 
 def salary_anomalies(spark, tables_dir):
+    """(job_id, reason) for pay fields that cannot be annualised or contradict each other."""
     return analytics.salary_anomalies(postings_table(spark, tables_dir))
 
 
 def posting_volume_by_week(spark, tables_dir):
+    """Postings and remote postings per ISO week (Monday, UTC) of posting."""
     return analytics.posting_volume_by_week(postings_table(spark, tables_dir))
 
 
 def approx_salary_percentiles_by_state(spark, tables_dir):
+    """Per state: exact count and approximate 10th/50th/90th percentiles of yearly maximum pay."""
     return analytics.approx_salary_percentiles_by_state(postings_table(spark, tables_dir))
 
 
 def skill_growth_by_month(spark, tables_dir):
+    """Per skill and month: postings against the calendar month before."""
     return analytics.skill_growth_by_month(postings_table(spark, tables_dir))
 
 
 def salary_by_employment_type(spark, tables_dir):
+    """Mean yearly pay bounds per employment type, over usable salaries."""
     return analytics.salary_by_employment_type(postings_table(spark, tables_dir))
 
 
 def remote_salary_gap(spark, tables_dir):
+    """Per state: mean yearly pay bounds of remote against on-site postings."""
     return analytics.remote_salary_gap(postings_table(spark, tables_dir))
 
 
 def tag_skills(spark, tables_dir):
+    """job_id and the default dictionary's skills found in its description."""
     return analytics.tag_skills(postings_table(spark, tables_dir))
 
 
 def extract_min_years(spark, tables_dir):
+    """job_id and the minimum required years found in its description."""
     return analytics.extract_min_years(postings_table(spark, tables_dir))
 
 
 def extract_education(spark, tables_dir):
+    """job_id and the highest education level its description mentions."""
     return analytics.extract_education(postings_table(spark, tables_dir))
 
 
 def bucket_experience(spark, tables_dir):
+    """job_id and the experience range of its stored minimum years."""
     return analytics.bucket_experience(postings_table(spark, tables_dir))
 
 
 def annualize_salary(spark, tables_dir):
+    """job_id, pay-period multiplier and yearly pay bounds."""
     return analytics.annualize_salary(postings_table(spark, tables_dir))
 
 
 def tag_skills_with_rules(spark, tables_dir):
+    """job_id and the skills of the custom rule table found in its description."""
     return tag_with_rule_table(postings_table(spark, tables_dir), rules_table(spark, tables_dir))
 
 
 def skill_rule_hits(spark, tables_dir):
+    """Per enabled custom rule: the postings its alias matches, to find dead or noisy rules."""
     return rule_hits_of(postings_table(spark, tables_dir), rules_table(spark, tables_dir))
 
 
@@ -182,38 +215,47 @@ def skill_rule_hits(spark, tables_dir):
 
 
 def kpi_distinct_skills(spark, tables_dir):
+    """One row: skills seen at least once."""
     return insights.kpi_distinct_skills(skill_demand(spark, tables_dir))
 
 
 def kpi_top_skill(spark, tables_dir):
+    """One row: the most demanded skill."""
     return insights.kpi_top_skill(skill_demand(spark, tables_dir))
 
 
 def kpi_cities_hiring(spark, tables_dir):
+    """One row: (state, city) pairs with a usable salary."""
     return insights.kpi_cities_hiring(location_salary_trend(spark, tables_dir))
 
 
 def market_kpis(spark, tables_dir):
+    """One row: distinct skills, top skill and cities hiring."""
     return insights.market_kpis(skill_demand(spark, tables_dir), location_salary_trend(spark, tables_dir))
 
 
 def top_skills(spark, tables_dir, n: int = 15):
+    """The ``n`` most demanded skills, ranked, for the dashboard chart."""
     return insights.top_skills(skill_demand(spark, tables_dir), n)
 
 
 def experience_chart_order(spark, tables_dir):
+    """Experience ranges with their fixed chart position."""
     return insights.experience_chart_order(experience_requirements(spark, tables_dir))
 
 
 def distinct_states(spark, tables_dir):
+    """States offered by the dashboard filter, in code-point order."""
     return insights.distinct_states(location_salary_trend(spark, tables_dir))
 
 
 def filter_states(spark, tables_dir, states: list[str] | None = None):
+    """Location rows of the chosen states; no choice keeps all."""
     return insights.filter_states(location_salary_trend(spark, tables_dir), states)
 
 
 def order_by_demand(spark, tables_dir):
+    """Location rows ranked by posting count, then state and city."""
     return insights.order_by_demand(location_salary_trend(spark, tables_dir))
 
 
@@ -221,67 +263,82 @@ def order_by_demand(spark, tables_dir):
 
 
 def land_responses_report(spark, tables_dir):
+    """Land every successful response once in a fresh bronze area and return it."""
     bronze = f"{shared_work_dir(spark)}/bronze"
     return land_responses(responses_table(spark, tables_dir), bronze).landed
 
 
 def read_bronze_envelopes(spark, tables_dir):
+    """Land the responses, then report per landed response whether its body parses and holds jobs."""
     bronze = f"{shared_work_dir(spark)}/bronze"
     landed = land_responses(responses_table(spark, tables_dir), bronze).landed
     return envelope_report(landed)
 
 
 def flatten_postings_report(spark, tables_dir):
+    """One typed row per job element of every successful, parsed response."""
     return flatten_postings(responses_table(spark, tables_dir))
 
 
 def dedupe_postings_report(spark, tables_dir):
+    """The latest fetched copy of each posting."""
     return dedupe_postings(flatten_postings(responses_table(spark, tables_dir), drop_copies=False))
 
 
 def count_postings(spark, tables_dir):
+    """One row: distinct postings of the raw responses."""
     return history.count_postings(responses_table(spark, tables_dir))
 
 
 def quarantine_bad_records(spark, tables_dir):
+    """Write and return every unusable response or job element with its reason."""
     store = TableStore(spark, shared_work_dir(spark))
     store.write("quarantine", quarantine_records(responses_table(spark, tables_dir)))
     return store.read("quarantine")
 
 
 def response_quality_report(spark, tables_dir):
+    """Per fetch batch: responses, copies, failures, unusable bodies, elements, missing keys, late rows."""
     return quality_report_of(responses_table(spark, tables_dir))
 
 
 def search_query_yield(spark, tables_dir):
+    """Per search query: successful responses, job elements and distinct postings."""
     return history.search_query_yield(responses_table(spark, tables_dir))
 
 
 def posting_lifetimes(spark, tables_dir):
+    """Per posting: first and last batch, batches seen, appearances, first fetch time."""
     return history.posting_lifetimes(responses_table(spark, tables_dir))
 
 
 def new_postings_per_batch(spark, tables_dir):
+    """Per batch: postings seen and those never stored or fetched before."""
     return history.new_postings_per_batch(responses_table(spark, tables_dir), postings_table(spark, tables_dir))
 
 
 def posting_edit_counts(spark, tables_dir):
+    """Per posting: distinct content versions fetched and how often it changed."""
     return history.posting_edit_counts(responses_table(spark, tables_dir))
 
 
 def approx_distinct_employers_by_state(spark, tables_dir):
+    """Per state: estimated distinct employers over all job elements."""
     return history.approx_distinct_employers_by_state(responses_table(spark, tables_dir))
 
 
 def approx_distinct_jobs_per_query(spark, tables_dir):
+    """Per search query: estimated distinct postings returned."""
     return history.approx_distinct_jobs_per_query(responses_table(spark, tables_dir))
 
 
 def stale_postings(spark, tables_dir, min_batches: int = 7):
+    """Stored postings not returned by the last ``min_batches`` fetch batches."""
     return history.stale_postings(responses_table(spark, tables_dir), postings_table(spark, tables_dir), min_batches)
 
 
 def batch_change_summary(spark, tables_dir):
+    """Per batch applied in order: inserted, updated and modified postings."""
     return history.batch_change_summary(
         responses_table(spark, tables_dir), postings_table(spark, tables_dir), REPORT_RUN_TS
     )
@@ -291,24 +348,28 @@ def batch_change_summary(spark, tables_dir):
 
 
 def bronze_to_silver(spark, tables_dir):
+    """Run the silver job over all responses into a copy of the stored table; return the table."""
     store = seeded_store(spark, tables_dir)
     run_bronze_to_silver(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
     return store.read(SILVER).select(*SILVER_COLUMNS)
 
 
 def merge_metrics(spark, tables_dir):
+    """Run the silver job; return its inserted, updated, rows_changed and modified counts."""
     store = seeded_store(spark, tables_dir)
     run = run_bronze_to_silver(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
     return metrics_row_frame(spark, run.metrics)
 
 
 def change_flag(spark, tables_dir):
+    """Run the silver job; return the flags handed to the gold task."""
     store = seeded_store(spark, tables_dir)
     run = run_bronze_to_silver(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
     return change_flags_frame(spark, run.metrics)
 
 
 def replay_batch_metrics(spark, tables_dir):
+    """Run the silver job twice on the same input; return the second run's counts."""
     store = seeded_store(spark, tables_dir)
     responses = responses_table(spark, tables_dir)
     run_bronze_to_silver(store, responses, REPORT_RUN_TS)
@@ -317,16 +378,19 @@ def replay_batch_metrics(spark, tables_dir):
 
 
 def end_to_end_skill_demand(spark, tables_dir):
+    """Run the silver job, then skill demand over the written table."""
     store = seeded_store(spark, tables_dir)
     run_bronze_to_silver(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
     return gold.skill_demand(store.read(SILVER))
 
 
 def silver_to_gold(spark, tables_dir):
+    """Rebuild the three gold tables from the stored table; return their row counts."""
     return run_silver_to_gold(seeded_store(spark, tables_dir))
 
 
 def refresh_run(spark, tables_dir):
+    """Run silver, then gold when gated in; return the counts and whether gold was rebuilt."""
     store = seeded_store(spark, tables_dir)
     result = run_refresh(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
     m = result.metrics
@@ -365,11 +429,13 @@ def upsert_postings(spark, tables_dir, batch_id: str = LAST_BATCH):
 
 
 def sequential_batches_silver(spark, tables_dir):
+    """The stored table after upserting every batch in batch order."""
     source = enrich_postings(history.latest_by_batch_order(responses_table(spark, tables_dir)), REPORT_RUN_TS)
     return upsert(postings_table(spark, tables_dir), source)
 
 
 def repost_groups(spark, tables_dir):
+    """Run the silver job, then group its postings that are re-posts of one job."""
     store = seeded_store(spark, tables_dir)
     run_bronze_to_silver(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
     return repost_groups_of(store.read(SILVER), f"{store.root}/repost_labels")

@@ -32,10 +32,12 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_successful(status: Column) -> Column:
+    """A status below 400."""
     return status < F.lit(FAILED_STATUS)
 
 
 def successful(responses: DataFrame) -> DataFrame:
+    """Responses with a status below 400."""
     return responses.where(is_successful(F.col("status")))
 
 

@@ -46,6 +46,8 @@ LOG_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class TableVersion:
+    """One committed version of a table and where its data lives."""
+
     version: int
     path: str
     schema: T.StructType
