@@ -10,10 +10,12 @@ are the same with or without them.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # A letter, digit or underscore of any script.
 WORD_CHAR = r"[\p{L}\p{Nd}_]"
@@ -34,10 +36,31 @@ MODES = (WORD, SUBSTRING, REGEX)
 
 @dataclass(frozen=True)
 class CompiledPattern:
-    """A Java regex (without flags) and an optional lower-case guard literal."""
+    """A Java regex (without flags), an optional lower-case guard literal, and
+    for whole-word aliases made of one run of ASCII word characters, the token
+    that matches exactly when it is one of the text's words."""
 
     regex: str
     guard: str | None
+    token: str | None = None
+
+
+_ASCII_WORD_RUN = re.compile(r"[A-Za-z0-9_]+")
+_BOUNDED_WORD = re.compile(r"\\b([A-Za-z0-9_]+)\\b")
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+NON_WORD_RUN = r"[^\p{L}\p{Nd}_]+"
+
+
+def ascii_lower(text: str) -> str:
+    return text.translate(str.maketrans(ASCII_UPPER, ASCII_LOWER))
+
+
+def word_tokens(text: Column) -> Column:
+    """The text's maximal runs of letters, digits and underscores, with ASCII
+    letters lower-cased (other letters keep their case, as matching is
+    case-insensitive for ASCII only)."""
+    return F.split(F.translate(text, ASCII_UPPER, ASCII_LOWER), NON_WORD_RUN)
 
 
 def escape_literal(text: str) -> str:
@@ -207,7 +230,8 @@ def compile_alias(alias: str, mode: str, unicode_boundaries: bool = True) -> Com
     ``unicode_boundaries`` is set.
     """
     if mode == WORD:
-        return CompiledPattern(NOT_AFTER_WORD + escape_literal(alias) + NOT_BEFORE_WORD, alias.lower())
+        token = ascii_lower(alias) if _ASCII_WORD_RUN.fullmatch(alias) else None
+        return CompiledPattern(NOT_AFTER_WORD + escape_literal(alias) + NOT_BEFORE_WORD, alias.lower(), token)
     if mode == SUBSTRING:
         return CompiledPattern(escape_literal(alias), alias.lower())
     if mode == REGEX:
@@ -217,20 +241,44 @@ def compile_alias(alias: str, mode: str, unicode_boundaries: bool = True) -> Com
 
 
 def compile_dictionary_alias(alias: str) -> CompiledPattern:
-    """Dictionary aliases: plain text is a whole word, anything with a metacharacter a regex."""
+    """Dictionary aliases: plain text is a whole word, anything with a metacharacter a regex.
+
+    A regex that is only a word between two ``\\b`` is that whole word.
+    """
+    bounded = _BOUNDED_WORD.fullmatch(alias)
+    if bounded:
+        return compile_alias(bounded.group(1), WORD)
     return compile_alias(alias, REGEX if has_metacharacter(alias) else WORD)
 
 
-def any_pattern_matches(text: Column, lowered: Column, patterns: list[CompiledPattern]) -> Column:
+def any_pattern_matches(
+    text: Column, lowered: Column, patterns: list[CompiledPattern], tokens: Column | None = None
+) -> Column:
     """Boolean column: does any of ``patterns`` occur in ``text``, ignoring ASCII case.
 
-    ``lowered`` must be ``lower(text)``; it feeds the guards.  Null text gives null.
+    ``lowered`` must be ``lower(text)``; it feeds the guards.  When ``tokens``
+    (the text's ``word_tokens``, or any subset holding every token of these
+    patterns that occurs) is given, single-token whole-word patterns are
+    decided by membership and need no regex.  Null text gives null.
     """
-    combined = "(?i)(?:" + "|".join(p.regex for p in patterns) + ")"
-    found = text.rlike(combined)
-    guards = [p.guard for p in patterns]
-    if all(guards):
-        unique = list(dict.fromkeys(guards))
-        guard = reduce(lambda a, b: a | b, [lowered.contains(g) for g in unique])
-        return guard & found
-    return found
+    by_token = [p for p in patterns if tokens is not None and p.token is not None]
+    rest = [p for p in patterns if p not in by_token]
+    parts = [F.array_contains(tokens, p.token) for p in by_token]
+    if rest:
+        combined = "(?i)(?:" + "|".join(p.regex for p in rest) + ")"
+        found = text.rlike(combined)
+        guards = [p.guard for p in rest]
+        if all(guards):
+            unique = list(dict.fromkeys(guards))
+            found = reduce(lambda a, b: a | b, [lowered.contains(g) for g in unique]) & found
+        parts.append(found)
+    return reduce(lambda a, b: a | b, parts)
+
+
+def token_set(text: Column, patterns: list[CompiledPattern]) -> Column | None:
+    """The text's words that are tokens of ``patterns``: a small array that
+    every membership test of those patterns can use."""
+    wanted = sorted({p.token for p in patterns if p.token is not None})
+    if not wanted:
+        return None
+    return F.array_intersect(word_tokens(text), F.array(*[F.lit(t) for t in wanted]))

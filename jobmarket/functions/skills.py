@@ -12,6 +12,7 @@ from jobmarket.functions.matching import (
     any_pattern_matches,
     compile_alias,
     compile_dictionary_alias,
+    token_set,
 )
 from jobmarket.functions.rules import SKILL_DICTIONARY
 
@@ -41,9 +42,15 @@ DEFAULT_RULES: list[SkillRule] = dictionary_rules()
 
 
 def skill_matches(text: Column, rules: list[SkillRule]) -> list[Column]:
-    """One boolean column per rule, in rule order."""
+    """One boolean column per rule, in rule order.
+
+    The text's words are split once and intersected with the single-word
+    aliases; those aliases are then decided by membership in that small
+    array.  Other aliases use a guarded regex on the original text.
+    """
     lowered = F.lower(text)
-    return [any_pattern_matches(text, lowered, list(r.patterns)) for r in rules]
+    tokens = token_set(text, [p for r in rules for p in r.patterns])
+    return [any_pattern_matches(text, lowered, list(r.patterns), tokens) for r in rules]
 
 
 def skills_array(text: Column, rules: list[SkillRule] | None = None) -> Column:

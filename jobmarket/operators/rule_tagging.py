@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.matching import any_pattern_matches
+from jobmarket.functions.matching import any_pattern_matches, token_set
 from jobmarket.functions.skills import (
     SKILLS_PER_PROJECTION,
     TableRule,
@@ -48,11 +48,16 @@ def skill_rule_hits(postings: DataFrame, rules: DataFrame, text_col: str = "job_
     enabled = [r for r in collect_rules(rules) if r.alias is not None]
     text = F.col(text_col)
     lowered = F.lower(text)
+    compiled = {r.rule_id: compile_table_rule(r) for r in enabled}
     chunks = [enabled[i : i + SKILLS_PER_PROJECTION] for i in range(0, len(enabled), SKILLS_PER_PROJECTION)]
     df = postings.select(text_col)
     parts = []
     for n, chunk in enumerate(chunks):
-        ids = [F.when(any_pattern_matches(text, lowered, [compile_table_rule(r)]), F.lit(r.rule_id)) for r in chunk]
+        tokens = token_set(text, [compiled[r.rule_id] for r in chunk])
+        ids = [
+            F.when(any_pattern_matches(text, lowered, [compiled[r.rule_id]], tokens), F.lit(r.rule_id))
+            for r in chunk
+        ]
         name = f"__hits_{n}"
         df = df.withColumn(name, F.array_compact(F.array(*ids)))
         parts.append(name)

@@ -32,6 +32,10 @@ SKILL_CASES = [
     ("écosystème Pythonique, python_3, éPython", []),
     ("café-python", ["Python"]),
     ("S3, s3bucket, EMR.", ["S3", "EMR"]),
+    ("\u212a8s and \u0130python", []),
+    ("PYTHON_3 or SQL_Server", []),
+    ("PySpark\u2028Go developer", ["Apache Spark", "Go"]),
+    ("Go\u2028developer", []),
 ]
 
 
