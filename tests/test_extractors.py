@@ -34,7 +34,7 @@ SKILL_CASES = [
     ("S3, s3bucket, EMR.", ["S3", "EMR"]),
     ("\u212a8s and \u0130python", []),
     ("PYTHON_3 or SQL_Server", []),
-    ("PySpark\u2028Go developer", ["Apache Spark", "Go"]),
+    ("PySpark\u2028Go developer", ["Go", "Apache Spark"]),
     ("Go\u2028developer", []),
 ]
 
