@@ -14,6 +14,17 @@ from jobmarket.schemas import COPY_ORDER, DERIVED_COLUMNS, SOURCE_COLUMNS
 from jobmarket.sources.responses import parse_envelopes, response_elements_sql, successful
 
 
+def materialize(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
+    """Write ``df`` under ``work_dir`` and read it back, so that a plan using it
+    twice parses the responses once (and its lineage is cut); without a
+    folder, ``df`` is returned as it is."""
+    if work_dir is None:
+        return df
+    path = f"{work_dir.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def content_hash(columns: list[str] = SOURCE_COLUMNS) -> Column:
     """Two independent hashes of the columns plus a null mask, as one struct.
 
@@ -34,33 +45,30 @@ def count_postings(responses: DataFrame) -> DataFrame:
 def search_query_yield(responses: DataFrame) -> DataFrame:
     """Per search query: successful responses, their job elements and distinct postings.
 
-    Bodies are parsed where they lie; only narrow per-response rows are
-    deduplicated, and both aggregates reuse that one exchange.
+    Bodies are parsed once, where they lie.  Each response becomes narrow
+    (response, position, job_id) rows (one null-position row when it has no
+    elements); logged copies are dropped on those rows, and a single
+    aggregation per query counts responses, elements and distinct job_ids.
     """
     parsed = parse_envelopes(successful(responses))
-    narrow = parsed.select(
+    rows = parsed.select(
         "search_query",
         "response_id",
         F.coalesce(F.col("job_count"), F.lit(0)).alias("job_elements"),
-        F.when(F.col("has_jobs"), F.col("jobs.job_id")).alias("job_ids"),
-    ).dropDuplicates(["response_id"])
-    counts = narrow.groupBy("search_query").agg(
-        F.count(F.lit(1)).alias("responses"), F.sum("job_elements").cast("long").alias("job_elements")
-    )
-    jobs = (
-        narrow.select("search_query", F.explode("job_ids").alias("job_id"))
-        .where(F.col("job_id").isNotNull())
-        .groupBy("search_query")
-        .agg(F.count_distinct("job_id").alias("distinct_jobs"))
-    )
-    return counts.join(jobs, "search_query", "left").select(
-        "search_query", "responses", "job_elements", F.coalesce("distinct_jobs", F.lit(0)).alias("distinct_jobs")
+        F.posexplode_outer(F.when(F.col("has_jobs"), F.col("jobs.job_id"))).alias("pos", "job_id"),
+    ).dropDuplicates(["response_id", "pos"])
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    return rows.groupBy("search_query").agg(
+        F.count_distinct("response_id").alias("responses"),
+        F.sum(F.when(first_row, F.col("job_elements")).otherwise(F.lit(0))).cast("long").alias("job_elements"),
+        F.count_distinct("job_id").alias("distinct_jobs"),
     )
 
 
 def keyed_elements(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Job elements with a job_id, one per (response_id, position): copies removed
-    on narrow rows, after the bodies were parsed where they lie."""
+    """Job elements with a job_id, parsed where the bodies lie.  Elements of
+    logged copies are still present; callers that count elements drop them on
+    narrow (response_id, position) rows."""
     keep = ["response_id", "batch_id", "fetched_at"] if keep is None else keep
     elements = flatten_postings(responses, drop_copies=False, keep=keep).where(F.col("job_id").isNotNull())
     return elements
@@ -84,21 +92,22 @@ def posting_lifetimes(responses: DataFrame) -> DataFrame:
 
 def new_postings_per_batch(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch: distinct postings seen, and those neither stored nor seen in an
-    earlier batch (string order of batch_id)."""
+    earlier batch (string order of batch_id).
+
+    One pass: the distinct (batch, posting) pairs are flagged with the
+    posting's first batch by a window per posting (at most one row per batch)
+    and with whether it is stored, then counted per batch.
+    """
     seen = keyed_elements(responses).select("batch_id", "job_id").distinct()
-    per_batch = seen.groupBy("batch_id").agg(F.count(F.lit(1)).alias("postings_seen"))
-    first = seen.groupBy("job_id").agg(F.min("batch_id").alias("batch_id"))
-    fresh = (
-        first.join(stored.select("job_id"), "job_id", "left_anti")
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("new_postings"))
-    )
-    return per_batch.join(fresh, "batch_id", "left").select(
-        "batch_id", "postings_seen", F.coalesce("new_postings", F.lit(0)).alias("new_postings")
+    flagged = seen.join(stored.select("job_id").withColumn("__stored", F.lit(True)), "job_id", "left")
+    first = F.min("batch_id").over(Window.partitionBy("job_id"))
+    marked = flagged.withColumn("__fresh", (F.col("batch_id") == first) & F.col("__stored").isNull())
+    return marked.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("postings_seen"), F.count_if("__fresh").alias("new_postings")
     )
 
 
-def posting_edit_counts(responses: DataFrame) -> DataFrame:
+def posting_edit_counts(responses: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Per posting: distinct versions of its 15 source columns, and how often an
     element differs from the one before it in fetch order.
 
@@ -114,6 +123,7 @@ def posting_edit_counts(responses: DataFrame) -> DataFrame:
         .select("job_id", *order_cols, content_hash().alias("h"))
         .dropDuplicates(["response_id", "position"])
     )
+    narrow = materialize(narrow, work_dir, "edit_hashes")
     versions = narrow.groupBy("job_id").agg(F.count_distinct("h").alias("versions"))
     ranged = narrow.repartitionByRange("job_id", *order_cols).withColumn("seg", F.spark_partition_id())
     order = F.struct(*[F.col(c) for c in order_cols])
@@ -149,7 +159,9 @@ def approx_distinct_jobs_per_query(responses: DataFrame, rsd: float = 0.01) -> D
     return elements.groupBy("search_query").agg(F.approx_count_distinct("job_id", rsd).alias("jobs_estimate"))
 
 
-def batch_change_summary(responses: DataFrame, stored: DataFrame, run_ts: datetime) -> DataFrame:
+def batch_change_summary(
+    responses: DataFrame, stored: DataFrame, run_ts: datetime, work_dir: str | None = None
+) -> DataFrame:
     """Per batch applied in order to ``stored``: inserted, updated and modified postings.
 
     Applying whole-row upserts batch by batch means each batch's copy of a
@@ -160,9 +172,11 @@ def batch_change_summary(responses: DataFrame, stored: DataFrame, run_ts: dateti
     one per batch) runs on those narrow rows.  Only first appearances of
     stored postings need their full row: they are fetched with a semi-join,
     enriched (derived columns depend only on the description) and compared
-    column by column with the stored row.
+    column by column with the stored row.  With ``work_dir`` the typed
+    elements are written once, so the responses are parsed once.
     """
     elements = flatten_postings(responses, drop_copies=False).where(F.col("job_id").isNotNull())
+    elements = materialize(elements, work_dir, "typed_elements")
     order = F.struct(*[F.col(c) for c in COPY_ORDER])
     hashed = elements.select("batch_id", "job_id", order.alias("o"), content_hash().alias("h"))
     versions = hashed.groupBy("batch_id", "job_id").agg(F.max_by("h", "o").alias("h"), F.max("o").alias("o"))

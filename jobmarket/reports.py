@@ -319,7 +319,7 @@ def new_postings_per_batch(spark, tables_dir):
 
 def posting_edit_counts(spark, tables_dir):
     """Per posting: distinct content versions fetched and how often it changed."""
-    return history.posting_edit_counts(responses_table(spark, tables_dir))
+    return history.posting_edit_counts(responses_table(spark, tables_dir), shared_work_dir(spark))
 
 
 def approx_distinct_employers_by_state(spark, tables_dir):
@@ -340,7 +340,7 @@ def stale_postings(spark, tables_dir, min_batches: int = 7):
 def batch_change_summary(spark, tables_dir):
     """Per batch applied in order: inserted, updated and modified postings."""
     return history.batch_change_summary(
-        responses_table(spark, tables_dir), postings_table(spark, tables_dir), REPORT_RUN_TS
+        responses_table(spark, tables_dir), postings_table(spark, tables_dir), REPORT_RUN_TS, shared_work_dir(spark)
     )
 
 
