@@ -149,34 +149,43 @@ def quarantine_records(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
-    """``quarantine_records`` over responses already run through ``parse_envelopes``."""
+    """``quarantine_records`` over responses already run through ``parse_envelopes``.
+
+    One pass: every response yields an array of (position, reason) entries,
+    its own reason first and then two entries per job element; the array is
+    exploded, empty entries dropped, and copies removed on the narrow rows.
+    """
     ok = is_successful(F.col("status"))
     response_reason = (
         F.when(~ok, F.lit("failed_status"))
         .when(~F.col("parsed"), F.lit("unparsable_body"))
         .when(~F.col("has_jobs"), F.lit("no_jobs"))
     )
-    response_level = parsed.select(
-        "response_id", F.lit(None).cast("int").alias("position"), response_reason.alias("reason"), "batch_id"
-    ).where(F.col("reason").isNotNull())
-    elements = parsed.where(ok & F.col("has_jobs")).select(
-        "response_id", "batch_id", F.posexplode("jobs").alias("position", "job")
-    )
 
     def bad(raw: Column) -> Column:
         return raw.isNotNull() & plain_decimal(raw).isNull()
 
-    reasons = F.array(
-        F.when(F.col("job.job_id").isNull(), F.lit("null_job_id")),
-        F.when(bad(F.col("job.job_min_salary")) | bad(F.col("job.job_max_salary")), F.lit("bad_salary")),
-    )
-    element_level = elements.select(
-        "response_id",
-        F.col("position").cast("int").alias("position"),
-        F.explode(F.array_compact(reasons)).alias("reason"),
-        "batch_id",
+    def element_reasons(job: Column, i: Column) -> Column:
+        return F.array(
+            F.struct(i.alias("position"), F.when(job.getField("job_id").isNull(), F.lit("null_job_id")).alias("reason")),
+            F.struct(
+                i.alias("position"),
+                F.when(
+                    bad(job.getField("job_min_salary")) | bad(job.getField("job_max_salary")), F.lit("bad_salary")
+                ).alias("reason"),
+            ),
+        )
+
+    own = F.array(F.struct(F.lit(None).cast("int").alias("position"), response_reason.alias("reason")))
+    elements = F.when(
+        ok & F.col("has_jobs"), F.flatten(F.transform(F.col("jobs"), element_reasons))
+    ).otherwise(F.array().cast("array<struct<position:int,reason:string>>"))
+    entries = parsed.select("response_id", "batch_id", F.explode(F.concat(own, elements)).alias("q"))
+    return (
+        entries.where(F.col("q.reason").isNotNull())
+        .select("response_id", F.col("q.position").cast("int").alias("position"), F.col("q.reason").alias("reason"), "batch_id")
+        .distinct()
     )
-    return response_level.unionByName(element_level).distinct()
 
 
 def response_facts(responses: DataFrame) -> DataFrame:
