@@ -106,3 +106,12 @@ def test_restart_after_stop(spark, scratch, batches):
         tuple(r) for r in other.read(SILVER).collect()
     )
     assert store.read(SILVER).groupBy("job_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_refresh_limited_to_chosen_batches(spark, scratch, batches):
+    _, both = batches
+    store = TableStore(spark, scratch)
+    first_batch = both.select(F.min("batch_id")).first()[0]
+    result = run_refresh(store, both, T1, batch_ids=[first_batch])
+    assert (result.metrics.inserted, result.metrics.updated) == (3, 0) and result.gold_refreshed
+    assert sorted(r["job_id"] for r in store.read(SILVER).collect()) == ["a", "b", "c"]
