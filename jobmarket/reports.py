@@ -22,7 +22,7 @@ from jobmarket.operators.rule_tagging import skill_rule_hits as rule_hits_of
 from jobmarket.operators.rule_tagging import tag_with_rule_table
 from jobmarket.plans.gold import run_silver_to_gold
 from jobmarket.plans.refresh import run_refresh
-from jobmarket.plans.silver import SILVER, run_bronze_to_silver
+from jobmarket.plans.silver import SILVER, build_silver_rows, run_bronze_to_silver
 from jobmarket.schemas import SILVER_COLUMNS
 from jobmarket.session import shared_work_dir
 from jobmarket.sources.responses import envelope_report, land_responses, quarantine_records
@@ -239,6 +239,13 @@ def top_skills(spark, tables_dir, n: int = 15):
     return insights.top_skills(skill_demand(spark, tables_dir), n)
 
 
+def current_top_skills(spark, tables_dir, n: int = 15):
+    """The ``n`` most demanded skills once every fetched response is merged into
+    the stored postings: the whole chain as one lazy plan, writing nothing."""
+    merged = upsert(postings_table(spark, tables_dir), build_silver_rows(responses_table(spark, tables_dir), REPORT_RUN_TS))
+    return insights.top_skills(gold.skill_demand(merged), n)
+
+
 def experience_chart_order(spark, tables_dir):
     """Experience ranges with their fixed chart position."""
     return insights.experience_chart_order(experience_requirements(spark, tables_dir))
