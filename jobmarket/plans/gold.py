@@ -6,7 +6,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobmarket.operators.gold import GOLD_INPUT_COLUMNS, GOLD_TABLES, gold_tables
+from jobmarket.operators.gold import (
+    EXPERIENCE_REQUIREMENTS_SQL,
+    GOLD_INPUT_COLUMNS,
+    GOLD_TABLES,
+    LOCATION_SALARY_TREND_SQL,
+    SKILL_DEMAND_SQL,
+    gold_tables,
+)
 from jobmarket.plans.silver import SILVER
 from jobmarket.sources.tables import TableStore
 
@@ -45,3 +52,13 @@ def gold_source_versions(store: TableStore) -> dict[str, int | None]:
         v = store.table(name).current()
         out[name] = int(v.tag.split("=v", 1)[1]) if v is not None and v.tag and "=v" in v.tag else None
     return out
+
+
+# Reference SQL (DuckDB, over a view named job_postings): rows written per gold table.
+SILVER_TO_GOLD_SQL = f"""
+SELECT 'skill_demand' AS table_name, count(*) AS row_count FROM ({SKILL_DEMAND_SQL})
+UNION ALL
+SELECT 'experience_requirements', count(*) FROM ({EXPERIENCE_REQUIREMENTS_SQL})
+UNION ALL
+SELECT 'location_salary_trend', count(*) FROM ({LOCATION_SALARY_TREND_SQL})
+"""

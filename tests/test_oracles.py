@@ -4,6 +4,7 @@ import pytest
 
 from jobmarket import reports
 from jobmarket.operators import analytics, gold, insights
+from jobmarket.plans import gold as gold_job
 from tests.oracle import assert_same
 
 CASES = {
@@ -40,6 +41,7 @@ CASES = {
     "extract_min_years": (reports.extract_min_years, analytics.EXTRACT_MIN_YEARS_SQL),
     "salary_by_employment_type": (reports.salary_by_employment_type, analytics.SALARY_BY_EMPLOYMENT_TYPE_SQL),
     "skill_growth_by_month": (reports.skill_growth_by_month, analytics.SKILL_GROWTH_BY_MONTH_SQL),
+    "silver_to_gold": (reports.silver_to_gold, gold_job.SILVER_TO_GOLD_SQL),
     "remote_salary_gap": (reports.remote_salary_gap, analytics.REMOTE_SALARY_GAP_SQL),
 }
 
