@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.enrich import enrich_postings
-from jobmarket.operators.postings import flatten_postings
+from jobmarket.operators.postings import explode_jobs, flatten_elements
 from jobmarket.plans.silver import SILVER, shuffle_partitions
 from jobmarket.schemas import COPY_ORDER, SILVER_COLUMNS, SOURCE_COLUMNS
-from jobmarket.sources.responses import quarantine_records
+from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed
 from jobmarket.sources.tables import TableStore, TableVersion
 
 ORDER_COLUMN = "_copy_order"
 STREAM_QUARANTINE = "stream_quarantine"
 
 
-def _latest_copies(batch: DataFrame) -> DataFrame:
-    """Latest copy of each posting in a micro-batch, with its copy order."""
-    elements = flatten_postings(batch, drop_copies=False).where(F.col("job_id").isNotNull())
+def _latest_copies(parsed: DataFrame) -> DataFrame:
+    """Latest copy of each posting among parsed successful responses, with its copy order."""
+    elements = flatten_elements(explode_jobs(parsed)).where(F.col("job_id").isNotNull())
     order = F.struct(*[F.col(c) for c in COPY_ORDER])
     payload = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
     latest = elements.groupBy("job_id").agg(F.max_by(payload, order).alias("v"), F.max(order).alias(ORDER_COLUMN))
@@ -53,21 +54,27 @@ def upsert_micro_batch(store: TableStore, batch: DataFrame, batch_id: int, silve
     ingested = datetime.now(timezone.utc)
     current = table.current()
     buckets = (current.num_buckets if current is not None else None) or shuffle_partitions(batch.sparkSession)
-    source = _latest_copies(batch).repartition(buckets, "job_id")
-    enriched = enrich_postings(source, ingested, keep=(ORDER_COLUMN,))
-    old = stored_with_order(store, silver, current).alias("o")
-    new = enriched.alias("n")
-    joined = old.join(new, F.col("o.job_id") == F.col("n.job_id"), "full_outer")
-    take_new = F.col("n.job_id").isNotNull() & (
-        F.col("o.job_id").isNull()
-        | F.col(f"o.{ORDER_COLUMN}").isNull()
-        | (F.col(f"n.{ORDER_COLUMN}") > F.col(f"o.{ORDER_COLUMN}"))
-    )
-    merged = joined.select(
-        *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in SILVER_COLUMNS + [ORDER_COLUMN]]
-    )
-    quarantine_records(batch).write.mode("overwrite").parquet(f"{store.root}/{STREAM_QUARANTINE}/micro_batch={batch_id}")
-    table.write(merged, tag=tag, previous=current, buckets=("job_id", buckets))
+    # The micro-batch is parsed once for both the merge and the quarantine.
+    parsed = parse_envelopes(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        source = _latest_copies(parsed.where(is_successful(F.col("status")))).repartition(buckets, "job_id")
+        enriched = enrich_postings(source, ingested, keep=(ORDER_COLUMN,))
+        old = stored_with_order(store, silver, current).alias("o")
+        new = enriched.alias("n")
+        joined = old.join(new, F.col("o.job_id") == F.col("n.job_id"), "full_outer")
+        take_new = F.col("n.job_id").isNotNull() & (
+            F.col("o.job_id").isNull()
+            | F.col(f"o.{ORDER_COLUMN}").isNull()
+            | (F.col(f"n.{ORDER_COLUMN}") > F.col(f"o.{ORDER_COLUMN}"))
+        )
+        columns = SILVER_COLUMNS + [ORDER_COLUMN]
+        merged = joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in columns])
+        quarantine_from_parsed(parsed).write.mode("overwrite").parquet(
+            f"{store.root}/{STREAM_QUARANTINE}/micro_batch={batch_id}"
+        )
+        table.write(merged, tag=tag, previous=current, buckets=("job_id", buckets))
+    finally:
+        parsed.unpersist()
 
 
 def silver_view(store: TableStore, silver: str = SILVER) -> DataFrame:
