@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from jobmarket.functions.conversions import plain_decimal
 from jobmarket.schemas import (
@@ -109,12 +108,11 @@ def land_responses(responses: DataFrame, bronze_path: str) -> LandingResult:
         successful(responses).select("response_id", "batch_id", "fetched_at", "body")
     )
     existing = _read_bronze_keys(spark, bronze_path)
-    if existing is not None:
-        # Only the partitions of the batches being landed can hold copies.
-        batches = [r[0] for r in new.select("batch_id").distinct().limit(MAX_PRUNED_BATCHES + 1).collect()]
-        if len(batches) <= MAX_PRUNED_BATCHES:
-            existing = existing.where(F.col("batch_id").isin(batches))
-        new = new.join(existing, ["batch_id", "response_id"], "left_anti")
+    # Only the partitions of the batches being landed can hold copies.
+    batches = [r[0] for r in new.select("batch_id").distinct().limit(MAX_PRUNED_BATCHES + 1).collect()]
+    if len(batches) <= MAX_PRUNED_BATCHES:
+        existing = existing.where(F.col("batch_id").isin(batches))
+    new = new.join(existing, ["batch_id", "response_id"], "left_anti")
     written = Observation("landing")
     new.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
         "batch_id"
@@ -124,16 +122,18 @@ def land_responses(responses: DataFrame, bronze_path: str) -> LandingResult:
     return LandingResult(landed=landed, rejected=rejected, newly_landed=count)
 
 
-def _read_bronze_keys(spark: SparkSession, bronze_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(bronze_path).select("batch_id", "response_id")
-    except AnalysisException:
-        return None
+BRONZE_SCHEMA = "response_id bigint, fetched_at timestamp, body string, batch_id string"
+
+
+def _read_bronze_keys(spark: SparkSession, bronze_path: str) -> DataFrame:
+    # An empty append creates the area on first use, so reading never fails.
+    spark.createDataFrame([], BRONZE_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(bronze_path)
+    return read_bronze(spark, bronze_path).select("batch_id", "response_id")
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The landed responses, one row per response."""
-    return spark.read.parquet(bronze_path).select("response_id", "batch_id", "fetched_at", "body")
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).select("response_id", "batch_id", "fetched_at", "body")
 
 
 def quarantine_records(responses: DataFrame) -> DataFrame:

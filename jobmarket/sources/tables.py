@@ -1,8 +1,8 @@
 """Versioned Parquet tables with an atomic switch to each new version.
 
 A table lives in one folder.  Each write goes to a fresh version folder, and
-only after the data is completely written is one row appended to the table's
-version log (``_versions``).  Readers use the newest logged version, so they
+only after the data is completely written is one row appended to the version
+log (``_versions``, one per store, or per table when used alone).  Readers use the newest logged version, so they
 see either the old table or the complete new one.  A write that stops before
 its log row is appended leaves a folder nobody reads; a rerun writes a new
 folder and needs no cleanup.  Nothing is ever deleted here.
@@ -33,6 +33,7 @@ from pyspark.sql.utils import AnalysisException
 LOG_FOLDER = "_versions"
 LOG_SCHEMA = T.StructType(
     [
+        T.StructField("table_name", T.StringType(), True),
         T.StructField("version", T.LongType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("schema_json", T.StringType(), False),
@@ -68,16 +69,23 @@ def _column_ddl(schema: T.StructType) -> str:
 class VersionedTable:
     """One named table stored as a sequence of complete Parquet versions."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, log_path: str | None = None, name: str | None = None):
+        """A table in folder ``path``.  Its versions are logged in ``log_path``
+        (shared by the tables of a store, each row naming its table) or, when
+        not given, in the table's own ``_versions`` folder."""
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/{LOG_FOLDER}"
+        self.log_path = log_path or f"{self.path}/{LOG_FOLDER}"
+        self.name = name
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
             return None
+        if self.name is None:
+            return log
+        return log.where(F.col("table_name") == self.name)
 
     def current(self) -> TableVersion | None:
         log = self._log()
@@ -138,7 +146,7 @@ class VersionedTable:
         committed_at = datetime.now(timezone.utc)
         column, count = buckets if buckets else (None, None)
         entry = self.spark.createDataFrame(
-            [(version, data_path, schema.json(), committed_at, tag, column, count)], LOG_SCHEMA
+            [(self.name, version, data_path, schema.json(), committed_at, tag, column, count)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return TableVersion(version, data_path, schema, committed_at, tag, column, count)
@@ -185,11 +193,15 @@ class TableStore:
     """A folder of named versioned tables (silver, gold, quarantine, ...)."""
 
     def __init__(self, spark: SparkSession, root: str):
+        """Open the store at ``root``; its shared version log is created if missing
+        (an empty append), so looking up a table never reads a missing path."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/{LOG_FOLDER}"
+        spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+        return VersionedTable(self.spark, f"{self.root}/{name}", self.log_path, name)
 
     def exists(self, name: str) -> bool:
         return self.table(name).exists()
