@@ -86,6 +86,7 @@ def run_bronze_to_silver(
     Silver versions are bucketed by job_id; the new rows are hash-partitioned
     the same way before enrichment, so once the stored table is bucketed the
     merge join shuffles only the new rows, never the stored table.
+    ``responses`` is the raw log or the landed bronze area (``read_bronze``).
     ``batch_ids`` limits the run to those fetch batches (a filter that reaches
     the scan, and partition pruning on a bronze area partitioned by batch);
     by default every batch is read.  Unusable responses and elements go to
@@ -93,6 +94,9 @@ def run_bronze_to_silver(
     and change flag are appended to the run log (an append-only Parquet
     folder) for the gold task.
     """
+    if "status" not in responses.columns:
+        # Landed bronze holds successful responses only and keeps no status.
+        responses = responses.withColumn("status", F.lit(200))
     if batch_ids is not None:
         responses = responses.where(F.col("batch_id").isin(list(batch_ids)))
     table = store.table(silver)

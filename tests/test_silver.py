@@ -115,3 +115,17 @@ def test_refresh_limited_to_chosen_batches(spark, scratch, batches):
     result = run_refresh(store, both, T1, batch_ids=[first_batch])
     assert (result.metrics.inserted, result.metrics.updated) == (3, 0) and result.gold_refreshed
     assert sorted(r["job_id"] for r in store.read(SILVER).collect()) == ["a", "b", "c"]
+
+
+def test_silver_from_landed_bronze_equals_silver_from_raw(spark, scratch, batches):
+    import os
+
+    from jobmarket.sources.responses import land_responses
+
+    _, both = batches
+    landed = land_responses(both, os.path.join(scratch, "bronze")).landed
+    from_raw = TableStore(spark, os.path.join(scratch, "raw"))
+    from_bronze = TableStore(spark, os.path.join(scratch, "landed"))
+    run_bronze_to_silver(from_raw, both, T1)
+    run_bronze_to_silver(from_bronze, landed, T1)
+    assert sorted(map(tuple, from_raw.read(SILVER).collect())) == sorted(map(tuple, from_bronze.read(SILVER).collect()))
