@@ -9,8 +9,9 @@ shingles reaches a threshold; linked documents form groups.
    samples do.
 2. Per document one candidate partner is compared in full and the links are
    joined into groups.  This settles most copies, however large their group.
-3. Only buckets that still hold several groups are searched pair by pair, and
-   only across groups.
+3. Buckets that still hold several groups are searched across groups, in
+   blocks of bounded size.  A block yields one link for each two groups that it
+   joins, not one for each pair of documents.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 512
 #: Bits in which the sketches of candidates may differ.  At a similarity of 0.8 the mean is 45 and the deviation 8.
 MOST_DIFFERENT_BITS = 90
+#: Members of a bucket compared in one block on either side.
+BLOCK_MEMBERS = 2000
 #: Distinct words whose hashes a task remembers.
 CACHED_WORDS = 1_000_000
 
@@ -153,6 +156,77 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: st
     return both.mapInArrow(run, "a long, b long")
 
 
+def _links_across(left: DataFrame, right: DataFrame, docs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that join the groups of a bucket: members of ``left`` against those of ``right``, by their full sets."""
+    wanted = left.select("id").unionByName(right.select("id")).distinct()
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(wanted, "id", "left_semi")
+
+    def hashed(batches):
+        signer = Signer(size)
+        for batch in batches:
+            sets = [(signer.hashes(t.as_py() or "") >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "hashes"])
+
+    sets = texts.mapInArrow(hashed, "id long, hashes binary")
+
+    # Every block of one side meets every block of the other; all but the largest buckets have one of each.
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias(name))
+
+    counts = blocks(left, "lefts").join(blocks(right, "rights"), "band")
+    own = lambda name: F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    x = left.join(counts, "band").select("band", own("lefts").alias("i"), every("rights").alias("j"), F.lit(0).alias("side"), "id", "component")
+    y = right.join(counts, "band").select("band", every("lefts").alias("i"), own("rights").alias("j"), F.lit(1).alias("side"), "id", "component")
+    placed = x.unionByName(y).join(sets, "id").select("band", "i", "j", "side", "id", "component", "hashes")
+
+    def run(batches):
+        key, rows = None, []
+        for batch in batches:
+            found = []
+            for band, i, j, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (band, i, j) != key:
+                    found.extend(_joined(rows, percent))
+                    key, rows = (band, i, j), []
+                rows.append(row)
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        found = _joined(rows, percent)
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    ordered = placed.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+    return ordered.mapInArrow(run, "a long, b long").distinct()
+
+
+def _joined(rows: list[list], percent: int) -> list[tuple[int, int]]:
+    """Links between the groups of one block: rows of (side, id, component, hashes)."""
+    xs, ys = ([r for r in rows if r[0] == side] for side in (0, 1))
+    if not xs or not ys:
+        return []
+    sets = [np.frombuffer(r[3], np.uint32) for r in ys]
+    sizes = np.array([len(s) for s in sets])
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    names = {c: k for k, c in enumerate(dict.fromkeys(r[2] for r in rows))}
+    label = np.arange(len(names))  # of each component: the group that it belongs to by now
+    of = np.array([names[r[2]] for r in ys])
+    links = []
+    for _, node, component, hashes in xs:
+        own = np.frombuffer(hashes, np.uint32)
+        first, last = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+        counts = last - first
+        at = np.arange(int(counts.sum())) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+        common = np.bincount(owners[at], minlength=len(ys))
+        similar = np.flatnonzero(100 * common >= percent * (len(own) + sizes - common))
+        mine = names[component]
+        groups, firsts = np.unique(label[of[similar]], return_index=True)
+        for group, k in zip(groups.tolist(), similar[firsts].tolist(), strict=True):
+            if group != label[mine]:
+                links.append((max(node, ys[k][1]), min(node, ys[k][1])))
+                label[label == group] = label[mine]
+    return links
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -193,11 +267,10 @@ def near_duplicates(
     mixed = sizes.groupBy("band").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     members = written(members.join(mixed.select("band", "largest"), "band").join(sketches, "id"))
     outside = members.where("component != largest")
-    across = F.expr("x.component != y.component AND (y.component = y.largest OR x.id < y.id)")
-    rest = (
-        outside.alias("x").join(members.alias("y"), F.expr("x.band = y.band") & across & promising)
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    )
+    across = F.expr("x.band = y.band AND x.component != y.component") & promising
+    left = outside.alias("x").join(members.alias("y"), across, "left_semi").select("band", "id", "component")
+    right = members.alias("x").join(outside.alias("y"), across, "left_semi").select("band", "id", "component")
+    rest = _links_across(written(left), written(right), docs, id_column, text_column, shingle_words, percent)
     more = confirmed(written(rest), docs, id_column, text_column, shingle_words, percent)
     groups = connected_components(links.unionByName(more))
 
