@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, source: str = "a", target: str = "b")
     shuffle, and the joins are on the node, where Spark splits hot keys.  Each
     step is written to the shared folder.  Rows with a null end are ignored.
     """
-    links = _tidy(edges.select(F.col(source).alias("u"), F.col(target).alias("v")))
+    links = _written(_tidy(edges.select(F.col(source).alias("u"), F.col(target).alias("v"))))
     state = None
     while True:
         links, before = _written(_small_star(_large_star(links))), state
