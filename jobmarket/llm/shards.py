@@ -35,9 +35,14 @@ LEAST_GAIN = 0.02
 #: Distinct words whose ids a Python worker remembers.
 CACHED_WORDS = 1_500_000
 
-#: Runs of lower-case letters before a comma, full stop or white space, else whatever stands between white space.
-_UNITS = re.compile(rb"[a-z]+(?=[., \n]|$)|[^\s]+")
-_PLAIN = re.compile(rb"[a-z]+")
+#: Letters a-z and À-ÿ in UTF-8, without the signs × and ÷.
+_LETTERS = rb"[a-z\xc3\x80-\x96\x98-\xb6\xb8-\xbf]+"
+#: Runs of letters before a comma, full stop or white space, else whatever stands between white space.
+_UNITS = re.compile(_LETTERS + rb"(?=[., \n]|$)|[^\s]+")
+_PLAIN = re.compile(_LETTERS)
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as characters from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 SHARD_SCHEMA = (
     "shard int, block int, first_start long, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, "
@@ -68,8 +73,9 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, word: bytes) -> bytes:
-        if _PLAIN.fullmatch(word):  # normalisation and splitting leave these words as they are
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], self.dtype).tobytes()
+        if _PLAIN.fullmatch(word):  # normalisation only lower-cases these words, and they are not split
+            units = word.decode().lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(units)], self.dtype).tobytes()
         else:
             ids = self._ids(word.decode())
         if len(self.words) >= CACHED_WORDS:
