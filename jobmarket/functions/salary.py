@@ -38,9 +38,18 @@ def add_annual_salary_columns(
     )
 
 
+#: Yearly amounts below this have an exact whole number of cents.
+EXACT_BELOW = 1e13
+
+
+def is_exact(amount: Column) -> Column:
+    """Whether an amount is a number small enough to be counted in cents."""
+    return F.abs(amount) < F.lit(EXACT_BELOW)
+
+
 def cents(amount: Column) -> Column:
-    """A 2-decimal amount as an exact whole number of cents."""
-    return F.round(amount * F.lit(100)).cast("long")
+    """A 2-decimal amount as an exact whole number of cents; null for NaN and absurdly large amounts."""
+    return F.when(is_exact(amount), F.round(amount * F.lit(100)).cast("long"))
 
 
 def cents_sum(amount: Column) -> Column:

@@ -430,3 +430,35 @@ SELECT skill, month, posting_count, CAST(CASE WHEN pm = m - 1 THEN pc ELSE 0 END
        posting_count - CAST(CASE WHEN pm = m - 1 THEN pc ELSE 0 END AS BIGINT) AS change
 FROM w
 """
+
+
+SENIORITY_WORDS = ["junior", "senior", "lead", "principal"]
+
+
+def skill_demand_by_seniority(postings: DataFrame) -> DataFrame:
+    """Postings per skill and seniority word in the title; ``none`` without one.
+
+    A title with several of the words counts under each.  A word must stand
+    alone: no letter, digit or underscore of any script next to it.
+    """
+    alone = r"(?i)(?<![\p{L}\p{N}_])%s(?![\p{L}\p{N}_])"
+    words = F.array_compact(F.array(*[F.when(F.col("job_title").rlike(alone % w), F.lit(w)) for w in SENIORITY_WORDS]))
+    seniority = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("none")))
+    return (
+        postings.select(F.explode(F.array_distinct("skills")).alias("skill"), seniority.alias("words"))
+        .where("skill IS NOT NULL")
+        .select("skill", F.explode("words").alias("seniority"))
+        .groupBy("skill", "seniority")
+        .agg(F.count("*").alias("posting_count"))
+    )
+
+
+SKILL_DEMAND_BY_SENIORITY_SQL = """
+WITH words AS (
+  SELECT job_id, word FROM job_postings, unnest(['junior', 'senior', 'lead', 'principal']) AS w(word)
+  WHERE regexp_matches(job_title, '(?i)(^|[^\\p{L}\\p{N}_])' || word || '($|[^\\p{L}\\p{N}_])')
+)
+SELECT skill, coalesce(word, 'none') AS seniority, count(*) AS posting_count
+FROM (SELECT DISTINCT job_id, unnest(skills) AS skill FROM job_postings) LEFT JOIN words USING (job_id)
+WHERE skill IS NOT NULL GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from jobmarket.functions.salary import (
     cents_mean,
     cents_mean_sql,
     cents_sum,
+    is_exact,
     cents_sum_sql,
 )
 
@@ -58,18 +59,24 @@ def mean_salaries_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     """posting_count and the cent-exact means of both yearly bounds per key.
 
     Amounts are summed as whole cents, so the result does not depend on the
-    order rows are added in, and rounded half up in integer arithmetic.
+    order rows are added in, and rounded half up in integer arithmetic.  A group
+    that holds an amount too large for that, or NaN, gets its floating-point mean.
     """
+    low, high = F.col("min_salary_annual"), F.col("max_salary_annual")
     agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("posting_count"),
         cents_sum(F.col("min_salary_annual")).alias("__min_cents"),
         cents_sum(F.col("max_salary_annual")).alias("__max_cents"),
+        F.every(is_exact(low)).alias("__min_exact"),
+        F.every(is_exact(high)).alias("__max_exact"),
+        F.round(F.avg(low), 2).alias("__min_mean"),
+        F.round(F.avg(high), 2).alias("__max_mean"),
     )
     return agg.select(
         *keys,
         "posting_count",
-        cents_mean("__min_cents", "posting_count").alias("avg_min_salary"),
-        cents_mean("__max_cents", "posting_count").alias("avg_max_salary"),
+        F.when(F.col("__min_exact"), cents_mean("__min_cents", "posting_count")).otherwise(F.col("__min_mean")).alias("avg_min_salary"),
+        F.when(F.col("__max_exact"), cents_mean("__max_cents", "posting_count")).otherwise(F.col("__max_mean")).alias("avg_max_salary"),
     )
 
 

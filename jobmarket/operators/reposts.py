@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.operators.components import connected_components
 from jobmarket.sources.responses import response_elements_sql
 
 MIN_SHARED_DESCRIPTION = 200
@@ -32,51 +33,60 @@ def link_keys(postings: DataFrame, min_description_chars: int = MIN_SHARED_DESCR
     return edges.join(shared, "key", "left_semi")
 
 
-def connected_labels(edges: DataFrame, work_dir: str, max_iterations: int = 200) -> DataFrame:
-    """Label every posting of ``edges`` with the smallest job_id of its component.
+def posting_links(edges: DataFrame, id_column: str = "job_id") -> DataFrame:
+    """Links (a, b) that join all postings of each key: every posting with the key's smallest."""
+    smallest = edges.groupBy("key").agg(F.min(id_column).alias("b"))
+    return edges.join(smallest, "key").select(F.col(id_column).alias("a"), "b").where("a != b").distinct()
 
-    Min-label propagation over the bipartite posting/key graph: each round
-    gives every key the smallest label of its postings, then every posting the
-    smallest label of its keys.  Both steps are aggregations that combine on
-    the map side, so a key shared by a huge number of postings is no hot spot
-    for them; the joins on key rely on adaptive skew-join splitting.  Each
-    round's labels are written to ``work_dir`` to cut the lineage.
-    """
-    spark = edges.sparkSession
-    edges_path = f"{work_dir}/edges"
-    edges.write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    labels = edges.select("job_id").distinct().withColumn("label", F.col("job_id"))
-    if edges.isEmpty():
-        return labels
-    for i in range(max_iterations):
-        key_label = edges.join(labels, "job_id").groupBy("key").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_label, "key").groupBy("job_id").agg(F.min("kl").alias("offer"))
-        updated = labels.join(offered, "job_id", "left").select(
-            "job_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        path = f"{work_dir}/labels_{i:04d}"
-        updated.write.mode("overwrite").parquet(path)
-        step = spark.read.parquet(path)
-        labels = step.select("job_id", "label")
-        if step.where(F.col("changed")).isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-
-
-def repost_groups(postings: DataFrame, work_dir: str, min_description_chars: int = MIN_SHARED_DESCRIPTION) -> DataFrame:
+
+def repost_groups(postings: DataFrame, min_description_chars: int = MIN_SHARED_DESCRIPTION) -> DataFrame:
     """job_id, group_id (smallest job_id of its group) and group_size, for groups of two or more."""
     edges = link_keys(postings.select("job_id", "apply_link", "job_description"), min_description_chars)
-    labels = connected_labels(edges, work_dir)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    groups = connected_components(posting_links(edges)).select(F.col("node").alias("job_id"), F.col("component").alias("group_id"))
+    return groups.join(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("job_id", "group_id", "group_size")
+
+
+def employer_repost_rate(board_postings: DataFrame, min_description_chars: int = MIN_SHARED_DESCRIPTION) -> DataFrame:
+    """Per employer: its postings, how many of them re-post another posting, and their share.
+
+    The original of each group is its earliest posting; an unknown posting time
+    counts as latest, and ties go to the smallest id.
+    """
+    postings = board_postings.select(F.col("posting_id").alias("job_id"), "employer_name", "posted_at", "apply_link", "job_description")
+    groups = connected_components(posting_links(link_keys(postings, min_description_chars)))
+    grouped = postings.select("job_id", "employer_name", "posted_at").join(groups.withColumnRenamed("node", "job_id"), "job_id", "left")
+    age = F.struct(F.col("posted_at").isNull(), "posted_at", "job_id")
+    originals = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min_by("job_id", age).alias("original"))
     return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
-        .select("job_id", F.col("label").alias("group_id"), "group_size")
+        grouped.join(originals, "component", "left")
+        .where("employer_name IS NOT NULL")
+        .groupBy("employer_name")
+        .agg(F.count("*").alias("postings"), F.count_if(F.col("job_id") != F.col("original")).alias("reposts"))
+        .withColumn("repost_rate", F.col("reposts") / F.col("postings"))
     )
 
 
+EMPLOYER_REPOST_RATE_SQL = f"""
+WITH RECURSIVE k AS (
+  SELECT posting_id, 'L' || apply_link AS key FROM board_postings WHERE apply_link IS NOT NULL
+  UNION
+  SELECT posting_id, 'D' || job_description FROM board_postings WHERE length(job_description) >= {MIN_SHARED_DESCRIPTION}
+),
+firsts AS (SELECT key, min(posting_id) AS first FROM k GROUP BY key),
+links AS (SELECT DISTINCT posting_id AS x, first AS y FROM k JOIN firsts USING (key) WHERE posting_id <> first),
+both_ways AS (SELECT x, y FROM links UNION SELECT y, x FROM links),
+reach(x, y) AS (SELECT x, x FROM both_ways UNION SELECT r.x, p.y FROM reach r JOIN both_ways p ON p.x = r.y),
+groups AS (SELECT x AS posting_id, min(y) AS component FROM reach GROUP BY x),
+placed AS (
+  SELECT employer_name, component, row_number() OVER (PARTITION BY component ORDER BY posted_at NULLS LAST, posting_id) AS place
+  FROM board_postings LEFT JOIN groups USING (posting_id)
+)
+SELECT employer_name, count(*) AS postings, count_if(component IS NOT NULL AND place > 1) AS reposts,
+       count_if(component IS NOT NULL AND place > 1) / count(*) AS repost_rate
+FROM placed WHERE employer_name IS NOT NULL GROUP BY employer_name
+"""
+
+
 # Reference SQL (DuckDB, over views api_responses and job_postings): the silver
 # rows' keys rebuilt from the latest fetched copies and the stored rows, then
 # components by a recursive closure over postings that share a key.

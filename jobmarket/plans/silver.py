@@ -112,20 +112,24 @@ def run_bronze_to_silver(
         source = enrich_parsed(parsed.where(is_successful(F.col("status"))), run_ts, skill_rules, buckets)
         observation = Observation("silver_merge")
         plan = merge_plan(target, source).observe(observation, *metrics_columns())
-        version = table.write(
-            plan.drop("_change"), before_commit=before_commit, previous=current, buckets=("job_id", buckets)
-        )
-        got = observation.get
-        metrics = MergeMetrics(int(got["inserted"]), int(got["updated"]), int(got["modified"]))
+        number = 1 if current is None else current.version + 1
+        merged: list[MergeMetrics] = []
+
+        def log_run(data_path: str) -> None:
+            """Log the counts before the switch: after a stop right behind it, the next run still knows that gold is old."""
+            got = observation.get
+            metrics = MergeMetrics(int(got["inserted"]), int(got["updated"]), int(got["modified"]))
+            merged.append(metrics)
+            row = (number, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)
+            spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.root}/{RUN_LOG}")
+            if before_commit is not None:
+                before_commit(data_path)
+
+        version = table.write(plan.drop("_change"), before_commit=log_run, previous=current, buckets=("job_id", buckets))
         store.write(QUARANTINE, quarantine_from_parsed(parsed), tag=f"silver=v{version.version}")
     finally:
         parsed.unpersist()
-    run_row = spark.createDataFrame(
-        [(version.version, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)],
-        RUN_LOG_SCHEMA,
-    )
-    run_row.coalesce(1).write.mode("append").parquet(f"{store.root}/{RUN_LOG}")
-    return SilverRun(metrics, version)
+    return SilverRun(merged[0], version)
 
 
 def last_content_change(store: TableStore) -> int | None:

@@ -17,6 +17,7 @@ from jobmarket.operators import analytics, gold, history, insights
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import change_flags_frame, metrics_row_frame, upsert
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
+from jobmarket.operators.reposts import employer_repost_rate as repost_rates
 from jobmarket.operators.reposts import repost_groups as repost_groups_of
 from jobmarket.operators.rule_tagging import skill_rule_hits as rule_hits_of
 from jobmarket.operators.rule_tagging import tag_with_rule_table
@@ -445,6 +446,16 @@ def repost_groups(spark, tables_dir):
     """Run the silver job, then group its postings that are re-posts of one job."""
     store = seeded_store(spark, tables_dir)
     run_bronze_to_silver(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
-    return repost_groups_of(store.read(SILVER), f"{store.root}/repost_labels")
+    return repost_groups_of(store.read(SILVER))
+
+
+def employer_repost_rate(spark, tables_dir):
+    """Per employer, the share of its board postings that re-post another posting."""
+    return repost_rates(spark.read.parquet(f"{tables_dir}/board_postings.parquet"))
+
+
+def skill_demand_by_seniority(spark, tables_dir):
+    """Postings per skill, split by the seniority words in their titles."""
+    return analytics.skill_demand_by_seniority(postings_table(spark, tables_dir))
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # Fields of one job element that silver reads, paired with the silver column
-# each becomes.  They are declared as strings in the envelope schema so that a
-# number sent as text (or text sent as a number) never fails the parse; the
-# typed columns are derived afterwards with lenient, JVM-side conversions.
+# each becomes.  They are declared as strings, and those that become numbers,
+# times or booleans as variants, so that no JSON type fails the parse; the typed
+# columns are derived afterwards.
 JOB_FIELD_TO_COLUMN: list[tuple[str, str]] = [
     ("job_id", "job_id"),
     ("job_title", "job_title"),
@@ -27,8 +27,10 @@ JOB_FIELD_TO_COLUMN: list[tuple[str, str]] = [
     ("job_apply_link", "apply_link"),
 ]
 
+TYPED_FIELDS = {"job_is_remote", "job_min_salary", "job_max_salary", "job_posted_at_timestamp"}
+
 JOB_ELEMENT_SCHEMA = T.StructType(
-    [T.StructField(field, T.StringType(), True) for field, _ in JOB_FIELD_TO_COLUMN]
+    [T.StructField(field, T.VariantType() if field in TYPED_FIELDS else T.StringType(), True) for field, _ in JOB_FIELD_TO_COLUMN]
 )
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -46,14 +48,8 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
-# Looser schemas used only for bodies the typed parse rejects: every level is
-# kept as raw JSON text so that a well-formed body with an unexpected type in
-# data or data.jobs still counts as parsed.
-RAW_DATA_SCHEMA = T.StructType(
-    [T.StructField("data", T.StringType(), True), T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
-RAW_JOBS_SCHEMA = T.StructType([T.StructField("jobs", T.StringType(), True)])
-RAW_ELEMENTS_SCHEMA = T.ArrayType(T.StringType(), True)
+# For bodies without a usable array of jobs: whatever stands in ``data``.
+OPEN_SCHEMA = T.StructType([T.StructField("data", T.VariantType(), True)])
 
 RESPONSE_SCHEMA = T.StructType(
     [

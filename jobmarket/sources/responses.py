@@ -6,15 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jobmarket.functions.conversions import plain_decimal
+from jobmarket.functions.conversions import is_given, plain_decimal
 from jobmarket.schemas import (
     CORRUPT_COLUMN,
     ENVELOPE_SCHEMA,
     JOB_ELEMENT_SCHEMA,
-    RAW_DATA_SCHEMA,
-    RAW_ELEMENTS_SCHEMA,
-    RAW_JOBS_SCHEMA,
+    OPEN_SCHEMA,
 )
 
 FAILED_STATUS = 400
@@ -22,7 +21,7 @@ FAILED_STATUS = 400
 # to this many batches the comparison reads only their partitions.
 MAX_PRUNED_BATCHES = 10000
 RESPONSE_META = ["response_id", "batch_id", "search_query", "page", "fetched_at", "received_at", "status"]
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -49,31 +48,34 @@ def parse_envelopes(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Parse each body against the declared envelope schema.
 
     Adds ``parsed`` (the body is one complete JSON object), ``has_jobs``
-    (``data.jobs`` is a JSON array, even an empty one), ``job_count`` and
-    ``jobs`` (array of job structs whose fields are raw JSON text).  The typed
-    parse handles almost every body in one pass; only bodies it rejects are
-    parsed again level by level, so a well-formed body whose ``data`` or
-    ``jobs`` has an unexpected JSON type still counts as parsed.
+    (``data.jobs`` is a JSON array, even an empty one), ``no_jobs`` (parsed, but
+    ``data.jobs`` is missing or null), ``job_count`` and ``jobs``.  A body is
+    parsed as the only element of an array, so text after the object fails it.
+    Only bodies without an array of job objects are parsed again, with ``data``
+    left open, to tell what is wrong with them.
     """
-    env = "__envelope"
-    raw = "__raw"
-    typed = responses.withColumn(env, F.from_json(F.col(body_col), ENVELOPE_SCHEMA, _PERMISSIVE))
-    typed_ok = F.col(env).isNotNull() & F.col(f"{env}.{CORRUPT_COLUMN}").isNull()
-    with_raw = typed.withColumn(
-        raw, F.when(~typed_ok, F.from_json(F.col(body_col), RAW_DATA_SCHEMA, _PERMISSIVE))
-    )
-    raw_ok = F.col(raw).isNotNull() & F.col(f"{raw}.{CORRUPT_COLUMN}").isNull()
-    raw_elements = F.from_json(
-        F.from_json(F.col(f"{raw}.data"), RAW_JOBS_SCHEMA).getField("jobs"), RAW_ELEMENTS_SCHEMA
-    )
-    fallback_jobs = F.transform(raw_elements, lambda e: F.from_json(e, JOB_ELEMENT_SCHEMA))
-    parsed = F.coalesce(typed_ok | raw_ok, F.lit(False))
-    jobs = F.when(typed_ok, F.col(f"{env}.data.jobs")).when(raw_ok, fallback_jobs)
-    out = with_raw.withColumns({"parsed": parsed, "jobs": jobs}).drop(env, raw)
-    has_jobs = F.col("parsed") & F.col("jobs").isNotNull()
-    return out.withColumns(
-        {"has_jobs": has_jobs, "job_count": F.when(has_jobs, F.size("jobs")).cast("int")}
+    listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
+
+    def only(schema: T.StructType) -> Column:
+        parsed = F.from_json(listed, T.ArrayType(schema), _STRICT)
+        return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+    typed = responses.withColumn("__typed", only(T.StructType(ENVELOPE_SCHEMA.fields[:1])).getField("data").getField("jobs"))
+    opened = typed.withColumn("__open", F.when(F.col("__typed").isNull(), only(OPEN_SCHEMA)))
+    found = F.try_variant_get("__open.data", "$.jobs", "variant")
+    elements = F.try_variant_get("__open.data", "$.jobs", "array<variant>")
+    odd_jobs = F.when(
+        F.schema_of_variant(found).startswith("ARRAY"), F.transform(elements, lambda e: F.from_json(F.to_json(e), JOB_ELEMENT_SCHEMA))
     )
+    out = opened.withColumns(
+        {
+            "parsed": F.col("__typed").isNotNull() | F.col("__open").isNotNull(),
+            "no_jobs": F.col("__open").isNotNull() & ~F.coalesce(is_given(found), F.lit(False)),
+            "jobs": F.coalesce("__typed", odd_jobs),
+        }
+    ).drop("__typed", "__open")
+    has_jobs = F.col("jobs").isNotNull()
+    return out.withColumns({"has_jobs": has_jobs, "job_count": F.when(has_jobs, F.size("jobs")).cast("int")})
 
 
 def envelope_report(landed: DataFrame) -> DataFrame:
@@ -159,11 +161,11 @@ def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
     response_reason = (
         F.when(~ok, F.lit("failed_status"))
         .when(~F.col("parsed"), F.lit("unparsable_body"))
-        .when(~F.col("has_jobs"), F.lit("no_jobs"))
+        .when(F.col("no_jobs"), F.lit("no_jobs"))
     )
 
     def bad(raw: Column) -> Column:
-        return raw.isNotNull() & plain_decimal(raw).isNull()
+        return is_given(raw) & plain_decimal(raw).isNull()
 
     def element_reasons(job: Column, i: Column) -> Column:
         return F.array(
@@ -201,7 +203,7 @@ def response_facts(responses: DataFrame) -> DataFrame:
         *RESPONSE_META,
         ok.alias("successful"),
         (ok & ~F.col("parsed")).alias("unparsable"),
-        (good & ~F.col("has_jobs")).alias("no_jobs"),
+        (good & F.col("no_jobs")).alias("no_jobs"),
         F.when(good & F.col("has_jobs"), F.col("job_count")).otherwise(F.lit(0)).alias("job_elements"),
         F.when(
             good & F.col("has_jobs"),
@@ -353,5 +355,6 @@ def read_bronze_json(spark: SparkSession, path: str) -> DataFrame:
         parsed.alias("parsed"),
         jobs.alias("jobs"),
         has_jobs.alias("has_jobs"),
+        (parsed & jobs.isNull()).alias("no_jobs"),
         F.when(has_jobs, F.size(jobs)).cast("int").alias("job_count"),
     )

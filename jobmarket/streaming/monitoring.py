@@ -11,16 +11,13 @@ from jobmarket.functions.dates import utc_date
 from jobmarket.sources.responses import parse_envelopes, successful
 
 
-def response_status_counts(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
-    """Responses per (batch_id, status), each response_id counted once.
+def response_status_counts(stream: DataFrame) -> DataFrame:
+    """Responses per (batch_id, status), each response_id counted once however late it arrives.
 
-    Logged copies are equal in every column, received_at included, so
-    deduplicating on (response_id, received_at) under a watermark on
-    received_at catches copies in different micro-batches while letting the
-    deduplication state expire ``copy_delay`` after arrival.
+    The ids seen are kept as state for good, so a production stream should keep
+    its state on disk (the RocksDB state store).
     """
-    deduped = stream.withWatermark("received_at", copy_delay).dropDuplicates(["response_id", "received_at"])
-    return deduped.groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("responses"))
+    return stream.dropDuplicates(["response_id"]).groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("responses"))
 
 
 def daily_posting_counts(stream: DataFrame) -> DataFrame:

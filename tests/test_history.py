@@ -92,7 +92,7 @@ def test_batch_change_summary_equals_sequential_upserts(spark, log):
     assert sorted(r["job_id"] for r in final.collect()) == sorted(r["job_id"] for r in table.collect())
 
 
-def test_repost_groups_match_union_find(spark, scratch):
+def test_repost_groups_match_union_find(spark):
     long_text = "Build pipelines. " * 20
     postings = spark.createDataFrame(
         [
@@ -107,8 +107,14 @@ def test_repost_groups_match_union_find(spark, scratch):
         ],
         "job_id string, apply_link string, job_description string",
     )
-    got = {r["job_id"]: (r["group_id"], r["group_size"]) for r in repost_groups(postings, scratch).collect()}
+    got = {r["job_id"]: (r["group_id"], r["group_size"]) for r in repost_groups(postings).collect()}
     assert got == {
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3),
         "f": ("f", 2), "g": ("f", 2),
     }
+
+
+def test_long_chain_of_reposts_is_one_group(spark):
+    rows = [(f"{i:04d}", f"https://x/{i // 2}", f"{(i + 1) // 2:04d}" * 60) for i in range(300)]
+    groups = repost_groups(spark.createDataFrame(rows, "job_id string, apply_link string, job_description string"))
+    assert {(r["group_id"], r["group_size"]) for r in groups.collect()} == {("0000", 300)}

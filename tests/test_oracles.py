@@ -3,7 +3,7 @@
 import pytest
 
 from jobmarket import reports
-from jobmarket.operators import analytics, gold, insights
+from jobmarket.operators import analytics, gold, insights, reposts
 from jobmarket.plans import gold as gold_job
 from tests.oracle import assert_same
 
@@ -42,6 +42,8 @@ CASES = {
     "salary_by_employment_type": (reports.salary_by_employment_type, analytics.SALARY_BY_EMPLOYMENT_TYPE_SQL),
     "skill_growth_by_month": (reports.skill_growth_by_month, analytics.SKILL_GROWTH_BY_MONTH_SQL),
     "silver_to_gold": (reports.silver_to_gold, gold_job.SILVER_TO_GOLD_SQL),
+    "skill_demand_by_seniority": (reports.skill_demand_by_seniority, analytics.SKILL_DEMAND_BY_SENIORITY_SQL),
+    "employer_repost_rate": (reports.employer_repost_rate, reposts.EMPLOYER_REPOST_RATE_SQL),
     "remote_salary_gap": (reports.remote_salary_gap, analytics.REMOTE_SALARY_GAP_SQL),
 }
 
