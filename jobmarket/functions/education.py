@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.matching import REGEX, any_pattern_matches, compile_alias
-from jobmarket.functions.rules import EDUCATION_LEVELS
+from jobmarket.functions.matching import REGEX, any_pattern_matches, compile_alias, contains_any
+from jobmarket.functions.rules import EDUCATION_GUARDS, EDUCATION_LEVELS
 
 
-def education_level(text: Column, levels: list[tuple[str, list[str]]] = EDUCATION_LEVELS) -> Column:
+def education_level(text: Column) -> Column:
     """The first level, from the top, one of whose triggers occurs; else null."""
     lowered = F.lower(text)
     hits = [
-        F.when(any_pattern_matches(text, lowered, [compile_alias(p, REGEX) for p in triggers]), F.lit(level))
-        for level, triggers in levels
+        F.when(
+            contains_any(lowered, EDUCATION_GUARDS[level]) & any_pattern_matches(text, lowered, [compile_alias(p, REGEX) for p in triggers]), F.lit(level)
+        )
+        for level, triggers in EDUCATION_LEVELS
     ]
     return F.coalesce(*hits)
 

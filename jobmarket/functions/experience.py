@@ -2,38 +2,24 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.matching import required_literal
-from jobmarket.functions.rules import EXPERIENCE_RANGES, NO_EXPERIENCE_PHRASES, YEAR_RULES
-
-
-def _guarded(lowered: Column, patterns: list[str], value: Column) -> Column:
-    guards = [required_literal(p) for p in patterns]
-    if not all(guards):
-        return value
-    cond = reduce(lambda a, b: a | b, [lowered.contains(g) for g in dict.fromkeys(guards)])
-    return F.when(cond, value)
+from jobmarket.functions.matching import contains_any
+from jobmarket.functions.rules import EXPERIENCE_RANGES, NO_EXPERIENCE_GUARDS, NO_EXPERIENCE_PHRASES, YEAR_GUARDS, YEAR_RULES
 
 
-def min_years(
-    text: Column,
-    year_rules: list[str] = YEAR_RULES,
-    no_experience_phrases: list[str] = NO_EXPERIENCE_PHRASES,
-) -> Column:
+def min_years(text: Column) -> Column:
     """Smallest number among the first matches of the year rules, as a double.
 
     When no rule gives a number and a no-experience phrase occurs the result
     is 0.0; otherwise null.  Case is ignored; null text gives null.
     """
     lowered = F.lower(text)
-    firsts = [F.regexp_extract(text, "(?i)" + p, 1).try_cast("double") for p in year_rules]
-    years = _guarded(lowered, year_rules, F.least(*firsts) if len(firsts) > 1 else firsts[0])
-    phrase = "(?i)(?:" + "|".join(no_experience_phrases) + ")"
-    fallback = _guarded(lowered, no_experience_phrases, F.when(text.rlike(phrase), F.lit(0.0)))
+    firsts = [F.regexp_extract(text, "(?i)" + p, 1).try_cast("double") for p in YEAR_RULES]
+    years = F.when(contains_any(lowered, YEAR_GUARDS), F.least(*firsts))
+    phrase = "(?i)(?:" + "|".join(NO_EXPERIENCE_PHRASES) + ")"
+    fallback = F.when(contains_any(lowered, NO_EXPERIENCE_GUARDS) & text.rlike(phrase), F.lit(0.0))
     return F.coalesce(years, fallback)
 
 

@@ -1,11 +1,10 @@
 """Compile text-matching rules into JVM-side regular expressions with cheap guards.
 
-Every rule becomes a Java regular expression evaluated by ``rlike``.  Before
-the regex runs, a guard checks that the lower-cased text contains a literal
-that every match must contain; the guard is a plain substring search, so most
-rules cost a ``contains`` instead of a regex scan on most texts.  Lower-casing
-is done once per text.  Guards only skip texts that cannot match, so results
-are the same with or without them.
+Every rule becomes a Java regular expression of its own, evaluated by ``rlike``.
+Where a literal is known that every match contains, a guard looks for it in the
+lower-cased text first; that is a plain substring search, so most rules cost a
+``contains`` instead of a regex scan on most texts.  Lower-casing is done once
+per text.  Regular expressions that callers supply run as written, unguarded.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobmarket.functions.rules import SKILL_PATTERN_GUARDS
+
 # A letter, digit or underscore of any script.
 WORD_CHAR = r"[\p{L}\p{Nd}_]"
 NOT_AFTER_WORD = rf"(?<!{WORD_CHAR})"
@@ -26,7 +27,8 @@ NOT_BEFORE_WORD = rf"(?!{WORD_CHAR})"
 WORD_BOUNDARY = rf"(?:(?<={WORD_CHAR})(?!{WORD_CHAR})|(?<!{WORD_CHAR})(?={WORD_CHAR}))"
 
 METACHARACTERS = frozenset("\\()[]{}|.*+?^$")
-_QUANTIFIERS = frozenset("?*{")
+#: Case is ignored for ASCII letters, or for letters of all scripts.
+ASCII_CASE, ANY_CASE = "(?i)", "(?iu)"
 
 WORD = "word"
 SUBSTRING = "substring"
@@ -43,6 +45,7 @@ class CompiledPattern:
     regex: str
     guard: str | None
     token: str | None = None
+    flags: str = ASCII_CASE
 
 
 _ASCII_WORD_RUN = re.compile(r"[A-Za-z0-9_]+")
@@ -88,155 +91,23 @@ def spell_out_boundaries(pattern: str) -> str:
     return "".join(out)
 
 
-def _has_top_level_alternation(pattern: str) -> bool:
-    depth = 0
-    in_class = False
-    i = 0
-    while i < len(pattern):
-        c = pattern[i]
-        if c == "\\":
-            i += 2
-            continue
-        if in_class:
-            in_class = c != "]"
-        elif c == "[":
-            in_class = True
-        elif c == "(":
-            depth += 1
-        elif c == ")":
-            depth -= 1
-        elif c == "|" and depth == 0:
-            return True
-        i += 1
-    return False
-
-
-def _skip_group(pattern: str, i: int) -> int:
-    """Index just past the group opening at ``pattern[i]``."""
-    depth = 0
-    in_class = False
-    while i < len(pattern):
-        c = pattern[i]
-        if c == "\\":
-            i += 2
-            continue
-        if in_class:
-            in_class = c != "]"
-        elif c == "[":
-            in_class = True
-        elif c == "(":
-            depth += 1
-        elif c == ")":
-            depth -= 1
-            if depth == 0:
-                return i + 1
-        i += 1
-    return i
-
-
-def _skip_class(pattern: str, i: int) -> int:
-    i += 1
-    while i < len(pattern):
-        if pattern[i] == "\\":
-            i += 2
-            continue
-        if pattern[i] == "]":
-            return i + 1
-        i += 1
-    return i
-
-
-def _skip_quantifier(pattern: str, i: int) -> int:
-    if i < len(pattern) and pattern[i] in "?*+":
-        i += 1
-    elif i < len(pattern) and pattern[i] == "{":
-        end = pattern.find("}", i)
-        i = len(pattern) if end < 0 else end + 1
-    if i < len(pattern) and pattern[i] in "?+":
-        i += 1
-    return i
-
-
-def required_literal(pattern: str) -> str | None:
-    """The longest literal that every match of ``pattern`` must contain, lower-cased.
-
-    Only literal runs outside groups count; groups, classes, class escapes and
-    quantified characters end a run.  ``\\b`` is zero-width and does not.  A
-    pattern with a top-level alternation has no guard.
-    """
-    if _has_top_level_alternation(pattern):
-        return None
-    runs: list[str] = []
-    run: list[str] = []
-
-    def close() -> None:
-        if run:
-            runs.append("".join(run))
-            run.clear()
-
-    i = 0
-    n = len(pattern)
-    while i < n:
-        c = pattern[i]
-        if c == "\\" and i + 1 < n:
-            nxt = pattern[i + 1]
-            if nxt in "bB":
-                i += 2
-                continue
-            if nxt.isalnum():
-                close()
-                i = _skip_quantifier(pattern, i + 2)
-                continue
-            literal, step = nxt, 2
-        elif c == "(":
-            close()
-            i = _skip_quantifier(pattern, _skip_group(pattern, i))
-            continue
-        elif c == "[":
-            close()
-            i = _skip_quantifier(pattern, _skip_class(pattern, i))
-            continue
-        elif c == ".":
-            close()
-            i = _skip_quantifier(pattern, i + 1)
-            continue
-        elif c in METACHARACTERS:
-            close()
-            i += 1
-            continue
-        else:
-            literal, step = c, 1
-        follow = pattern[i + step] if i + step < n else ""
-        if follow in _QUANTIFIERS:
-            close()
-            i = _skip_quantifier(pattern, i + step)
-            continue
-        run.append(literal)
-        i += step
-        if follow == "+":
-            close()
-            i = _skip_quantifier(pattern, i)
-    close()
-    best = max(runs, key=len, default="")
-    return best.lower() or None
-
-
-def compile_alias(alias: str, mode: str, unicode_boundaries: bool = True) -> CompiledPattern:
+def compile_alias(alias: str, mode: str, own_rules: bool = True, guard: str | None = None) -> CompiledPattern:
     """Compile one alias.
 
     ``word``: the literal with no letter, digit or underscore touching it;
-    ``substring``: the literal anywhere; ``regex``: a Java regex as written,
-    where ``\\b`` is spelled out as the Unicode-aware boundary when
-    ``unicode_boundaries`` is set.
+    ``substring``: the literal anywhere; ``regex``: a Java regex.  The library's
+    ``own_rules`` ignore ASCII case only, and their ``\\b`` is the Unicode-aware
+    boundary; a caller's ignore all case and run as written.  ``guard`` is a
+    lower-case literal that every match of a regex contains.
     """
+    flags = ASCII_CASE if own_rules else ANY_CASE
     if mode == WORD:
         token = ascii_lower(alias) if _ASCII_WORD_RUN.fullmatch(alias) else None
-        return CompiledPattern(NOT_AFTER_WORD + escape_literal(alias) + NOT_BEFORE_WORD, alias.lower(), token)
+        return CompiledPattern(NOT_AFTER_WORD + escape_literal(alias) + NOT_BEFORE_WORD, alias.lower(), token, flags)
     if mode == SUBSTRING:
-        return CompiledPattern(escape_literal(alias), alias.lower())
+        return CompiledPattern(escape_literal(alias), alias.lower(), None, flags)
     if mode == REGEX:
-        regex = spell_out_boundaries(alias) if unicode_boundaries else alias
-        return CompiledPattern(regex, required_literal(alias))
+        return CompiledPattern(spell_out_boundaries(alias) if own_rules else alias, guard, None, flags)
     raise ValueError(f"unknown match mode {mode!r}; expected one of {MODES}")
 
 
@@ -248,13 +119,13 @@ def compile_dictionary_alias(alias: str) -> CompiledPattern:
     bounded = _BOUNDED_WORD.fullmatch(alias)
     if bounded:
         return compile_alias(bounded.group(1), WORD)
-    return compile_alias(alias, REGEX if has_metacharacter(alias) else WORD)
+    return compile_alias(alias, REGEX if has_metacharacter(alias) else WORD, guard=SKILL_PATTERN_GUARDS.get(alias))
 
 
 def any_pattern_matches(
     text: Column, lowered: Column, patterns: list[CompiledPattern], tokens: Column | None = None
 ) -> Column:
-    """Boolean column: does any of ``patterns`` occur in ``text``, ignoring ASCII case.
+    """Boolean column: does any of ``patterns`` occur in ``text``, ignoring case.
 
     ``lowered`` must be ``lower(text)``; it feeds the guards.  When ``tokens``
     (the text's ``word_tokens``, or any subset holding every token of these
@@ -262,19 +133,19 @@ def any_pattern_matches(
     decided by membership and need no regex.  Null text gives null.
     """
     by_token = [p for p in patterns if tokens is not None and p.token is not None]
-    rest = [p for p in patterns if p not in by_token]
     parts = [F.array_contains(tokens, p.token) for p in by_token]
-    if rest:
-        combined = "(?i)(?:" + "|".join(p.regex for p in rest) + ")"
-        found = text.rlike(combined)
-        guards = [p.guard for p in rest]
-        if all(guards):
-            unique = list(dict.fromkeys(guards))
-            found = reduce(lambda a, b: a | b, [lowered.contains(g) for g in unique]) & found
-        parts.append(found)
+    for p in patterns:
+        if p not in by_token:
+            found = text.rlike(p.flags + p.regex)
+            parts.append(lowered.contains(p.guard) & found if p.guard else found)
     return reduce(lambda a, b: a | b, parts)
 
 
+def contains_any(lowered: Column, literals: list[str]) -> Column:
+    """Whether a lower-cased text contains any of the literals."""
+    return reduce(lambda a, b: a | b, [lowered.contains(x) for x in literals])
+
+
 def token_set(text: Column, patterns: list[CompiledPattern]) -> Column | None:
     """The text's words that are tokens of ``patterns``: a small array that
     every membership test of those patterns can use."""

@@ -101,7 +101,7 @@ class TableRule:
 
 def compile_table_rule(rule: TableRule) -> CompiledPattern:
     """An enabled rule's pattern: the trimmed alias read in the rule's mode."""
-    return compile_alias(rule.alias.strip(), rule.mode.strip().lower(), unicode_boundaries=False)
+    return compile_alias(rule.alias.strip(), rule.mode.strip().lower(), own_rules=False)
 
 
 def rules_from_table(rows: list[TableRule]) -> list[SkillRule]:

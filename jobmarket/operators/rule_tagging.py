@@ -14,17 +14,10 @@ from jobmarket.functions.skills import (
     rules_from_table,
 )
 
-# A rule table is compiled into column expressions on the driver.  It is
-# configuration, so its size is bounded; larger tables are refused rather
-# than silently truncated.
-MAX_RULES = 20000
-
 
 def collect_rules(rules: DataFrame) -> list[TableRule]:
-    """The rule rows (rule_id, skill, alias, mode), checked against ``MAX_RULES``."""
-    rows = rules.select("rule_id", "skill", "alias", "mode").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rows; split it into several rule sets")
+    """The rule rows (rule_id, skill, alias, mode).  They are configuration, compiled into column expressions."""
+    rows = rules.select("rule_id", "skill", "alias", "mode").collect()
     return [TableRule(int(r["rule_id"]), r["skill"], r["alias"], r["mode"]) for r in rows]
 
 
@@ -63,7 +56,7 @@ def skill_rule_hits(postings: DataFrame, rules: DataFrame, text_col: str = "job_
         parts.append(name)
     matched = df.select(F.explode(F.concat(*[F.col(p) for p in parts]) if parts else F.array()).alias("rule_id"))
     hits = matched.groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits"))
-    catalog = F.broadcast(rules.where(F.col("alias").isNotNull()).select("rule_id", "skill", "mode"))
+    catalog = rules.where(F.col("alias").isNotNull()).select("rule_id", "skill", "mode")
     return catalog.join(hits, "rule_id", "left").select(
         "rule_id", "skill", "mode", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")
     )

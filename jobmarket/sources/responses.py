@@ -56,12 +56,15 @@ def parse_envelopes(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """
     listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
 
-    def only(schema: T.StructType) -> Column:
-        parsed = F.from_json(listed, T.ArrayType(schema), _STRICT)
-        return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    def parse(schema: T.StructType) -> Column:
+        return F.from_json(listed, T.ArrayType(schema), _STRICT)
 
-    typed = responses.withColumn("__typed", only(T.StructType(ENVELOPE_SCHEMA.fields[:1])).getField("data").getField("jobs"))
-    opened = typed.withColumn("__open", F.when(F.col("__typed").isNull(), only(OPEN_SCHEMA)))
+    def only(column: str) -> Column:
+        return F.when(F.size(column) == 1, F.get(column, F.lit(0)))
+
+    typed = responses.withColumn("__list", parse(T.StructType(ENVELOPE_SCHEMA.fields[:1])))
+    typed = typed.withColumn("__typed", only("__list").getField("data").getField("jobs"))
+    opened = typed.withColumn("__list", F.when(F.col("__typed").isNull(), parse(OPEN_SCHEMA))).withColumn("__open", only("__list"))
     found = F.try_variant_get("__open.data", "$.jobs", "variant")
     elements = F.try_variant_get("__open.data", "$.jobs", "array<variant>")
     odd_jobs = F.when(
@@ -73,7 +76,7 @@ def parse_envelopes(responses: DataFrame, body_col: str = "body") -> DataFrame:
             "no_jobs": F.col("__open").isNotNull() & ~F.coalesce(is_given(found), F.lit(False)),
             "jobs": F.coalesce("__typed", odd_jobs),
         }
-    ).drop("__typed", "__open")
+    ).drop("__list", "__typed", "__open")
     has_jobs = F.col("jobs").isNotNull()
     return out.withColumns({"has_jobs": has_jobs, "job_count": F.when(has_jobs, F.size("jobs")).cast("int")})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,12 @@ def read_response_stream(spark: SparkSession, path: str, files_per_trigger: int
     return reader.parquet(path)
 
 
+def batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names one micro-batch of one stream, by the id that Spark keeps with the stream's checkpoint."""
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"stream={stream} batch={batch_id}"
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for a query started with an availableNow trigger; re-raise its failure."""
     query.awaitTermination()
@@ -31,12 +39,12 @@ def start_table_sink(
     """Keep ``name`` in ``store`` equal to a streaming aggregate (complete mode).
 
     Each micro-batch's full result becomes a new table version tagged with the
-    batch id; a replayed batch that was already committed is skipped.
+    stream and batch; a replayed batch that was already committed is skipped.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         table = store.table(name)
-        tag = f"stream-batch={batch_id}"
+        tag = batch_tag(store.spark, checkpoint, batch_id)
         if not table.has_tag(tag):
             table.write(df, tag=tag)
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.postings import explode_jobs, flatten_elements
 from jobmarket.plans.silver import SILVER, shuffle_partitions
-from jobmarket.schemas import COPY_ORDER, SILVER_COLUMNS, SOURCE_COLUMNS
+from jobmarket.schemas import COPY_ORDER, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed
 from jobmarket.sources.tables import TableStore, TableVersion
+from jobmarket.streaming.responses import batch_tag
 
 ORDER_COLUMN = "_copy_order"
 STREAM_QUARANTINE = "stream_quarantine"
@@ -30,25 +31,27 @@ def _latest_copies(parsed: DataFrame) -> DataFrame:
 
 def stored_with_order(store: TableStore, silver: str, version: TableVersion | None = None) -> DataFrame:
     """The stored table with its copy-order column (null for rows never fetched here)."""
-    table = store.table(silver).read(version)
+    if version is None and not store.exists(silver):
+        table = store.spark.createDataFrame([], SILVER_SCHEMA)
+    else:
+        table = store.table(silver).read(version)
     if ORDER_COLUMN in table.columns:
         return table
     order_type = "struct<batch_id:string,fetched_at:timestamp,response_id:bigint,position:int>"
     return table.withColumn(ORDER_COLUMN, F.lit(None).cast(order_type))
 
 
-def upsert_micro_batch(store: TableStore, batch: DataFrame, batch_id: int, silver: str = SILVER) -> None:
-    """Merge one micro-batch into the stored table, exactly once per batch id.
+def upsert_micro_batch(store: TableStore, batch: DataFrame, tag: str, silver: str = SILVER) -> None:
+    """Merge one micro-batch into the stored table, exactly once per tag; the table is created when missing.
 
     A fetched copy replaces the stored row only when its (batch_id,
     fetched_at, response_id, position) is greater than that of the copy
     merged before; rows never fetched here lose to any fetched copy.  So
-    late-arriving older copies and logged copies change nothing.  A batch id
+    late-arriving older copies and logged copies change nothing.  A tag
     already committed (a replay after a restart) is skipped.  The table stays
     bucketed by job_id, so each micro-batch shuffles only its own rows.
     """
     table = store.table(silver)
-    tag = f"stream-batch={batch_id}"
     if table.has_tag(tag):
         return
     ingested = datetime.now(timezone.utc)
@@ -70,7 +73,7 @@ def upsert_micro_batch(store: TableStore, batch: DataFrame, batch_id: int, silve
         columns = SILVER_COLUMNS + [ORDER_COLUMN]
         merged = joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in columns])
         quarantine_from_parsed(parsed).write.mode("overwrite").parquet(
-            f"{store.root}/{STREAM_QUARANTINE}/micro_batch={batch_id}"
+            f"{store.root}/{STREAM_QUARANTINE}/{tag.replace(' ', '/')}"
         )
         table.write(merged, tag=tag, previous=current, buckets=("job_id", buckets))
     finally:
@@ -87,7 +90,7 @@ def start_silver_stream(
 ):
     """Start the continuous upsert; progress is checkpointed in ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: upsert_micro_batch(store, df, bid, silver)
+        lambda df, bid: upsert_micro_batch(store, df, batch_tag(store.spark, checkpoint, bid), silver)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("api_responses", "job_postings", "skill_rules")
+TABLES = ("api_responses", "job_postings", "board_postings", "skill_rules")
 
 
 def duckdb_rows(tables_dir, sql):

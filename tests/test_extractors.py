@@ -175,7 +175,7 @@ def test_salary_cases(spark):
 def test_dictionary_alias_modes():
     assert compile_dictionary_alias("ci/cd").guard == "ci/cd"
     assert compile_dictionary_alias("java(?!script)").guard == "java"
-    assert compile_dictionary_alias(r"\bgo\b(?=.*(developer|engineer))").guard == "go"
+    assert compile_dictionary_alias(r"\bgo\b(?=.*(developer|engineer|language|programming))").guard == "go"
     assert compile_dictionary_alias("data model(l)?ing").guard == "data model"
 
 

@@ -1,34 +1,9 @@
-"""Guard literals and alias compilation."""
+"""Alias compilation and rule tables with patterns that callers write."""
 
 import pytest
 
-from jobmarket.functions.matching import compile_alias, required_literal
-
-
-@pytest.mark.parametrize(
-    "pattern, guard",
-    [
-        ("python", "python"),
-        ("java(?!script)", "java"),
-        (r"\bgo\b(?=.*(developer|engineer))", "go"),
-        ("bronze.{0,12}silver.{0,12}gold", "bronze"),
-        ("x.{0,123456}y", "x"),
-        ("(data|dimensional) model(l)?ing", " model"),
-        ("rest(ful)? apis?", "rest"),
-        (r"ph\.?d", "ph"),
-        (r"\bm\.?s\.?\b(?=.*degree)", "m"),
-        (r"(\d+)\s*(?:-|to)\s*(\d+)\s*\+?\s*years?", "year"),
-        (r"no\s*(?:prior\s*)?experience\s*(?:is\s*)?required", "experience"),
-        (r"4[\s-]year degree", "year degree"),
-        ("a|b", None),
-        (r"\d+", None),
-        ("Spark SQL", "spark sql"),
-        (r"c\+\+", "c++"),
-        ("ab+c", "ab"),
-    ],
-)
-def test_required_literal(pattern, guard):
-    assert required_literal(pattern) == guard
+from jobmarket.functions.matching import compile_alias
+from jobmarket.operators.rule_tagging import skill_rule_hits, tag_with_rule_table
 
 
 def test_modes():
@@ -36,3 +11,17 @@ def test_modes():
     assert compile_alias("C++", "word").guard == "c++"
     with pytest.raises(ValueError):
         compile_alias("x", "fuzzy")
+
+
+def test_patterns_run_as_written_and_apart(spark):
+    rules = [
+        (1, "escape", r"\x70ython", "regex"), (2, "comments", "(?x) big  data", "regex"), (3, "case", "(?-i)SQL", "regex"), (4, "case", "spark", "regex"),
+        (5, "groups", "(a)(b)x", "regex"), (6, "groups", r"(z)\1", "regex"), (7, "accents", "développeur", "word"), (8, "off", None, "word"),
+    ]
+    texts = [("a", "Python and BIGDATA"), ("b", "sql SPARK"), ("c", "zz"), ("d", "DÉVELOPPEUR"), ("e", None)]
+    table = spark.createDataFrame(rules, "rule_id long, skill string, alias string, mode string")
+    postings = spark.createDataFrame(texts, "job_id string, job_description string")
+    tagged = {r["job_id"]: r["skills"] for r in tag_with_rule_table(postings, table).collect()}
+    assert tagged == {"a": ["escape", "comments"], "b": ["case"], "c": ["groups"], "d": ["accents"], "e": []}
+    hits = {r["rule_id"]: r["hits"] for r in skill_rule_hits(postings, table).collect()}
+    assert hits == {1: 1, 2: 1, 3: 0, 4: 1, 5: 0, 6: 1, 7: 1}

@@ -25,7 +25,7 @@ def test_silver_build_parses_each_body_once_without_python(spark, sf001):
         text = plan_text(rows)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("from_json(StructField(data,StructType") == 1
+    assert text.count("from_json(ArrayType(StructType(StructField(data,StructType") == 1
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "PushedFilters: [IsNotNull(status), LessThan(status,400)]" in text
 

@@ -79,9 +79,9 @@ def test_stream_merge_keeps_latest_copy(spark, scratch):
     store.table("job_postings").write(enrich_postings(seed))
     newer = responses_frame(spark, [response(2, 5, envelope([job("a", "new"), job("b", "b new")]))])
     older = responses_frame(spark, [response(1, 1, envelope([job("a", "old"), job("b", "b old"), job("c", "c")]))])
-    upsert_micro_batch(store, newer, 0)
-    upsert_micro_batch(store, older, 1)
-    upsert_micro_batch(store, older, 1)
+    upsert_micro_batch(store, newer, "0")
+    upsert_micro_batch(store, older, "1")
+    upsert_micro_batch(store, older, "1")
     got = {r["job_id"]: r["job_description"] for r in silver_view(store).collect()}
     assert got == {"a": "new", "b": "b new", "c": "c"}
 
