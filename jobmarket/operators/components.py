@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.session import shared_work_dir
+from jobmarket.session import written
 
 
 def connected_components(edges: DataFrame, source: str = "a", target: str = "b") -> DataFrame:
@@ -18,10 +18,10 @@ def connected_components(edges: DataFrame, source: str = "a", target: str = "b")
     shuffle, and the joins are on the node, where Spark splits hot keys.  Each
     step is written to the shared folder.  Rows with a null end are ignored.
     """
-    links = _written(_tidy(edges.select(F.col(source).alias("u"), F.col(target).alias("v"))))
+    links = written(_tidy(edges.select(F.col(source).alias("u"), F.col(target).alias("v"))))
     state = None
     while True:
-        links, before = _written(_small_star(_large_star(links))), state
+        links, before = written(_small_star(_large_star(links))), state
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -45,9 +45,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("u").agg(F.min("v").alias("m"))
     moved = links.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
-
-
-def _written(df: DataFrame) -> DataFrame:
-    path = shared_work_dir(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -45,18 +45,20 @@ def rows_differ(new: str, old: str, columns: list[str] = COMPARED_COLUMNS) -> Co
     )
 
 
-def merge_plan(target: DataFrame | None, source: DataFrame) -> DataFrame:
+def merge_plan(target: DataFrame | None, source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Full outer join of stored and new rows on job_id.
 
-    Returns the merged 20 columns plus ``_change``: 'inserted', 'modified',
-    'unmodified' (updated with equal content) or 'kept' (stored only).  One
-    shuffle of each side computes both the new table and the metrics; when
-    the new rows are few, adaptive execution can broadcast them instead.
+    Returns the merged 20 columns, the ``keep`` columns and ``_change``:
+    'inserted', 'modified', 'unmodified' (updated with equal content) or 'kept'
+    (stored only).  One shuffle of each side computes both the new table and
+    the metrics.  A ``keep`` column that the stored table lacks is null there.
     """
-    new = source.select(*SILVER_COLUMNS)
+    columns = [*SILVER_COLUMNS, *keep]
+    new = source.select(*columns)
     if target is None:
         return new.withColumn("_change", F.lit("inserted"))
-    old = target.select(*SILVER_COLUMNS)
+    missing = {c: F.lit(None).cast(source.schema[c].dataType) for c in keep if c not in target.columns}
+    old = target.withColumns(missing).select(*columns) if missing else target.select(*columns)
     joined = old.alias("o").join(new.alias("n"), F.col(f"o.{KEY}") == F.col(f"n.{KEY}"), "full_outer")
     has_new = F.col(f"n.{KEY}").isNotNull()
     has_old = F.col(f"o.{KEY}").isNotNull()
@@ -66,7 +68,7 @@ def merge_plan(target: DataFrame | None, source: DataFrame) -> DataFrame:
         .when(rows_differ("n", "o"), F.lit("modified"))
         .otherwise(F.lit("unmodified"))
     )
-    merged = [F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in SILVER_COLUMNS]
+    merged = [F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in columns]
     return joined.select(*merged, change.alias("_change"))
 
 

@@ -54,27 +54,28 @@ def flatten_postings(responses: DataFrame, drop_copies: bool = True, keep: list[
     return flatten_elements(explode_jobs(parse_envelopes(ok), keep), keep)
 
 
-def dedupe_postings(elements: DataFrame) -> DataFrame:
+def dedupe_postings(elements: DataFrame, order_column: str | None = None) -> DataFrame:
     """Latest copy of each posting; elements without a job_id are dropped.
 
     The latest copy has the greatest (batch_id, fetched_at, response_id,
     position).  ``max_by`` aggregates partially before the shuffle, so a
     posting fetched many times (or a hot key) is reduced on the map side.
+    ``order_column`` names a further column for that copy's place in the order.
     """
     order = F.struct(*[F.col(c) for c in COPY_ORDER])
     payload = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
     latest = (
         elements.where(F.col("job_id").isNotNull())
         .groupBy("job_id")
-        .agg(F.max_by(payload, order).alias("latest"))
+        .agg(F.max_by(payload, order).alias("latest"), *([F.max(order).alias(order_column)] if order_column else []))
     )
-    return latest.select("job_id", *[F.col(f"latest.{c}").alias(c) for c in SOURCE_COLUMNS])
+    return latest.select("job_id", *[F.col(f"latest.{c}").alias(c) for c in SOURCE_COLUMNS], *([order_column] if order_column else []))
 
 
-def postings_from_envelopes(envelopes: DataFrame) -> DataFrame:
+def postings_from_envelopes(envelopes: DataFrame, order_column: str | None = None) -> DataFrame:
     """The latest copy of each posting from already parsed envelopes (for
-    example ``read_bronze_json``), 16 columns."""
-    return dedupe_postings(flatten_elements(explode_jobs(envelopes))).select(*POSTING_COLUMNS)
+    example ``read_bronze_json``), 16 columns and the order column if named."""
+    return dedupe_postings(flatten_elements(explode_jobs(envelopes)), order_column)
 
 
 def postings_from_responses(responses: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from jobmarket.functions.skills import SkillRule
 from jobmarket.operators.merge import MergeMetrics
 from jobmarket.plans.gold import gold_source_versions, run_silver_to_gold
-from jobmarket.plans.silver import SILVER, last_content_change, run_bronze_to_silver
+from jobmarket.plans.silver import SILVER, last_content_change, reenrich_silver, run_bronze_to_silver
 from jobmarket.sources.tables import TableStore
 
 
@@ -21,6 +22,25 @@ class RefreshResult:
     gold_refreshed: bool
 
 
+def gold_is_old(store: TableStore) -> bool:
+    """Whether a gold table is missing or was built before silver's content last changed."""
+    built_from = gold_source_versions(store).values()
+    latest_change = last_content_change(store)
+    return None in built_from or (latest_change is not None and min(built_from) < latest_change)
+
+
+def run_reenrichment(store: TableStore, silver: str = SILVER, skill_rules: list[SkillRule] | None = None) -> RefreshResult:
+    """Apply the extraction rules to every stored posting anew, then rebuild gold if it is older than the result.
+
+    A run stopped between the two is made good by the next one.
+    """
+    run = reenrich_silver(store, silver, skill_rules)
+    refresh = gold_is_old(store)
+    if refresh:
+        run_silver_to_gold(store, silver)
+    return RefreshResult(run.metrics, refresh)
+
+
 def run_refresh(
     store: TableStore,
     responses: DataFrame,
@@ -37,11 +57,7 @@ def run_refresh(
     """
     run = run_bronze_to_silver(store, responses, run_ts, silver, batch_ids=batch_ids)
     changed = run.metrics.rows_changed_flag if gate_on_rows_changed else run.metrics.silver_rows_changed
-    built_from = gold_source_versions(store)
-    missing = any(v is None for v in built_from.values())
-    latest_change = last_content_change(store)
-    stale = not missing and latest_change is not None and min(built_from.values()) < latest_change
-    refresh = changed or missing or stale
+    refresh = changed or gold_is_old(store)
     if refresh:
         run_silver_to_gold(store, silver)
     return RefreshResult(run.metrics, refresh)

@@ -14,6 +14,7 @@ from jobmarket.functions.skills import SkillRule
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import MergeMetrics, merge_plan, metrics_columns
 from jobmarket.operators.postings import postings_from_envelopes
+from jobmarket.schemas import DERIVED_COLUMNS, ORDER_COLUMN, SILVER_COLUMNS
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed, successful
 from jobmarket.sources.tables import TableStore, TableVersion
 
@@ -43,7 +44,7 @@ def build_silver_rows(
     partitions, while the regex work that follows is CPU-bound.  The merge
     joins on job_id, so this partitioning is the one it needs.
     """
-    return enrich_parsed(parse_envelopes(successful(responses)), run_ts, skill_rules)
+    return enrich_parsed(parse_envelopes(successful(responses)), run_ts, skill_rules).select(*SILVER_COLUMNS)
 
 
 def enrich_parsed(
@@ -52,14 +53,14 @@ def enrich_parsed(
     skill_rules: list[SkillRule] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``build_silver_rows`` over successful responses already parsed.
+    """``build_silver_rows`` over successful responses already parsed, with each copy's place in the order.
 
     ``partitions`` is the number of job_id hash partitions (the silver bucket
     count); by default the session's shuffle width.
     """
-    postings = postings_from_envelopes(parsed)
+    postings = postings_from_envelopes(parsed, ORDER_COLUMN)
     postings = postings.repartition(partitions or shuffle_partitions(parsed.sparkSession), "job_id")
-    return enrich_postings(postings, run_ts, skill_rules=skill_rules)
+    return enrich_postings(postings, run_ts, skill_rules=skill_rules, keep=(ORDER_COLUMN,))
 
 
 def shuffle_partitions(spark) -> int:
@@ -111,7 +112,7 @@ def run_bronze_to_silver(
     try:
         source = enrich_parsed(parsed.where(is_successful(F.col("status"))), run_ts, skill_rules, buckets)
         observation = Observation("silver_merge")
-        plan = merge_plan(target, source).observe(observation, *metrics_columns())
+        plan = merge_plan(target, source, keep=(ORDER_COLUMN,)).observe(observation, *metrics_columns())
         number = 1 if current is None else current.version + 1
         merged: list[MergeMetrics] = []
 
@@ -120,8 +121,7 @@ def run_bronze_to_silver(
             got = observation.get
             metrics = MergeMetrics(int(got["inserted"]), int(got["updated"]), int(got["modified"]))
             merged.append(metrics)
-            row = (number, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)
-            spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.root}/{RUN_LOG}")
+            append_to_run_log(store, number, metrics)
             if before_commit is not None:
                 before_commit(data_path)
 
@@ -132,6 +132,41 @@ def run_bronze_to_silver(
     return SilverRun(merged[0], version)
 
 
+def append_to_run_log(store: TableStore, version: int, metrics: MergeMetrics) -> None:
+    """Record what the run that writes a silver version changes."""
+    row = (version, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)
+    store.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.root}/{RUN_LOG}")
+
+
+def reenrich_silver(store: TableStore, silver: str = SILVER, skill_rules: list[SkillRule] | None = None) -> SilverRun:
+    """Extract skills, years and education of every stored posting anew, after a change of the rules.
+
+    All other columns keep their values, ``_ingested_at`` included.  The
+    postings whose extracted columns changed count as modified.
+    """
+    table = store.table(silver)
+    current = table.current()
+    if current is None:
+        raise FileNotFoundError(f"no {silver} table to bring up to date")
+    buckets = current.num_buckets or shuffle_partitions(store.spark)
+    stored = table.read(current)
+    kept = [c for c in stored.columns if c not in SILVER_COLUMNS]
+    before = stored.select("*", F.struct(*DERIVED_COLUMNS).alias("_before"), F.col("_ingested_at").alias("_stored_at"))
+    enriched = enrich_postings(before.repartition(buckets, "job_id"), skill_rules=skill_rules, keep=("_before", "_stored_at", *kept))
+    observation = Observation("silver_reenrichment")
+    changed = ~F.struct(*DERIVED_COLUMNS).eqNullSafe(F.col("_before"))
+    observed = enriched.withColumn("_ingested_at", F.col("_stored_at")).observe(observation, F.count_if(changed).alias("modified"))
+    metrics: list[MergeMetrics] = []
+
+    def log_run(_path: str) -> None:
+        modified = int(observation.get["modified"])
+        metrics.append(MergeMetrics(0, modified, modified))
+        append_to_run_log(store, current.version + 1, metrics[0])
+
+    version = table.write(observed.select(*SILVER_COLUMNS, *kept), before_commit=log_run, previous=current, buckets=("job_id", buckets))
+    return SilverRun(metrics[0], version)
+
+
 def last_content_change(store: TableStore) -> int | None:
     """Silver version of the latest run that inserted or modified rows."""
     runs = store.spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{store.root}/{RUN_LOG}")

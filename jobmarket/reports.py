@@ -22,7 +22,7 @@ from jobmarket.operators.reposts import repost_groups as repost_groups_of
 from jobmarket.operators.rule_tagging import skill_rule_hits as rule_hits_of
 from jobmarket.operators.rule_tagging import tag_with_rule_table
 from jobmarket.plans.gold import run_silver_to_gold
-from jobmarket.plans.refresh import run_refresh
+from jobmarket.plans.refresh import run_reenrichment, run_refresh
 from jobmarket.plans.silver import SILVER, build_silver_rows, run_bronze_to_silver
 from jobmarket.schemas import SILVER_COLUMNS
 from jobmarket.session import shared_work_dir
@@ -408,6 +408,13 @@ def refresh_run(spark, tables_dir):
     )
 
 
+def reenrich_stored_postings(spark, tables_dir):
+    """Extract skills, years and education of all stored postings anew, rebuild gold, and return the table."""
+    store = seeded_store(spark, tables_dir)
+    run_reenrichment(store)
+    return store.read(SILVER).select(*SILVER_COLUMNS)
+
+
 class StopBeforeSwitch(RuntimeError):
     """Raised to stop a write after its data is written and before readers switch."""
 

@@ -98,3 +98,5 @@ DERIVED_COLUMNS: list[str] = SILVER_COLUMNS[17:]
 # Order in which copies of one posting supersede each other: later batch,
 # then later fetch, then larger response id, then later array position.
 COPY_ORDER: list[str] = ["batch_id", "fetched_at", "response_id", "position"]
+#: The silver column that holds these values of the copy a row came from.
+ORDER_COLUMN = "_copy_order"

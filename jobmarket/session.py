@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,3 +24,10 @@ def shared_work_dir(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="jobmarket-")
     return f"{base.rstrip('/')}/jobmarket-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, so it is computed once and outlives its executors."""
+    path = shared_work_dir(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,26 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.enrich import enrich_postings
-from jobmarket.operators.postings import explode_jobs, flatten_elements
+from jobmarket.operators.postings import postings_from_envelopes
 from jobmarket.plans.silver import SILVER, shuffle_partitions
-from jobmarket.schemas import COPY_ORDER, SILVER_COLUMNS, SILVER_SCHEMA, SOURCE_COLUMNS
+from jobmarket.schemas import ORDER_COLUMN, SILVER_COLUMNS, SILVER_SCHEMA
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed
 from jobmarket.sources.tables import TableStore, TableVersion
 from jobmarket.streaming.responses import batch_tag
 
-ORDER_COLUMN = "_copy_order"
 STREAM_QUARANTINE = "stream_quarantine"
 
 
-def _latest_copies(parsed: DataFrame) -> DataFrame:
-    """Latest copy of each posting among parsed successful responses, with its copy order."""
-    elements = flatten_elements(explode_jobs(parsed)).where(F.col("job_id").isNotNull())
-    order = F.struct(*[F.col(c) for c in COPY_ORDER])
-    payload = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
-    latest = elements.groupBy("job_id").agg(F.max_by(payload, order).alias("v"), F.max(order).alias(ORDER_COLUMN))
-    return latest.select("job_id", *[F.col(f"v.{c}").alias(c) for c in SOURCE_COLUMNS], ORDER_COLUMN)
-
-
 def stored_with_order(store: TableStore, silver: str, version: TableVersion | None = None) -> DataFrame:
     """The stored table with its copy-order column (null for rows never fetched here)."""
     if version is None and not store.exists(silver):
@@ -60,7 +50,7 @@ def upsert_micro_batch(store: TableStore, batch: DataFrame, tag: str, silver: st
     # The micro-batch is parsed once for both the merge and the quarantine.
     parsed = parse_envelopes(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        source = _latest_copies(parsed.where(is_successful(F.col("status")))).repartition(buckets, "job_id")
+        source = postings_from_envelopes(parsed.where(is_successful(F.col("status"))), ORDER_COLUMN).repartition(buckets, "job_id")
         enriched = enrich_postings(source, ingested, keep=(ORDER_COLUMN,))
         old = stored_with_order(store, silver, current).alias("o")
         new = enriched.alias("n")
