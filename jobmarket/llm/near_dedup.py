@@ -35,6 +35,8 @@ SKETCH_BITS = 512
 MOST_DIFFERENT_BITS = 90
 #: Members of a bucket compared in one block on either side.
 BLOCK_MEMBERS = 2000
+#: Bits of the map that tells which texts are wanted.  It is broadcast, and never larger than this.
+WANTED_BITS = 1 << 27
 #: Distinct words whose hashes a task remembers.
 CACHED_WORDS = 1_000_000
 
@@ -134,10 +136,28 @@ def _promising(a: str, b: str, percent: int):
     return (small * 100 >= large * percent) & (different <= MOST_DIFFERENT_BITS), different
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id`` and ``text`` of the documents whose ids are in ``ids``.
+
+    A bitmap of hashed ids, of bounded size, keeps most other texts out of the
+    shuffle; the join then decides.
+    """
+    ids = written(ids.distinct())
+    place = F.pmod(F.xxhash64("id"), F.lit(WANTED_BITS))
+    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    likely = (
+        texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "bucket")
+        .where(F.getbit(byte, (position % 8).cast("int")) == 1).select("id", "text")
+    )
+    return likely.join(ids, "id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = written(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(wanted, "id", "left_semi"))
+    texts = written(_texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, id_column, text_column))
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -158,8 +178,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: st
 
 def _links_across(left: DataFrame, right: DataFrame, docs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) that join the groups of a bucket: members of ``left`` against those of ``right``, by their full sets."""
-    wanted = left.select("id").unionByName(right.select("id")).distinct()
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(wanted, "id", "left_semi")
+    texts = _texts_of(left.select("id").unionByName(right.select("id")), docs, id_column, text_column)
 
     def hashed(batches):
         signer = Signer(size)
