@@ -14,8 +14,13 @@ from jobmarket.llm.queries import table, tokenizer_file
 from jobmarket.llm.storage import written
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose ids ``dropped`` lists; columns keep their order."""
+def without_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without those that ``found`` doesn't keep.
+
+    Rows that share an id stay if one of them is kept, and rows without an id
+    always stay, so no text is lost to another row's copy.
+    """
+    dropped = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -27,12 +32,12 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the smallest id."""
-    return without(docs, exact_dedup.equal_texts(docs).where("NOT kept"))
+    return without_copies(docs, exact_dedup.equal_texts(docs))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-duplicate documents, keep the one with the smallest id."""
-    return without(docs, near_dedup.near_duplicates(docs).where("NOT kept"))
+    return without_copies(docs, near_dedup.near_duplicates(docs))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

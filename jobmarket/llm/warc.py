@@ -52,14 +52,15 @@ def write_warc(
     Of rows with equal payloads of at least 100 bytes the one with the smallest
     id is stored in full, the others as revisits of it.  A null payload counts
     as empty, a null url as an empty one.  Rows without an id are stored in
-    full.  An empty table gives a folder without archives.
+    full, and rows that share an id are told apart by their payloads.  An empty table gives a folder without archives.
     """
     rows = pages.select(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload")
     )
-    digests = rows.where(F.length("payload") >= LEAST_REVISIT_BYTES).where("id IS NOT NULL").select("id", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    digests = rows.where(F.length("payload") >= LEAST_REVISIT_BYTES).where("id IS NOT NULL").select("id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("digest", "first")
-    revisits = digests.join(firsts, "digest").where("id != first").select("id", F.col("first").cast("string").alias("refers_to")).distinct()
+    revisits = digests.join(firsts, "digest").where("id != first").select("id", "digest", F.col("first").cast("string").alias("refers_to")).distinct()
 
     def run(batches):
         for batch in batches:
@@ -70,7 +71,7 @@ def write_warc(
                 packed.append(_record(name.as_py() or "", url.as_py(), data, hashlib.sha256(data).hexdigest(), refers_to.as_py(), date))
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], names=["record"])
 
-    records = rows.join(revisits, "id", "left").select(F.col("id").cast("string").alias("name"), "url", "payload", "refers_to").mapInArrow(run, "record binary")
+    records = rows.join(revisits, ["id", "digest"], "left").select(F.col("id").cast("string").alias("name"), "url", "payload", "refers_to").mapInArrow(run, "record binary")
     # The text writer puts each row's bytes into the file as they are, followed by the separator.
     records.select(F.col("record").cast("string").alias("value")).write.option("encoding", "ISO-8859-1").option(
         "lineSep", EMPTY_MEMBER.decode("latin-1")

@@ -40,6 +40,14 @@ def test_archives_give_back_every_page(spark, scratch):
     assert all(bytes(records[str(i)]["payload"]).decode() == (html or "") for i, _, html in pages if i != 3)
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, scratch):
+    first, other = "<p>" + "a" * 200, "<p>" + "b" * 200
+    warc.write_warc(spark.createDataFrame([(1, "u", first), (2, "u", first), (2, "u", other)], "page_id long, url string, html string"), f"{scratch}/warc")
+    records = warc.read_warc(spark, f"{scratch}/warc").collect()
+    assert sorted((r["record_id"], r["refers_to"], bytes(r["payload"]).decode()) for r in records if r["record_type"] == "response") == [("1", None, first), ("2", None, other)]
+    assert [(r["record_id"], r["refers_to"]) for r in records if r["record_type"] == "revisit"] == [("2", "1")]
+
+
 def test_damaged_archives_lose_only_damaged_records():
     """The archive is damaged on purpose: flipped bytes, a cut member, foreign bytes and plain records between."""
     import hashlib
