@@ -87,7 +87,8 @@ def run_bronze_to_silver(
     Silver versions are bucketed by job_id; the new rows are hash-partitioned
     the same way before enrichment, so once the stored table is bucketed the
     merge join shuffles only the new rows, never the stored table.
-    ``responses`` is the raw log or the landed bronze area (``read_bronze``).
+    ``responses`` is the raw log, the landed bronze area (``read_bronze``) or
+    envelopes parsed from a folder of JSON files (``read_bronze_json``).
     ``batch_ids`` limits the run to those fetch batches (a filter that reaches
     the scan, and partition pruning on a bronze area partitioned by batch);
     by default every batch is read.  Unusable responses and elements go to
@@ -108,7 +109,8 @@ def run_bronze_to_silver(
     # Bodies are parsed once per run: the parsed envelopes (without bodies)
     # feed both the silver rows and the quarantine.  Cached blocks that are
     # lost with an executor are recomputed from the scan.
-    parsed = parse_envelopes(responses).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    envelopes = parse_envelopes(responses).drop("body") if "body" in responses.columns else responses
+    parsed = envelopes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         source = enrich_parsed(parsed.where(is_successful(F.col("status"))), run_ts, skill_rules, buckets)
         observation = Observation("silver_merge")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from jobmarket.functions.dates import utc_date
 from jobmarket.sources.responses import parse_envelopes, successful
@@ -49,30 +48,37 @@ def daily_posting_counts(stream: DataFrame) -> DataFrame:
 FIRST_SEEN_SCHEMA = "job_id string, first_received_at timestamp, first_batch string"
 
 
-def first_seen_postings(stream: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each job_id not in ``stored``, emitted once when a parsed element first carries it.
+def first_seen_postings(responses: DataFrame, known: DataFrame) -> DataFrame:
+    """Each job_id in a parsed element that ``known`` lacks, with the response that carried it first.
 
-    State per job_id records that it was emitted, so it is never emitted again,
-    across micro-batches and restarts; within one micro-batch the earliest
-    (received_at, response_id) wins.
+    The smallest (received_at, response_id) is first.
     """
-    parsed = parse_envelopes(successful(stream))
-    elements = parsed.select(
-        "received_at", "response_id", "batch_id", F.explode_outer("jobs.job_id").alias("job_id")
-    ).where(F.col("job_id").isNotNull())
-    fresh = elements.join(stored.select("job_id"), "job_id", "left_anti")
-
-    # Defined here so it is shipped to the Python workers by value.
-    def emit_once(key, groups, state):
-        if state.exists:
-            return
-        rows = pd.concat(list(groups), ignore_index=True)
-        first = rows.sort_values(["received_at", "response_id"], kind="stable").iloc[0]
-        state.update((True,))
-        yield pd.DataFrame(
-            {"job_id": [key[0]], "first_received_at": [first["received_at"]], "first_batch": [first["batch_id"]]}
-        )
-
-    return fresh.groupBy("job_id").applyInPandasWithState(
-        emit_once, FIRST_SEEN_SCHEMA, "emitted boolean", "append", GroupStateTimeout.NoTimeout
+    parsed = parse_envelopes(successful(responses))
+    elements = parsed.select("received_at", "response_id", "batch_id", F.explode_outer("jobs.job_id").alias("job_id"))
+    first = F.min_by(F.struct("received_at", "batch_id"), F.struct("received_at", "response_id")).alias("first")
+    firsts = elements.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(first)
+    return firsts.join(known.select("job_id"), "job_id", "left_anti").select(
+        "job_id", F.col("first.received_at").alias("first_received_at"), F.col("first.batch_id").alias("first_batch")
     )
+
+
+def start_first_seen_stream(
+    stream: DataFrame, stored: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append each posting that is neither in ``stored`` nor in the Parquet files of ``path`` to those files.
+
+    The files are the memory of what was emitted, so a micro-batch that runs
+    again after a stop appends only what its first run didn't.
+    """
+
+    def emit(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        # An empty append creates the folder on first use, so reading never fails.
+        spark.createDataFrame([], FIRST_SEEN_SCHEMA).write.mode("append").parquet(path)
+        emitted = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(path)
+        first_seen_postings(batch, stored.select("job_id").unionByName(emitted.select("job_id"))).write.mode("append").parquet(path)
+
+    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -52,16 +52,3 @@ def start_table_sink(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def start_file_sink(result: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream to Parquet files; the sink's log makes each row land once."""
-    writer = (
-        result.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

@@ -114,3 +114,26 @@ def test_json_file_bronze(spark, scratch):
     }
     got = {r["job_id"]: r["job_description"] for r in postings_from_envelopes(env).collect()}
     assert got == {"a": "new", "b": "b"}
+
+
+def test_silver_from_json_files(spark, scratch):
+    """Made-up files: two days of postings and one that was cut off."""
+    import os
+
+    from jobmarket.plans.silver import QUARANTINE, SILVER, run_bronze_to_silver
+    from jobmarket.sources.responses import read_bronze_json
+    from jobmarket.sources.tables import TableStore
+
+    os.mkdir(f"{scratch}/raw")
+    for name, text in {
+        "1.json": json.dumps({"data": {"jobs": [job("a", "Java"), job("b", "SQL")]}}, indent=2),
+        "2.json": json.dumps({"data": {"jobs": [job("a", "Python")]}}),
+        "3.json": '{"data": {"jobs": [',
+    }.items():
+        with open(f"{scratch}/raw/{name}", "w") as fh:
+            fh.write(text)
+    store = TableStore(spark, f"{scratch}/store")
+    run = run_bronze_to_silver(store, read_bronze_json(spark, f"{scratch}/raw"))
+    assert run.metrics.inserted == 2
+    assert {r["job_id"]: r["job_description"] for r in store.read(SILVER).collect()} == {"a": "Python", "b": "SQL"}
+    assert [(r["batch_id"], r["reason"]) for r in store.read(QUARANTINE).collect()] == [("3.json", "unparsable_body")]
