@@ -9,7 +9,6 @@ sentencepiece merges exactly the pairs that the ranks ask for.
 from __future__ import annotations
 
 import base64
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Unicode white space, as a character class without its brackets.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Distinct words whose ids a Python worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 #: The character that stands for byte 0; the other bytes follow.
 FIRST_CHARACTER = 0x100
 
@@ -71,24 +70,24 @@ class ByteBpe:
         self.split = regex.compile(split)
         # Words with the white space before them.  Their edges are edges of the split pattern too, so each can be split and encoded once.
         self.words = regex.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.sizes = np.array([len(t) for t in self.tokens], np.int64)
         self.offsets = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
 
-    def _learn(self, word: str) -> tuple[int, ...]:
+    def _learn(self, word: str) -> bytes:
         ids: list[int] = []
         for part in self.split.findall(word):
             data = part.encode()
             ids.extend(self.whole.get(data) or self.model.encode(data.decode("latin-1").translate(_BYTES_TO_CHARACTERS)))
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
-        self.known[word] = found = tuple(ids)
+        self.known[word] = found = np.array(ids, np.int32).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
         known, learn = self.known.get, self._learn
-        return np.fromiter(chain.from_iterable([known(w) or learn(w) for w in self.words.findall(text)]), np.int32)
+        return np.frombuffer(b"".join([known(w) or learn(w) for w in self.words.findall(text)]), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the tokens ``ids``."""

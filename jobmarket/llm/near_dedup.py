@@ -38,7 +38,7 @@ BLOCK_MEMBERS = 2000
 #: Bits of the map that tells which texts are wanted.  It is broadcast, and never larger than this.
 WANTED_BITS = 1 << 27
 #: Distinct words whose hashes a task remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(1 << 31, 1 << 32, SAMPLES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
