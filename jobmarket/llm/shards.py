@@ -55,8 +55,8 @@ class WordEncoder:
 
     For such a tokenizer the ids of a text are those of its words in order, so
     every distinct word goes through the tokenizers library once per worker.
-    Special-token strings are case-sensitive, so texts that hold one go through
-    the library whole.
+    The library finds special-token strings in the text as written, so texts
+    that hold one in any case go through it whole, before they are lower-cased.
     """
 
     def __init__(self, path: str):
@@ -65,7 +65,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.vocabulary < 1 << 15 or self.vocabulary <= 50_000 else "<u4")
         self.words: dict[bytes, bytes] = {}
 
@@ -86,10 +86,11 @@ class WordEncoder:
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, self.dtype)
-        if any(s in text for s in self.special):
+        lowered = text.encode().lower()
+        if any(s in lowered for s in self.special):
             return np.frombuffer(self._ids(text), self.dtype)
         known, learn = self.words.get, self._learn
-        return np.frombuffer(b"".join([known(w) or learn(w) for w in _UNITS.findall(text.encode().lower())]), self.dtype)
+        return np.frombuffer(b"".join([known(w) or learn(w) for w in _UNITS.findall(lowered)]), self.dtype)
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -36,6 +36,14 @@ def test_shards_give_back_every_document(spark, scratch):
         start += len(ids)
 
 
+@pytest.mark.parametrize("text", ["<|ENDOFTEXT|>", "a <|EndOfText|> b", "x<|StartOfText|>", "<|endoftext|>"])
+def test_special_strings_count_only_as_written(text):
+    from tokenizers import Tokenizer
+
+    file = path("word_bpe_49k.json")
+    assert shards.WordEncoder(file).encode(text).tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents_give_no_shards(spark, scratch):
     shards.write_token_shards(frame(spark).limit(0), f"{scratch}/none", path("word_bpe_49k.json"), 2)
     assert shards.read_token_shards(spark, f"{scratch}/none").count() == 0
