@@ -58,28 +58,71 @@ class Block:
     main: bool  #: stands in an article or main element
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not in_main:
-        return True
-    if "=" not in attributes or tag in ("html", "body", *MAIN_TAGS):
+@dataclass
+class _Element:
+    """An open or closed block element; ``above`` is the place of the one around it, -1 for none."""
+
+    tag: str
+    above: int
+    aside: bool  #: by its tag
+    named: bool  #: named like an aside
+    main: bool  #: is or stands in an article or main element
+    size: int = 0  #: characters inside, without those in links
+
+
+def _has_aside_name(tag: str, attributes: str) -> bool:
+    if "=" not in attributes or tag in ("html", "body", "main"):
         return False
-    return any(not ASIDE_NAMES.isdisjoint(_PART.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
+    names = ("".join(m).lower() for m in _NAMES.findall(attributes))
+    if tag == "article":  # "comment-body" is a comment, "category-social" is not an aside
+        return any(part and part[0] in ASIDE_NAMES for name in names for part in map(_PART.findall, name.split()))
+    return any(not ASIDE_NAMES.isdisjoint(_PART.findall(name)) for name in names)
+
+
+def _asides(elements: list[_Element], sizes: list[tuple[int, int]]) -> list[bool]:
+    """Which elements are asides or stand in one, given the element of each block and its characters outside links.
+
+    A name like "has-sidebar" doesn't make an aside of an element around the
+    page's article or main element.  That is the first one whose wrappers with
+    such names each hold more than half of the page's text outside links; articles in a list
+    of comments or teasers are not.
+    """
+    if any(e.named and e.tag not in MAIN_TAGS for e in elements):
+        for place, size in sizes:
+            if place >= 0:
+                elements[place].size += size
+        for e in reversed(elements):
+            if e.above >= 0:
+                elements[e.above].size += e.size
+        total = sum(size for _, size in sizes)
+        apart: list[bool] = []
+        for e in elements:
+            apart.append(e.above >= 0 and apart[e.above] or e.aside or e.named and (e.tag in MAIN_TAGS or 2 * e.size <= total))
+        for tag in MAIN_TAGS:
+            place = next((i for i, e in enumerate(elements) if e.tag == tag and not apart[i]), -1)
+            while place >= 0:
+                elements[place].named = False
+                place = elements[place].above
+    found: list[bool] = []
+    for e in elements:
+        found.append(e.above >= 0 and found[e.above] or e.aside or e.named and e.tag not in MAIN_TAGS)
+    return found
 
 
 def blocks(html: str) -> list[Block]:
     """Cut a page into blocks of text, in page order.  Unclosed and stray tags are tolerated."""
     html = _SILENT.sub(" ", html)
-    found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # open block elements: tag, aside, main
+    found: list[tuple[str, int, int]] = []  # text, characters inside links, place of the element
+    elements: list[_Element] = []
+    stack: list[int] = []  # places of the open elements
     parts: list[str] = []
     linked = link = 0
-    aside = main = False
 
     def close():
         nonlocal linked
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                found.append(Block(text, min(linked, len(text)), aside, main))
+                found.append((text, min(linked, len(text)), stack[-1] if stack else -1))
             parts.clear()
         linked = 0
 
@@ -94,22 +137,27 @@ def blocks(html: str) -> list[Block]:
             link = int(not closing)
         elif tag == "br":
             parts.append(" ")
-        elif tag in BLOCK_TAGS or tag in ASIDE_TAGS or not closing and _is_aside(tag, match[3], main) or closing and any(t == tag for t, _, _ in stack):
+        elif (
+            tag in BLOCK_TAGS or tag in ASIDE_TAGS or not closing and _has_aside_name(tag, match[3]) or closing and any(elements[i].tag == tag for i in stack)
+        ):
             close()
             link = 0
             if closing:
-                if any(t == tag for t, _, _ in stack):
-                    while stack.pop()[0] != tag:
+                if any(elements[i].tag == tag for i in stack):
+                    while elements[stack.pop()].tag != tag:
                         pass
             elif tag not in VOID_TAGS and not match[3].endswith("/"):
-                if tag == "p" and stack and stack[-1][0] == "p":  # a paragraph ends where the next begins
+                if tag == "p" and stack and elements[stack[-1]].tag == "p":  # a paragraph ends where the next begins
                     stack.pop()
-                above = stack[-1] if stack else ("", False, False)
-                stack.append((tag, above[1] or _is_aside(tag, match[3], above[2]), above[2] or tag in MAIN_TAGS))
-            aside, main = stack[-1][1:] if stack else (False, False)
+                above = stack[-1] if stack else -1
+                in_main = above >= 0 and elements[above].main
+                aside = tag in ASIDE_TAGS or tag == "header" and not in_main
+                stack.append(len(elements))
+                elements.append(_Element(tag, above, aside, _has_aside_name(tag, match[3]), in_main or tag in MAIN_TAGS))
     parts.append(html[position:])
     close()
-    return found
+    asides = _asides(elements, [(place, len(text) - size) for text, size, place in found])
+    return [Block(text, size, place >= 0 and asides[place], place >= 0 and elements[place].main) for text, size, place in found]
 
 
 def classify(page: list[Block]) -> list[bool]:

@@ -24,6 +24,17 @@ def test_short_blocks_take_their_neighbours_label():
     assert extraction.main_text(page) == "Near the text " + SENTENCE.strip()
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    story, comment = SENTENCE * 3, "This is what a reader has to say about it, and it is not a part of the text. " * 9
+    comments = f"<div id=comments><article class=comment-body><p>{comment}</p></article></div>"
+    for wrapper in ("<div class='layout has-sidebar'>", "<div id=page class=no-sidebar>"):
+        for tag in ("article", "main"):
+            page = f"{wrapper}<div class=sidebar><article><p>{SENTENCE}</p></article></div><{tag}><p>{story}</p></{tag}>{comments}</div>"
+            assert extraction.main_text(page) == story.strip()
+    assert extraction.main_text(f"<div><p>{story}</p></div>{comments}") == story.strip()
+    assert extraction.main_text(f"<article><p>{story}</p></article><div id=comments><article><p>{comment}</p></article></div>") == story.strip()
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "a < b", "</p></div>", "<!-- open", "<script>x", "<article>", "<p class='" * 500, "<div>" * 3000 + "deep"]
     rows = extraction.extract_main_text(spark.createDataFrame([(i, h, 5) for i, h in enumerate(pages)], "id int, html string, text int")).collect()
