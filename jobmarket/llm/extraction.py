@@ -163,36 +163,43 @@ def blocks(html: str) -> list[Block]:
 def classify(page: list[Block]) -> list[bool]:
     """Which blocks are main text.
 
+    Where a page has an article or main element, only blocks inside it can be.
     First pass: blocks in menus, adverts and the like and blocks made of links
-    are not; long blocks with enough stop words are.  Second pass: every other
-    block takes the label of the nearest decided block in the same part of the
-    page, inside or outside the article (of two at the same distance, the one
-    before).  Without one it is text inside an article, and not outside.
+    are not; long blocks with enough stop words are.  If those hold less than
+    half of the text in long blocks, the page's language has no stop words
+    here, and all its long blocks are text.  Second pass: every other block is
+    text inside an article.  Elsewhere it takes the label of the nearest decided
+    block (of two at the same distance, the one before), or is text if no block
+    was found to be.
     """
+    has_main = any(b.main and not b.aside for b in page)
     labels: list[bool | None] = []
-    for block in page:
+    long: list[int] = []
+    for i, block in enumerate(page):
         size = len(block.text)
-        if block.aside or block.linked > LINK_DENSITY * size:
+        if block.aside or has_main and not block.main or block.linked > LINK_DENSITY * size:
             labels.append(False)
-        elif size >= SHORT and (found := _words(block.text)) and sum(w in STOP_WORDS for w in found) >= STOP_DENSITY * len(found):
-            labels.append(True)
-        else:
-            labels.append(None)
+            continue
+        labels.append(None)
+        if size >= SHORT and (found := _words(block.text)):
+            long.append(i)
+            if sum(w in STOP_WORDS for w in found) >= STOP_DENSITY * len(found):
+                labels[i] = True
+    if 2 * sum(len(page[i].text) for i in long if labels[i]) < sum(len(page[i].text) for i in long):
+        for i in long:
+            labels[i] = True
+    if has_main or True not in labels:
+        return [label is not False for label in labels]
     nearest: list[tuple[int, bool] | None] = [None] * len(page)
     for order in (range(len(page)), range(len(page) - 1, -1, -1)):
-        last: dict[bool, tuple[int, bool]] = {}
+        last = None
         for i in order:
-            part = page[i].main
-            if labels[i] is not None:
-                if not page[i].aside:
-                    last[part] = (i, labels[i])
-            elif part in last and (nearest[i] is None or abs(last[part][0] - i) < abs(nearest[i][0] - i)):
-                nearest[i] = last[part]
-    has_main = any(b.main and not b.aside for b in page)
-    return [
-        (block.main or not has_main) and (label if label is not None else near[1] if near else block.main)
-        for label, near, block in zip(labels, nearest, page, strict=True)
-    ]
+            if labels[i] is None:
+                if last and (nearest[i] is None or abs(last[0] - i) < abs(nearest[i][0] - i)):
+                    nearest[i] = last
+            elif not page[i].aside:
+                last = (i, labels[i])
+    return [label if label is not None else near[1] for label, near in zip(labels, nearest, strict=True)]
 
 
 def _words(text: str) -> list[str]:

@@ -35,6 +35,22 @@ def test_wrappers_named_like_asides_keep_the_article():
     assert extraction.main_text(f"<article><p>{story}</p></article><div id=comments><article><p>{comment}</p></article></div>") == story.strip()
 
 
+def test_text_in_languages_without_stop_words():
+    """Made-up paragraphs in Russian, Chinese and Polish."""
+    link = "<p><a href=x>" + "link " * 30 + "</a></p>"
+    for text in ("Сегодня утром жители города увидели первый снег, который лежал на крышах и улицах. ", "今天早上城里的居民看到了今年的第一场雪，" * 5, "Dzisiaj rano mieszkańcy miasta zobaczyli pierwszy śnieg, który leżał na dachach domów. "):
+        text = text.strip()
+        assert extraction.main_text(f"<nav>Menu</nav><p>{text}</p>{link}<p>{text}</p><footer>{text}</footer>") == f"{text} {text}"
+        assert extraction.main_text(f"<p>{text}</p>{link}<p>{text}</p><p>{SENTENCE}</p>") == f"{text} {text} {SENTENCE.strip()}"
+
+
+def test_links_decide_nothing_where_no_text_is_known():
+    link = f"<p><a href=x>{SENTENCE}</a></p>"
+    assert extraction.main_text(f"<article><h1>Title</h1>{link}<p>Short text.</p></article>") == "Title Short text."
+    assert extraction.main_text(f"<article><p>{SENTENCE}</p>{link}<p>Short text.</p></article>") == SENTENCE + "Short text."
+    assert extraction.main_text(f"<h1>Title</h1>{link}<p>Short text.</p>") == "Title Short text."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "a < b", "</p></div>", "<!-- open", "<script>x", "<article>", "<p class='" * 500, "<div>" * 3000 + "deep"]
     rows = extraction.extract_main_text(spark.createDataFrame([(i, h, 5) for i, h in enumerate(pages)], "id int, html string, text int")).collect()
