@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
+from itertools import chain, islice
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -21,6 +23,9 @@ EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff") + bytes.fromhex("0300000000
 _MAGIC = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 _ID = "urn:page:"
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
+#: Digest algorithms that are checked.
+ALGORITHMS = frozenset("md5 sha1 sha224 sha256 sha384 sha512".split())
 
 SALVAGED = (
     "file string, start long, length long, problem string, record_type string, record_id string, url string, date string, "
@@ -88,6 +93,33 @@ def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     return (content, len(data) - len(unpacker.unused_data)) if unpacker.eof else None
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, put together; what comes after a malformed chunk is left out."""
+    parts, at = [], 0
+    while (head := _CHUNK.match(body, at)) and (size := int(head[1], 16)):
+        parts.append(body[head.end() : head.end() + size])
+        at = head.end() + size + 2
+    return b"".join(parts)
+
+
+def _agrees(digest: str, http: bytes, payload: bytes) -> bool:
+    """Whether a payload has the digest, written as ``algorithm:value`` in hex or base 32.
+
+    Digests by unknown algorithms are accepted.  Some writers take the digest
+    of a body in chunks as it was sent, others that of its content.
+    """
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ALGORITHMS:
+        return True
+
+    def same(data: bytes) -> bool:
+        found = hashlib.new(name, data, usedforsecurity=False)
+        return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
+
+    return same(payload) or re.search(rb"^Transfer-Encoding:.*chunked", http, re.I | re.M) is not None and same(_unchunked(payload))
+
+
 def _parse(record: bytes, at: int = 0) -> tuple[dict, int] | None:
     """Header fields with the payload, and the end, of the record at ``at``; None if it breaks its own checks."""
     head = record.find(b"\r\n\r\n", at)
@@ -98,42 +130,64 @@ def _parse(record: bytes, at: int = 0) -> tuple[dict, int] | None:
     end = head + 4 + int(size) if size.isdigit() else -1
     if end < 0 or record[end : end + 4] != b"\r\n\r\n":
         return None
-    http, _, payload = record[head + 4 : end].partition(b"\r\n\r\n")
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha256:")
-    if fields.get("WARC-Type") != "revisit" and digest and hashlib.sha256(payload).hexdigest() != digest:
+    http, payload = b"", record[head + 4 : end]
+    if fields.get("Content-Type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    digest = fields.get("WARC-Payload-Digest", "")
+    if fields.get("WARC-Type") != "revisit" and not _agrees(digest, http, payload):
         return None
     length = re.search(rb"Content-Length: (\d+)", http)
     name = lambda field: unquote(fields[field][1:-1].removeprefix(_ID)) if field in fields else None
     return {
         "record_type": fields.get("WARC-Type"), "record_id": name("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "date": fields.get("WARC-Date"),
-        "payload": payload, "payload_bytes": int(length[1]) if length else len(payload), "payload_digest": digest, "refers_to": name("WARC-Refers-To"),
+        "payload": payload, "payload_bytes": int(length[1]) if length else len(payload), "payload_digest": digest.removeprefix("sha256:"),
+        "refers_to": name("WARC-Refers-To"),
     }, end + 4
 
 
+def _records(content: bytes):
+    """Yield the valid records of an unpacked member, and None for each stretch of other bytes."""
+    at = gap = 0
+    while 0 <= at < len(content):
+        if parsed := _parse(content, at):
+            if gap < at:
+                yield None
+            yield parsed[0]
+            at = gap = parsed[1]
+        else:
+            at = content.find(b"WARC/", at + 1)
+    if gap < len(content):
+        yield None
+
+
 def salvage(data: bytes):
     """Yield (start, length, record or None) for a whole archive file.
 
-    Records may be compressed one by one or plain.  Where a record fails its
-    checks, the reader goes on at the next gzip member or version line that
-    begins a valid record; the bytes between are yielded once, without a record.
+    Records may be compressed one by one, several to a gzip member, or plain.
+    Where a record fails its checks, the reader goes on at the next gzip member
+    or version line that begins a valid record; the bytes between are yielded
+    once, without a record.  All that a member holds, and each stretch of it
+    without a record, has the start and length of the member.
     """
     at, gap = 0, None
     while at < len(data):
-        found = None
+        end, records = None, iter(())
         if data.startswith(_MAGIC, at):
             if member := _member(data, at):
-                content, end = member
-                parsed = _parse(content) if content else None
-                found = (parsed[0] if parsed else None, end) if parsed or not content else None
-        elif data.startswith(b"WARC/", at):
-            found = _parse(data, at)
-        if found:
-            if gap is not None and found[0]:  # an empty member alone doesn't end a gap
-                yield gap, at - gap, None
-                gap = None
-            if found[0]:
-                yield at, found[1] - at, found[0]
-            at = found[1]
+                content, stop = member
+                records = _records(content)
+                opening = list(islice(records, 2))  # one of them is a record if the member has any
+                if any(opening) or not content:
+                    end, records = stop, chain(opening, records)
+        elif data.startswith(b"WARC/", at) and (parsed := _parse(data, at)):
+            end, records = parsed[1], iter([parsed[0]])
+        if end is not None:
+            for record in records:
+                if gap is not None:  # an empty member alone doesn't end a gap
+                    yield gap, at - gap, None
+                    gap = None
+                yield at, end - at, record
+            at = end
             continue
         gap = at if gap is None else gap
         following = [i for i in (data.find(_MAGIC, at + 1), data.find(b"WARC/", at + 1)) if i > 0]

@@ -92,6 +92,39 @@ def test_damaged_archives_lose_only_damaged_records():
     assert len(list(warc.salvage(b""))) == 0
 
 
+def foreign(payload, digest, http="HTTP/1.1 200 OK\r\n\r\n", kind="application/http; msgtype=response"):
+    """A made-up record as other programs write them."""
+    block = http.encode() + payload
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: {kind}\r\nWARC-Payload-Digest: {digest}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_digests_are_checked_by_the_algorithm_they_name():
+    import base64
+    import hashlib
+
+    base32, chunked = "sha1:" + base64.b32encode(hashlib.sha1(b"abc").digest()).decode(), "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    good = [
+        foreign(b"abc", base32), foreign(b"abc", "md5:900150983cd24fb0d6963f7d28e17f72"), foreign(b"abc", "other:1"), foreign(b"abc", base32, "", "text/plain"),
+        foreign(b"1\r\na\r\n2\r\nbc\r\n0\r\n\r\n", base32, chunked),
+    ]
+    assert all(r for *_, r in warc.salvage(b"".join(good))) and len(list(warc.salvage(b"".join(good)))) == len(good)
+    assert [r for *_, r in warc.salvage(foreign(b"abd", base32))] == [None]
+
+
+def test_members_with_several_records():
+    import gzip
+
+    first, second, wrong = foreign(b"first", "x:1"), foreign(b"second", "x:1"), foreign(b"third", "md5:0")
+    for parts, expected in (
+        ([first, second], [b"first", b"second"]), ([first, wrong, second], [b"first", None, b"second"]), ([wrong, first], [None, b"first"]), ([first, b"left over"], [b"first", None]),
+    ):
+        member = gzip.compress(b"".join(parts))
+        found = list(warc.salvage(member + warc.EMPTY_MEMBER + gzip.compress(second)))
+        assert [r and r["payload"] for *_, r in found] == [*expected, b"second"]
+        assert {(start, length) for start, length, _ in found[:-1]} == {(0, len(member))}
+
+
 def test_languages_of_unseen_documents(spark):
     """Texts drawn from two made-up vocabularies with words in common."""
     rng = random.Random(2)
