@@ -25,7 +25,7 @@ def without_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it."""
+    """Drop documents without a language: no text, no letter in it, or nothing that occurs in the labelled documents."""
     model = language_id.train(docs)
     return language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 

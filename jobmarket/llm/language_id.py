@@ -41,14 +41,15 @@ class LanguageModel:
     word_scores: np.ndarray
     gram_scores: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean score of the longest n-grams of an unseen word that the model knows."""
+    def unseen(self, word: str) -> np.ndarray | None:
+        """Mean score of the longest n-grams of an unseen word that the model knows, None if it knows none with a letter."""
         marked = f"^{word}$"
         for n in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-            known = [k for i in range(len(marked) - n + 1) if (k := self.grams.get(marked[i : i + n])) is not None]
+            letters = marked if n > 1 else word
+            known = [k for i in range(len(letters) - n + 1) if (k := self.grams.get(letters[i : i + n])) is not None]
             if known:
                 return self.gram_scores[known].mean(0)
-        return np.zeros(len(self.languages), np.float32)
+        return None
 
 
 def _scores(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
@@ -106,8 +107,8 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Predict the language of every whole text.
 
-    Adds ``lang_pred`` (a learned language, or ``und`` where the text is null
-    or has no letter) and ``score`` (0 to 1, the prediction's share of the
+    Adds ``lang_pred`` (a learned language, or ``und`` where the text is null,
+    has no letter or no word or n-gram that the model knows) and ``score`` (0 to 1, the prediction's share of the
     evidence) to the columns ``keep`` (default: all).  Only the text is read
     for a prediction.  An input column named like a result is replaced.
     """
@@ -118,15 +119,19 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", k
         known = model.words
         scores, size = model.word_scores, len(model.word_scores)
         unseen: dict[str, int] = {}
-        extra = np.zeros((1024, len(model.languages)), np.float32)
+        extra = np.zeros((1024, len(model.languages)), np.float32)  # the first row is for words of which the model knows nothing
 
         def place(word: str) -> int:
             nonlocal extra
             if (k := unseen.get(word)) is None:
-                if len(unseen) >= len(extra):
+                k, found = len(unseen) + 1, model.unseen(word)
+                if k >= len(extra):
                     extra = np.concatenate([extra, np.zeros_like(extra)])
-                k = unseen[word] = len(unseen)
-                extra[k] = model.unseen(word)
+                if found is None:
+                    k = 0
+                else:
+                    extra[k] = found
+                unseen[word] = k
             return size + k
 
         def function(texts):
@@ -135,11 +140,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", k
                 unseen.clear()
             for text in texts:
                 found = words(text) if text else []
-                if not any(c.isalpha() for w in found for c in w):
+                places = np.array([k if (k := known.get(w)) is not None else place(w) for w in found], np.int64)
+                if (places == size).all() or not any(c.isalpha() for w in found for c in w):
                     labels.append(UNDETERMINED)
                     shares.append(0.0)
                     continue
-                places = np.array([k if (k := known.get(w)) is not None else place(w) for w in found])
                 old = places < size
                 total = scores[places[old]].sum(0, dtype=np.float64) + extra[places[~old] - size].sum(0, dtype=np.float64)
                 odds = np.exp(total - total.max())
