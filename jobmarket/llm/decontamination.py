@@ -105,13 +105,13 @@ def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _passes(benchmark: DataFrame, id_column: str, text_column: str, most: int):
-    """The items in groups of bounded size."""
+    """The items in groups of bounded size, each read when it is asked for."""
     items = benchmark.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text")).where(F.length("text") > 0)
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-size // most)
-    for k in range(count):
-        part = items if count == 1 else items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == k)
-        yield [(r["id"] or "", r["text"]) for r in part.toLocalIterator()]
+    for k in range(max(count, 1)):
+        part = items if count <= 1 else items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == k)
+        yield lambda part=part: [(r["id"] or "", r["text"]) for r in part.toLocalIterator()]
 
 
 def find_contamination(
@@ -135,11 +135,10 @@ def find_contamination(
     found = docs.select(*dict.fromkeys([*kept, text_column])).withColumns(
         {"n_words": F.lit(0).cast("long"), "spans": F.array().cast(SPANS["spans"].dataType), "items": F.array().cast("array<string>")}
     )
-    groups = list(_passes(benchmark, item_id_column, item_text_column, pass_characters)) or [[]]
-    for k, items in enumerate(groups):
-        if k:  # one pass at a time, so that a worker holds the patterns of one
+    for k, items in enumerate(_passes(benchmark, item_id_column, item_text_column, pass_characters)):
+        if k:  # one pass at a time, so that the driver and each worker hold the items of one
             found = written(found)
-        found = _search(found, text_column, items, window)
+        found = _search(found, text_column, items(), window)
     return found.select(*kept, *ARROW_SPANS)
 
 

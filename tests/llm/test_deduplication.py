@@ -96,6 +96,19 @@ def test_contamination_equals_brute_force(spark):
         assert got == sorted((i, *brute_hits(t, items, 4)) for i, t in rows)
 
 
+def test_a_pass_is_read_after_the_one_before_has_ended(spark, monkeypatch):
+    benchmark, steps = spark.createDataFrame([(k, f"a b {k}") for k in range(20)], "item_id long, text string"), []
+
+    def noted(name, function):
+        return lambda *args: (steps.append(name), function(*args))[1]
+
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", noted("read", type(benchmark).toLocalIterator))
+    monkeypatch.setattr(decontamination, "written", noted("search", decontamination.written))
+    found = decontamination.find_contamination(frame(spark, [(1, "a b 7 a b 12")]), benchmark, pass_characters=50)
+    assert steps == ["read", "search", "read", "search", "read"]
+    assert [r["items"] for r in found.collect()] == [["12", "7"]]
+
+
 def test_empty_benchmark_leaves_documents_clean(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.find_contamination(frame(spark, [(1, "a b c")]), benchmark)
