@@ -28,10 +28,8 @@ from pyspark.sql.window import Window
 BLOCK_TOKENS = 1 << 20
 #: A pair must occur this often in a block to be worth a rule.
 LEAST_USES = 64
-#: Symbols considered in one replacement round, most frequent first.
-ROUND_SYMBOLS = 1023
-#: Rounds end when one of them removes less than this share of the sequence.
-LEAST_GAIN = 0.02
+#: Pairs are first counted in this many bins, a power of two; only pairs in well-filled bins are counted one by one.
+PAIR_BINS = 1 << 18
 #: Distinct words whose ids a Python worker remembers.
 CACHED_WORDS = 1_500_000
 
@@ -107,45 +105,38 @@ def compress(symbols: np.ndarray, last: np.ndarray, first_rule: int, most_rules:
     """Re-Pair over one block: the shortened sequence and the rules, one pair per row.
 
     ``last`` marks the final token of each document; no rule spans two
-    documents.  Each round counts the pairs among the most frequent symbols
-    and replaces all pairs with enough uses, the leftmost first where two
-    overlap.
+    documents.  Each round counts all pairs and replaces those with enough
+    uses, the leftmost first where two overlap.  Rounds end when no pair has
+    enough uses or there are ``most_rules`` rules.
     """
     sequence, last = symbols.astype(np.int32), last.copy()
     rules = np.empty((0, 2), np.int32)
-    side = ROUND_SYMBOLS + 1
     while len(sequence) > 1 and len(rules) < most_rules:
-        uses = np.bincount(sequence)
-        common = np.argsort(uses)[::-1][:ROUND_SYMBOLS]
-        common = common[uses[common] > 0]
-        rank = np.full(len(uses), ROUND_SYMBOLS, np.int32)
-        rank[common] = np.arange(len(common), dtype=np.int32)
-        ranked = rank[sequence]
-        pairs = ranked[:-1] * side + ranked[1:]
-        pairs[last[:-1]] = side * side - 1
-        counts = np.bincount(pairs, minlength=side * side).reshape(side, side)
-        counts[ROUND_SYMBOLS, :] = counts[:, ROUND_SYMBOLS] = 0
-        counts = counts.ravel()
+        bins = (sequence[:-1] * np.int32(40503) + sequence[1:]) & np.int32(PAIR_BINS - 1)
+        places = np.flatnonzero((np.bincount(bins, minlength=PAIR_BINS) >= LEAST_USES)[bins] & ~last[:-1])
+        pairs = sequence[places].astype(np.int64) << 32 | sequence[places + 1]
+        ordered = np.sort(pairs)
+        begins = np.flatnonzero(np.diff(ordered, prepend=-1))
+        counts = np.diff(begins, append=len(ordered))
         chosen = np.flatnonzero(counts >= LEAST_USES)
-        chosen = chosen[np.argsort(counts[chosen])[::-1]][: most_rules - len(rules)]
+        if len(chosen) > most_rules - len(rules):
+            chosen = np.sort(chosen[np.argsort(counts[chosen])[::-1][: most_rules - len(rules)]])
         if not len(chosen):
             break
-        symbol = np.zeros(side * side, np.int32)
-        symbol[chosen] = first_rule + len(rules) + np.arange(len(chosen), dtype=np.int32)
-        new = symbol[pairs]
-        at = np.flatnonzero(new)
-        begins = np.ones(len(at), bool)
-        begins[1:] = np.diff(at) != 1
-        at = at[(at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0]
-        rules = np.concatenate([rules, np.stack([common[chosen // side], common[chosen % side]], 1).astype(np.int32)])
-        before = len(sequence)
-        sequence[at] = new[at]
+        replaced = ordered[begins[chosen]]
+        rule = np.minimum(np.searchsorted(replaced, pairs), len(replaced) - 1)
+        found = replaced[rule] == pairs
+        at, new = places[found], (first_rule + len(rules) + rule[found]).astype(np.int32)
+        starts = np.ones(len(at), bool)
+        starts[1:] = np.diff(at) != 1
+        taken = (at - np.maximum.accumulate(np.where(starts, at, 0))) % 2 == 0
+        at, new = at[taken], new[taken]
+        rules = np.concatenate([rules, np.stack([replaced >> 32, replaced & 0xFFFFFFFF], 1).astype(np.int32)])
+        sequence[at] = new
         last[at] = last[at + 1]
-        stays = np.ones(before, bool)
+        stays = np.ones(len(sequence), bool)
         stays[at + 1] = False
         sequence, last = sequence[stays], last[stays]
-        if before - len(sequence) < LEAST_GAIN * before:
-            break
     return sequence, rules
 
 

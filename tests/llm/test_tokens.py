@@ -63,6 +63,16 @@ def test_grammar_decodes_any_range():
         assert block.decode(start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_no_frequent_pair_is_left_without_a_rule():
+    rng = np.random.default_rng(2)
+    ids = np.stack([rng.permutation(np.repeat(np.arange(0, 4000, 2), 70)), np.zeros(140_000, int)], 1)
+    ids[:, 1] = ids[:, 0] + 1  # 2,000 pairs with 70 uses each
+    last = np.zeros(ids.size, bool)
+    last[-1] = True
+    symbols, rules = shards.compress(ids.ravel().astype("<u2"), last, 4000, 10_000)
+    assert len(symbols) == len(ids) and len(rules) == 2000
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     import tiktoken
 
