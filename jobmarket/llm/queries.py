@@ -7,12 +7,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmarket.llm import byte_bpe, chat, decontamination, exact_dedup, extraction, language_id, near_dedup, shards, token_counts, warc
+from jobmarket.llm import (
+    byte_bpe,
+    chat,
+    decontamination,
+    divergence,
+    exact_dedup,
+    extraction,
+    language_id,
+    near_dedup,
+    packing,
+    shards,
+    token_counts,
+    vector_codes,
+    warc,
+)
+from jobmarket.llm.storage import written
 from jobmarket.session import shared_work_dir
 
 #: Documents with more tokens than this don't fit a context window.
 CONTEXT_TOKENS = 4096
 END_ID = 2
+#: Closes each document in packed sequences.
+PACKED_END_ID = 1
 
 
 def tokenizer_file(name: str) -> str:
@@ -109,3 +126,26 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         sha256(loss).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the training sequences."""
+    sequences = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), PACKED_END_ID)
+    pieces = sequences.select("sequence_id", "tokens", F.explode("pieces").alias("p"))
+    ids = F.substring("tokens", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
+    return pieces.select("p.doc_id", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, how far its words are from every other source's of the language, and which terms are typical of it."""
+    return divergence.audit_sources(table(spark, tables_dir, "documents"))
+
+
+def vector_codes_and_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight codes, with its error and that of all embeddings with its label."""
+    coded, books = vector_codes.compress_vectors(table(spark, tables_dir, "embeddings"))
+    coded = written(coded)
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    )
