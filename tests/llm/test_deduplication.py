@@ -65,13 +65,24 @@ def test_near_duplicates_of_nothing(spark):
 def test_exact_copies(spark):
     rows = [(1, "Abc"), (2, "abC"), (3, "abc "), (4, None), (5, ""), (6, "É"), (7, "é"), (8, "x" * 200_000), (9, "X" * 200_000), (9, "X" * 200_000)]
     for keep, expected in (("smallest", {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 8}), ("largest", {1: 2, 2: 2, 3: 3, 4: 5, 5: 5, 6: 6, 7: 7, 8: 9, 9: 9})):
-        found = exact_dedup.equal_texts(frame(spark, rows), keep=keep, runs=2).collect()
+        found = exact_dedup.equal_texts(frame(spark, rows), keep=keep, run_copies=1).collect()
         assert len(found) == len(rows)
         assert {r["doc_id"]: r["keep_id"] for r in found} == expected
         assert {r["group_size"] for r in found if r["doc_id"] >= 8} == {3}
         assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in found)
 
 
+def test_exact_copies_of_a_frequent_text(spark):
+    draw = random.Random(2)
+    rows = [(k, draw.choice(["hot", "HOT", "Hot", f"text {draw.randrange(40)}", f"Text {draw.randrange(40)}"])) for k in range(600)]
+    groups = {}
+    for k, text in rows:
+        groups.setdefault(text.lower(), []).append(k)
+    found = exact_dedup.equal_texts(frame(spark, rows), run_copies=50).collect()
+    expected = {(k, min(same), len(same), k == min(same)) for same in groups.values() for k in same}
+    assert {tuple(r)[:4] for r in found} == expected and len(found) == len(rows)
+
+
 def brute_hits(text, items, window):
     words, hit, found = decontamination.split_words(text or ""), set(), set()
     for item, passage in items:
