@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobmarket.llm.batches import accepted_by, slices
 from jobmarket.llm.storage import written
 
 WINDOW_WORDS = 10
@@ -142,6 +143,30 @@ def find_contamination(
     return found.select(*kept, *ARROW_SPANS)
 
 
+def without_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_column: str = "text",
+    item_id_column: str = "item_id",
+    item_text_column: str = "text",
+    window: int = WINDOW_WORDS,
+    pass_characters: int = PASS_CHARACTERS,
+) -> DataFrame:
+    """The rows whose text holds no benchmark window; null texts and all rows beside an empty benchmark stay."""
+    clean = docs
+    for k, read in enumerate(_passes(benchmark, item_id_column, item_text_column, pass_characters)):
+        if k:
+            clean = written(clean)
+        shared = docs.sparkSession.sparkContext.broadcast(read())
+
+        def setup(shared=shared):
+            patterns = Patterns(shared.value, window)
+            return lambda texts: [not text or not patterns.find(text)[1] for text in texts]
+
+        clean = clean.where(accepted_by(text_column, setup))
+    return clean
+
+
 def _search(found: DataFrame, text_column: str, items: list[tuple[str, str]], window: int) -> DataFrame:
     """One pass: add the occurrences of ``items`` to those found before."""
     shared = found.sparkSession.sparkContext.broadcast(items)
@@ -149,7 +174,7 @@ def _search(found: DataFrame, text_column: str, items: list[tuple[str, str]], wi
 
     def run(batches):
         patterns = Patterns(shared.value, window)
-        for batch in batches:
+        for batch in slices(batches):
             counts, spans, names = [], [], []
             before = zip(batch.column("spans"), batch.column("items"), strict=True)
             for text, (old_spans, old_items) in zip(batch.column(text_column), before, strict=True):

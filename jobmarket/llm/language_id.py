@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.batches import map_column
+from jobmarket.llm.batches import accepted_by, map_column
 
 #: Labelled documents per language that a model is fitted on, drawn at random when there are more.
 DOCUMENTS_PER_LANGUAGE = 1000
@@ -21,7 +21,7 @@ LEAST_COUNT = 3
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 #: Unseen words whose scores a task remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -68,12 +68,13 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
 
     At most about ``per_language`` documents of each language are used, so the
     model's size is bounded whatever the size of the table.  Their words are
-    counted by Spark.  Rows without text or language are ignored.
+    counted by Spark.  Rows without text or language are ignored; without any
+    others the model knows no language.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], {}, {}, np.empty((0, 0), np.float32), np.empty((0, 0), np.float32))
     sample = rows.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in sizes.items()}, seed)
 
     def count(batches):
@@ -104,54 +105,68 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     return LanguageModel(languages, known_words, known_grams, word_scores, gram_scores)
 
 
+class Identifier:
+    """Predicts languages with a model and remembers the scores of words that the model doesn't hold."""
+
+    def __init__(self, model: LanguageModel):
+        self.model, self.unseen = model, {}
+        # The first row is for words of which the model knows nothing.
+        self.extra = np.zeros((1024, len(model.languages)), np.float32)
+
+    def _place(self, word: str) -> int:
+        """Where the scores of an unseen word stand, counted after those of the model's words."""
+        if (k := self.unseen.get(word)) is None:
+            k, found = len(self.unseen) + 1, self.model.unseen(word)
+            if k >= len(self.extra):
+                self.extra = np.concatenate([self.extra, np.zeros_like(self.extra)])
+            if found is None:
+                k = 0
+            else:
+                self.extra[k] = found
+            self.unseen[word] = k
+        return len(self.model.word_scores) + k
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, score and whether the model knows anything in the text."""
+        found = words(text) if text and self.model.languages else []
+        if not any(c.isalpha() for w in found for c in w):
+            return UNDETERMINED, 0.0, False
+        if len(self.unseen) > CACHED_WORDS:
+            self.unseen.clear()
+        known, scores = self.model.words, self.model.word_scores
+        places = np.array([k if (k := known.get(w)) is not None else self._place(w) for w in found], np.int64)
+        old = places < len(scores)
+        total = scores[places[old]].sum(0, dtype=np.float64) + self.extra[places[~old] - len(scores)].sum(0, dtype=np.float64)
+        odds = np.exp(total - total.max())
+        return self.model.languages[int(total.argmax())], float(1 / odds.sum()), bool((places != len(scores)).any())
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Predict the language of every whole text.
 
-    Adds ``lang_pred`` (a learned language, or ``und`` where the text is null,
-    has no letter or no word or n-gram that the model knows) and ``score`` (0 to 1, the prediction's share of the
-    evidence) to the columns ``keep`` (default: all).  Only the text is read
-    for a prediction.  An input column named like a result is replaced.
+    Adds ``lang_pred`` and ``score`` (0 to 1, the prediction's share of the
+    evidence) to the columns ``keep`` (default: all).  The prediction is always
+    a learned language, with a low score where the model knows no word and no
+    n-gram of the text.  It is ``und`` only for a text that is null or has no
+    letter, or if no language was learned.  Only the text is read for a
+    prediction, so rows with equal texts get the same one.  An input column
+    named like a result is replaced.  An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def setup():
-        model = shared.value
-        known = model.words
-        scores, size = model.word_scores, len(model.word_scores)
-        unseen: dict[str, int] = {}
-        extra = np.zeros((1024, len(model.languages)), np.float32)  # the first row is for words of which the model knows nothing
-
-        def place(word: str) -> int:
-            nonlocal extra
-            if (k := unseen.get(word)) is None:
-                k, found = len(unseen) + 1, model.unseen(word)
-                if k >= len(extra):
-                    extra = np.concatenate([extra, np.zeros_like(extra)])
-                if found is None:
-                    k = 0
-                else:
-                    extra[k] = found
-                unseen[word] = k
-            return size + k
-
-        def function(texts):
-            labels, shares = [], []
-            if len(unseen) > CACHED_WORDS:
-                unseen.clear()
-            for text in texts:
-                found = words(text) if text else []
-                places = np.array([k if (k := known.get(w)) is not None else place(w) for w in found], np.int64)
-                if (places == size).all() or not any(c.isalpha() for w in found for c in w):
-                    labels.append(UNDETERMINED)
-                    shares.append(0.0)
-                    continue
-                old = places < size
-                total = scores[places[old]].sum(0, dtype=np.float64) + extra[places[~old] - size].sum(0, dtype=np.float64)
-                odds = np.exp(total - total.max())
-                labels.append(model.languages[int(total.argmax())])
-                shares.append(float(1 / odds.sum()))
-            return labels, shares
-
-        return function
+        identifier = Identifier(shared.value)
+        return lambda texts: list(zip(*(identifier.predict(t)[:2] for t in texts), strict=True))
 
     return map_column(docs, text_column, setup, "lang_pred string, score double", docs.columns if keep is None else keep)
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows whose text has a word or n-gram that the model knows; null and letterless texts have none."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def setup():
+        identifier = Identifier(shared.value)
+        return lambda texts: [identifier.predict(t)[2] for t in texts]
+
+    return docs.where(accepted_by(text_column, setup))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.llm.batches import WordCache, slices
 from jobmarket.llm.storage import written
 from jobmarket.operators.components import connected_components
 
@@ -37,8 +38,6 @@ MOST_DIFFERENT_BITS = 90
 BLOCK_MEMBERS = 2000
 #: Bits of the map that tells which texts are wanted.  It is broadcast, and never larger than this.
 WANTED_BITS = 1 << 27
-#: Distinct words whose hashes a task remembers.
-CACHED_WORDS = 400_000
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(1 << 31, 1 << 32, SAMPLES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -71,13 +70,10 @@ class Signer:
     """Hashes shingle sets and draws their MinHash samples."""
 
     def __init__(self, size: int):
-        self.size, self.words = size, {}
+        self.size, self.words = size, WordCache()
 
     def _learn(self, word: bytes) -> int:
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        self.words[word] = h = xxhash.xxh3_64_intdigest(word) | 1
-        return h
+        return self.words.keep(word, xxhash.xxh3_64_intdigest(word) | 1)
 
     def hashes(self, text: str) -> np.ndarray:
         """Sorted distinct 64-bit hashes of the shingles."""
@@ -105,7 +101,7 @@ def signatures(docs: DataFrame, id_column: str, text_column: str, size: int) ->
 
     def run(batches):
         signer = Signer(size)
-        for batch in batches:
+        for batch in slices(batches):
             counts, digests, samples = [], [], np.zeros((batch.num_rows, SAMPLES), np.uint64)
             for i, text in enumerate(batch.column("text")):
                 hashes = signer.hashes(text.as_py() or "")
@@ -163,8 +159,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: st
     )
 
     def run(batches):
-        for batch in batches:
-            similar, last, last_set = [], None, set()
+        last, last_set = None, set()
+        for batch in slices(batches):
+            similar = []
             for a, b in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
                 x, text = shingle_set(a.as_py() or "", size), b.as_py() or ""
                 if text != last:
@@ -182,7 +179,7 @@ def _links_across(left: DataFrame, right: DataFrame, docs: DataFrame, id_column:
 
     def hashed(batches):
         signer = Signer(size)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [(signer.hashes(t.as_py() or "") >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "hashes"])
 

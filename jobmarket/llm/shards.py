@@ -24,14 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from jobmarket.llm.batches import WordCache
+
 #: A block is closed when it holds this many tokens; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 20
 #: A pair must occur this often in a block to be worth a rule.
 LEAST_USES = 64
 #: Pairs are first counted in this many bins, a power of two; only pairs in well-filled bins are counted one by one.
 PAIR_BINS = 1 << 18
-#: Distinct words whose ids a Python worker remembers.
-CACHED_WORDS = 1_500_000
+#: Bytes that a worker's cache of word ids takes.
+WORD_BYTES = 160_000_000
 
 #: Letters a-z and À-ÿ in UTF-8, without the signs × and ÷.
 _LETTERS = rb"[a-z\xc3\x80-\x96\x98-\xb6\xb8-\xbf]+"
@@ -65,7 +67,7 @@ class WordEncoder:
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.vocabulary < 1 << 15 or self.vocabulary <= 50_000 else "<u4")
-        self.words: dict[bytes, bytes] = {}
+        self.words = WordCache(WORD_BYTES)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -76,10 +78,7 @@ class WordEncoder:
             ids = np.array([t.id for t in self.tokenizer.model.tokenize(units)], self.dtype).tobytes()
         else:
             ids = self._ids(word.decode())
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        self.words[word] = ids
-        return ids
+        return self.words.keep(word, ids, len(ids))
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
