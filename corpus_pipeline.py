@@ -25,9 +25,14 @@ def without_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, no letter in it, or nothing that occurs in the labelled documents."""
+    """Drop documents without a language: no text, no letter in it, or nothing that occurs in the labelled documents.
+
+    If no document is labelled, there is nothing to tell languages by, and all documents with a letter stay.
+    """
     model = language_id.train(docs)
-    return language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.with_known_language(docs, model)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +47,12 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return decontamination.find_contamination(docs, table(spark, sf_dir, "benchmark")).where(F.size("spans") == 0).select(docs.columns)
+    return decontamination.without_contamination(docs, table(spark, sf_dir, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, checked by decoding them."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks, keep=["doc_id", "text"]), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", F.when(same, F.col("token_ids")).otherwise(F.raise_error("token ids don't decode to the text")).alias("token_ids"))
+    return byte_bpe.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), keep=["doc_id"], check=True)
 
 
 STAGES = [

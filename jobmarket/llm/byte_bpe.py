@@ -15,14 +15,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from jobmarket.llm.batches import map_column
+from jobmarket.llm.batches import WordCache, map_column
 
 #: How a text is cut before merging; no token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode white space, as a character class without its brackets.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
-#: Distinct words whose ids a Python worker remembers.
-CACHED_WORDS = 400_000
+#: Bytes that a worker's cache of word ids takes.
+WORD_BYTES = 64_000_000
 #: The character that stands for byte 0; the other bytes follow.
 FIRST_CHARACTER = 0x100
 
@@ -70,7 +70,7 @@ class ByteBpe:
         self.split = regex.compile(split)
         # Words with the white space before them.  Their edges are edges of the split pattern too, so each can be split and encoded once.
         self.words = regex.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache(WORD_BYTES)
         self.sizes = np.array([len(t) for t in self.tokens], np.int64)
         self.offsets = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
@@ -80,10 +80,7 @@ class ByteBpe:
         for part in self.split.findall(word):
             data = part.encode()
             ids.extend(self.whole.get(data) or self.model.encode(data.decode("latin-1").translate(_BYTES_TO_CHARACTERS)))
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        self.known[word] = found = np.array(ids, np.int32).tobytes()
-        return found
+        return self.known.keep(word, np.array(ids, np.int32).tobytes(), 4 * len(ids))
 
     def encode(self, text: str) -> np.ndarray:
         known, learn = self.known.get, self._learn
@@ -106,11 +103,12 @@ def codec(path: str) -> ByteBpe:
     return _codecs[path]
 
 
-def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", keep: list[str] | None = None, check: bool = False) -> DataFrame:
     """Add ``token_ids`` of every whole text to the columns ``keep`` (default: all).
 
     A null text counts as empty and has no ids.  Strings that look like special
-    tokens are ordinary text.
+    tokens are ordinary text.  With ``check`` all ids are decoded again, and the
+    job stops with an error should they not give back the text.
     """
 
     def setup():
@@ -118,6 +116,8 @@ def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", keep: li
 
         def function(texts):
             parts = [bpe.encode(t or "") for t in texts]
+            if check and any(bpe.decode(ids) != (t or "").encode() for ids, t in zip(parts, texts, strict=True)):
+                raise ValueError("token ids don't decode to the text")
             offsets = np.zeros(len(parts) + 1, np.int32)
             np.cumsum([len(p) for p in parts], out=offsets[1:])
             return (pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts) if parts else [], pa.int32())),)
