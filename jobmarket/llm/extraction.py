@@ -42,8 +42,9 @@ STOP_DENSITY = 0.2
 #: Share of characters inside links from which a block is a list of links.
 LINK_DENSITY = 0.5
 
-_SILENT = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>", re.S | re.I)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>""")
+# Unclosed tags and quotes are given up after some thousand characters, so that a page full of them takes no longer than others.
+_SILENT = re.compile(rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]{{0,20000}}+>.*?(?:</\1\s*>|\Z)|<[!?][^>]{{0,20000}}+>", re.S | re.I)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]{0,100}+)((?:[^<>"']++|"[^"]{0,20000}"|'[^']{0,20000}'|["'<]){0,300}+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PART = re.compile(r"[a-z]+")
 
@@ -167,10 +168,11 @@ def classify(page: list[Block]) -> list[bool]:
     First pass: blocks in menus, adverts and the like and blocks made of links
     are not; long blocks with enough stop words are.  If those hold less than
     half of the text in long blocks, the page's language has no stop words
-    here, and all its long blocks are text.  Second pass: every other block is
-    text inside an article.  Elsewhere it takes the label of the nearest decided
-    block (of two at the same distance, the one before), or is text if no block
-    was found to be.
+    here, and all its long blocks are text.  Second pass: every other block
+    takes the label of the nearest decided block (of two at the same distance,
+    the one before), or is text if no block was found to be.  Inside an article
+    links decide less: a block there is left out only between two blocks of
+    links, without a block of text nearer on either side.
     """
     has_main = any(b.main and not b.aside for b in page)
     labels: list[bool | None] = []
@@ -188,18 +190,27 @@ def classify(page: list[Block]) -> list[bool]:
     if 2 * sum(len(page[i].text) for i in long if labels[i]) < sum(len(page[i].text) for i in long):
         for i in long:
             labels[i] = True
-    if has_main or True not in labels:
+    if True not in labels:
         return [label is not False for label in labels]
-    nearest: list[tuple[int, bool] | None] = [None] * len(page)
-    for order in (range(len(page)), range(len(page) - 1, -1, -1)):
-        last = None
-        for i in order:
-            if labels[i] is None:
-                if last and (nearest[i] is None or abs(last[0] - i) < abs(nearest[i][0] - i)):
-                    nearest[i] = last
-            elif not page[i].aside:
-                last = (i, labels[i])
-    return [label if label is not None else near[1] for label, near in zip(labels, nearest, strict=True)]
+    deciding = [label if not block.aside and (block.main or not has_main) else None for block, label in zip(page, labels, strict=True)]
+    before, after = _decided(deciding), _decided(deciding[::-1])[::-1]
+    decided = []
+    for label, (far_before, text_before), (far_after, text_after) in zip(labels, before, after, strict=True):
+        if label is None:
+            label = text_before or text_after if has_main else text_after if far_after < far_before else text_before
+        decided.append(label)
+    return decided
+
+
+def _decided(labels: list[bool | None]) -> list[tuple[float, bool]]:
+    """For each block how far the last decided one before it is, and its label; before the first one there is text, infinitely far."""
+    found, distance, last = [], float("inf"), True
+    for label in labels:
+        distance += 1
+        found.append((distance, last))
+        if label is not None:
+            distance, last = 0, label
+    return found
 
 
 def _words(text: str) -> list[str]:
