@@ -20,6 +20,8 @@ FILE_RECORDS = 1000
 DATE = "2024-01-01T00:00:00Z"
 #: An empty gzip member.  It separates records in a file and adds nothing to what a reader sees.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff") + bytes.fromhex("03000000000000000000")
+#: Compressed bytes that are unpacked at once.
+PIECE = 1 << 16
 _MAGIC = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 _ID = "urn:page:"
@@ -85,12 +87,15 @@ def write_warc(
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content and end of the gzip member at ``at``, or None if it is damaged."""
-    unpacker = zlib.decompressobj(31)
+    unpacker, parts, view = zlib.decompressobj(31), [], memoryview(data)
+    end = at
     try:
-        content = unpacker.decompress(memoryview(data)[at:])
+        while end < len(data) and not unpacker.eof:  # in pieces, as what is left over is copied
+            parts.append(unpacker.decompress(view[end : end + PIECE]))
+            end = min(end + PIECE, len(data))
     except zlib.error:
         return None
-    return (content, len(data) - len(unpacker.unused_data)) if unpacker.eof else None
+    return (b"".join(parts), end - len(unpacker.unused_data)) if unpacker.eof else None
 
 
 def _unchunked(body: bytes) -> bytes:
