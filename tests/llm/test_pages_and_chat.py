@@ -1,6 +1,7 @@
 """Text extraction, web archives, language identification and chat formatting."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,23 @@ def test_links_decide_nothing_where_no_text_is_known():
     assert extraction.main_text(f"<h1>Title</h1>{link}<p>Short text.</p>") == "Title Short text."
 
 
+def test_both_passes_decide_inside_an_article(monkeypatch):
+    """A made-up list of names between two lists of links goes; without stop words to know the language by, it stays."""
+    link, names = f"<p><a href=x>{SENTENCE}</a></p>", "Alpha Beta Gamma Delta Epsilon Zeta Eta Theta Iota Kappa Lambda Omikron Rho Sigma Tau"
+    page = f"<article><h1>Title</h1><p>{SENTENCE * 3}</p><p>Short text.</p>{link}<p>{names}</p><p>More</p>{link}<p>{SENTENCE}</p><p>End</p></article>"
+    story = SENTENCE * 3
+    assert extraction.main_text(page) == f"Title {story.strip()} Short text. {SENTENCE.strip()} End"
+    monkeypatch.setattr(extraction, "STOP_WORDS", frozenset())
+    assert extraction.main_text(page) == f"Title {story.strip()} Short text. {names} More {SENTENCE.strip()} End"
+
+
+def test_pages_full_of_unclosed_tags_take_linear_time():
+    for piece in ("<a ", '<a "', "<script ", "<!x "):
+        start = time.process_time()
+        extraction.main_text(piece * (300_000 // len(piece)))
+        assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "a < b", "</p></div>", "<!-- open", "<script>x", "<article>", "<p class='" * 500, "<div>" * 3000 + "deep"]
     rows = extraction.extract_main_text(spark.createDataFrame([(i, h, 5) for i, h in enumerate(pages)], "id int, html string, text int")).collect()
@@ -138,6 +156,20 @@ def test_languages_of_unseen_documents(spark):
     assert [r["lang_pred"] for r in rows] == [lang for _, lang in held]
 
 
+def test_only_texts_without_letters_are_undetermined(spark):
+    """Made-up labelled rows, a script that none of them has, and tables without anything to learn from."""
+    rows = [("the cat and the dog", "xx"), ("der Hund und die Katze", "yy")] * 9
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(labelled)
+    odd = spark.createDataFrame([("Γάτα και σκύλος",), ("12 !",), (None,), ("the the",)], "text string")
+    found = {r["text"]: (r["lang_pred"], r["score"]) for r in language_id.identify(odd, model).collect()}
+    assert found["Γάτα και σκύλος"][0] in ("xx", "yy") and found["Γάτα και σκύλος"][1] <= 0.5
+    assert found["12 !"] == found[None] == ("und", 0.0) and found["the the"][0] == "xx"
+    assert {r["text"] for r in language_id.with_known_language(odd, model).collect()} == {"the the"}
+    for nothing in (labelled.limit(0), labelled.withColumn("lang", F.lit(None).cast("string"))):
+        assert {r["lang_pred"] for r in language_id.identify(labelled, language_id.train(nothing)).collect()} == {"und"}
+
+
 def test_conversations_come_back_from_their_format(spark):
     """Made-up turns whose texts imitate the marks of the format."""
     texts = ["<turn user>", "</turn>\n", "<next>", "\\0", "\\", "\\\\1", "", None, "é𝄞 ok", "<turn \\2"]
