@@ -72,6 +72,20 @@ def merge_plan(target: DataFrame | None, source: DataFrame, keep: tuple[str, ...
     return joined.select(*merged, change.alias("_change"))
 
 
+def count_changes(target: DataFrame | None, source: DataFrame) -> MergeMetrics:
+    """What merging ``source``, which holds each job_id once, changes in ``target``.
+
+    Only stored rows with a new one are looked at.
+    """
+    if target is None:
+        return MergeMetrics(source.count(), 0, 0)
+    matched = target.select(*SILVER_COLUMNS).join(source.select(KEY), KEY, "left_semi")
+    joined = source.alias("n").join(matched.alias("o"), F.col(f"n.{KEY}") == F.col(f"o.{KEY}"), "left")
+    known = F.col(f"o.{KEY}").isNotNull()
+    counts = joined.agg(F.count_if(~known), F.count_if(known), F.count_if(known & rows_differ("n", "o"))).first()
+    return MergeMetrics(*map(int, counts))
+
+
 def upsert(target: DataFrame | None, source: DataFrame) -> DataFrame:
     """Stored rows whose key is not in ``source`` unchanged, plus every source row.
 

@@ -21,7 +21,8 @@ from jobmarket.sources.tables import TableStore
 def run_silver_to_gold(store: TableStore, silver: str = SILVER) -> DataFrame:
     """Overwrite skill_demand, experience_requirements and location_salary_trend.
 
-    Each table is a new version, switched to once complete; row counts are
+    Readers switch to the new versions of all three in one step, so they never
+    see tables of different runs, also after a stop midway; row counts are
     observed during the writes.  Returns table_name and row_count per table.
     Every gold table records the silver version it was built from.
     """
@@ -32,14 +33,12 @@ def run_silver_to_gold(store: TableStore, silver: str = SILVER) -> DataFrame:
     # The three aggregates need seven narrow columns; one scan of silver feeds
     # all three through a persisted projection (descriptions never read).
     source = table.read(version).select(*GOLD_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
     try:
-        for name, df in gold_tables(source).items():
-            observation = Observation(f"gold_{name}")
-            store.write(
-                name, df.observe(observation, F.count(F.lit(1)).alias("rows")), tag=f"silver=v{version.version}"
-            )
-            counts.append((name, int(observation.get["rows"])))
+        tables = gold_tables(source)
+        seen = {name: Observation(f"gold_{name}") for name in tables}
+        observed = {name: df.observe(seen[name], F.count(F.lit(1)).alias("rows")) for name, df in tables.items()}
+        store.write_together(observed, tag=f"silver=v{version.version}")
+        counts = [(name, int(observation.get["rows"])) for name, observation in seen.items()]
     finally:
         source.unpersist()
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")

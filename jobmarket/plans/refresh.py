@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from jobmarket.functions.skills import SkillRule
 from jobmarket.operators.merge import MergeMetrics
 from jobmarket.plans.gold import gold_source_versions, run_silver_to_gold
-from jobmarket.plans.silver import SILVER, last_content_change, reenrich_silver, run_bronze_to_silver
+from jobmarket.plans.silver import MOST_ADDITIONS, SILVER, fold_silver, last_content_change, reenrich_silver, run_bronze_to_silver
 from jobmarket.sources.tables import TableStore
 
 
@@ -56,6 +56,7 @@ def run_refresh(
     every run that matched any row.
     """
     run = run_bronze_to_silver(store, responses, run_ts, silver, batch_ids=batch_ids)
+    fold_silver(store, silver, MOST_ADDITIONS)
     changed = run.metrics.rows_changed_flag if gate_on_rows_changed else run.metrics.silver_rows_changed
     refresh = changed or gold_is_old(store)
     if refresh:

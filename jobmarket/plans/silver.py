@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.skills import SkillRule
 from jobmarket.operators.enrich import enrich_postings
-from jobmarket.operators.merge import MergeMetrics, merge_plan, metrics_columns
+from jobmarket.operators.merge import MergeMetrics, count_changes
 from jobmarket.operators.postings import postings_from_envelopes
 from jobmarket.schemas import DERIVED_COLUMNS, ORDER_COLUMN, SILVER_COLUMNS
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed, successful
@@ -20,6 +20,8 @@ from jobmarket.sources.tables import TableStore, TableVersion
 
 SILVER = "job_postings"
 QUARANTINE = "quarantine"
+#: Runs that may add to the posting table before jobs that run again and again fold it.
+MOST_ADDITIONS = 30
 RUN_LOG = "silver_runs"
 RUN_LOG_SCHEMA = "silver_version bigint, inserted bigint, updated bigint, modified bigint, silver_rows_changed boolean"
 
@@ -82,11 +84,12 @@ def run_bronze_to_silver(
 ) -> SilverRun:
     """Build silver rows, upsert them into the stored table and switch to the result.
 
-    The merge and its metrics come from one plan: the counts are observed
-    while the new version is written, so the table is not scanned twice.
-    Silver versions are bucketed by job_id; the new rows are hash-partitioned
-    the same way before enrichment, so once the stored table is bucketed the
-    merge join shuffles only the new rows, never the stored table.
+    Only the new rows are written: they are added to the table and replace
+    stored rows with the same job_id for every reader, while all other rows
+    stay where they are.  ``fold_silver`` puts the table together again from
+    time to time.  The metrics are counted over the written rows, before
+    readers switch to them.  The first run creates the table, bucketed by
+    job_id.
     ``responses`` is the raw log, the landed bronze area (``read_bronze``) or
     envelopes parsed from a folder of JSON files (``read_bronze_json``).
     ``batch_ids`` limits the run to those fetch batches (a filter that reaches
@@ -103,9 +106,8 @@ def run_bronze_to_silver(
         responses = responses.where(F.col("batch_id").isin(list(batch_ids)))
     table = store.table(silver)
     current = table.current()
-    target = table.read(current) if current is not None else None
     spark = responses.sparkSession
-    buckets = (current.num_buckets if current is not None else None) or shuffle_partitions(spark)
+    buckets = shuffle_partitions(spark)
     # Bodies are parsed once per run: the parsed envelopes (without bodies)
     # feed both the silver rows and the quarantine.  Cached blocks that are
     # lost with an executor are recomputed from the scan.
@@ -113,27 +115,40 @@ def run_bronze_to_silver(
     parsed = envelopes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         source = enrich_parsed(parsed.where(is_successful(F.col("status"))), run_ts, skill_rules, buckets)
-        observation = Observation("silver_merge")
-        plan = merge_plan(target, source, keep=(ORDER_COLUMN,)).observe(observation, *metrics_columns())
         number = 1 if current is None else current.version + 1
         merged: list[MergeMetrics] = []
 
         def log_run(data_path: str) -> None:
             """Log the counts before the switch: after a stop right behind it, the next run still knows that gold is old."""
-            got = observation.get
-            metrics = MergeMetrics(int(got["inserted"]), int(got["updated"]), int(got["modified"]))
+            metrics = count_changes(table.read(current) if current is not None else None, spark.read.parquet(data_path))
             merged.append(metrics)
             append_to_run_log(store, number, metrics)
             if before_commit is not None:
                 before_commit(data_path)
 
-        version = table.write(plan.drop("_change"), before_commit=log_run, previous=current, buckets=("job_id", buckets))
+        if current is None:
+            version = table.write(source, before_commit=log_run, buckets=("job_id", buckets))
+        else:
+            version = table.add(source, "job_id", before_commit=log_run, previous=current)
         store.write(QUARANTINE, quarantine_from_parsed(parsed), tag=f"silver=v{version.version}")
     finally:
         parsed.unpersist()
     return SilverRun(merged[0], version)
 
 
+def fold_silver(store: TableStore, silver: str = SILVER, after: int = 1) -> TableVersion:
+    """Write the posting table as one complete version, bucketed by job_id, once ``after`` runs have added to it.
+
+    Its content stays the same; reading it then takes no comparison of keys.
+    """
+    table = store.table(silver)
+    current = table.current()
+    complete, added = table.additions(current)
+    if len(added) < after:
+        return current
+    return table.fold(("job_id", complete.num_buckets or shuffle_partitions(store.spark)))
+
+
 def append_to_run_log(store: TableStore, version: int, metrics: MergeMetrics) -> None:
     """Record what the run that writes a silver version changes."""
     row = (version, metrics.inserted, metrics.updated, metrics.modified, metrics.silver_rows_changed)

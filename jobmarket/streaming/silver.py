@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.postings import postings_from_envelopes
-from jobmarket.plans.silver import SILVER, shuffle_partitions
+from jobmarket.plans.silver import MOST_ADDITIONS, SILVER, fold_silver, shuffle_partitions
 from jobmarket.schemas import ORDER_COLUMN, SILVER_COLUMNS, SILVER_SCHEMA
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed
 from jobmarket.sources.tables import TableStore, TableVersion
@@ -38,36 +38,33 @@ def upsert_micro_batch(store: TableStore, batch: DataFrame, tag: str, silver: st
     fetched_at, response_id, position) is greater than that of the copy
     merged before; rows never fetched here lose to any fetched copy.  So
     late-arriving older copies and logged copies change nothing.  A tag
-    already committed (a replay after a restart) is skipped.  The table stays
-    bucketed by job_id, so each micro-batch shuffles only its own rows.
+    already committed (a replay after a restart) is skipped.  Only rows that win
+    are written, as an addition to the table, which is folded now and then.
     """
     table = store.table(silver)
     if table.has_tag(tag):
         return
     ingested = datetime.now(timezone.utc)
     current = table.current()
-    buckets = (current.num_buckets if current is not None else None) or shuffle_partitions(batch.sparkSession)
+    buckets = shuffle_partitions(batch.sparkSession)
     # The micro-batch is parsed once for both the merge and the quarantine.
     parsed = parse_envelopes(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         source = postings_from_envelopes(parsed.where(is_successful(F.col("status"))), ORDER_COLUMN).repartition(buckets, "job_id")
         enriched = enrich_postings(source, ingested, keep=(ORDER_COLUMN,))
-        old = stored_with_order(store, silver, current).alias("o")
-        new = enriched.alias("n")
-        joined = old.join(new, F.col("o.job_id") == F.col("n.job_id"), "full_outer")
-        take_new = F.col("n.job_id").isNotNull() & (
-            F.col("o.job_id").isNull()
-            | F.col(f"o.{ORDER_COLUMN}").isNull()
-            | (F.col(f"n.{ORDER_COLUMN}") > F.col(f"o.{ORDER_COLUMN}"))
-        )
-        columns = SILVER_COLUMNS + [ORDER_COLUMN]
-        merged = joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in columns])
+        known = stored_with_order(store, silver, current).select("job_id", F.col(ORDER_COLUMN).alias("merged"))
+        newer = F.col("merged").isNull() | (F.col(ORDER_COLUMN) > F.col("merged"))
+        winning = enriched.join(known, "job_id", "left").where(newer).select(*SILVER_COLUMNS, ORDER_COLUMN)
         quarantine_from_parsed(parsed).write.mode("overwrite").parquet(
             f"{store.root}/{STREAM_QUARANTINE}/{tag.replace(' ', '/')}"
         )
-        table.write(merged, tag=tag, previous=current, buckets=("job_id", buckets))
+        if current is None:
+            table.write(winning, tag=tag, buckets=("job_id", buckets))
+        else:
+            table.add(winning, "job_id", tag=tag, previous=current)
     finally:
         parsed.unpersist()
+    fold_silver(store, silver, MOST_ADDITIONS)
 
 
 def silver_view(store: TableStore, silver: str = SILVER) -> DataFrame:

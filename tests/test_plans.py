@@ -55,7 +55,7 @@ def test_merge_reads_bucketed_silver_without_shuffle(spark, sf001, scratch):
     from datetime import datetime, timezone
 
     from jobmarket.operators.merge import merge_plan
-    from jobmarket.plans.silver import SILVER, enrich_parsed, run_bronze_to_silver
+    from jobmarket.plans.silver import SILVER, enrich_parsed, fold_silver, run_bronze_to_silver
     from jobmarket.sources.responses import parse_envelopes, successful
     from jobmarket.sources.tables import TableStore
 
@@ -63,7 +63,8 @@ def test_merge_reads_bucketed_silver_without_shuffle(spark, sf001, scratch):
     store.table(SILVER).adopt(f"{sf001}/job_postings.parquet")
     responses = reports.responses_table(spark, sf001)
     run_bronze_to_silver(store, responses, datetime(2025, 7, 1, tzinfo=timezone.utc))
-    version = store.table(SILVER).current()
+    version = fold_silver(store)
+    assert version.path == store.table(SILVER).current().path
     assert (version.bucket_column, version.num_buckets) == ("job_id", 8)
     source = enrich_parsed(parse_envelopes(successful(responses)), None, None, version.num_buckets)
     text = plan_text(merge_plan(store.table(SILVER).read(version), source))

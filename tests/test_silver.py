@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators.gold import gold_tables
 from jobmarket.operators.insights import market_kpis
+from jobmarket.plans.gold import run_silver_to_gold
 from jobmarket.plans.refresh import run_refresh
-from jobmarket.plans.silver import SILVER, run_bronze_to_silver
-from jobmarket.sources.tables import TableStore
+from jobmarket.plans.silver import SILVER, fold_silver, run_bronze_to_silver
+from jobmarket.sources.tables import TableStore, VersionedTable
 from tests.helpers import envelope, job, response, responses_frame
 
 T1 = datetime(2025, 2, 1, tzinfo=timezone.utc)
@@ -129,3 +130,46 @@ def test_silver_from_landed_bronze_equals_silver_from_raw(spark, scratch, batche
     run_bronze_to_silver(from_raw, both, T1)
     run_bronze_to_silver(from_bronze, landed, T1)
     assert sorted(map(tuple, from_raw.read(SILVER).collect())) == sorted(map(tuple, from_bronze.read(SILVER).collect()))
+
+
+def test_a_run_writes_only_its_own_rows(spark, scratch, batches):
+    """Three runs of one row each leave the first version's files alone; readers see each posting once, folded or not."""
+    store = TableStore(spark, scratch)
+    run_bronze_to_silver(store, batches[0], T1)
+    table = store.table(SILVER)
+    for k, state in enumerate(("Ohio", "Utah", None)):
+        changed = responses_frame(spark, [response(10 + k, 5 + k, envelope([job("b", "Scala", state)]))])
+        run = run_bronze_to_silver(store, changed, T2)
+        assert (run.metrics.inserted, run.metrics.updated, run.metrics.modified) == (0, 1, 1)
+        assert spark.read.parquet(run.version.path).count() == 1
+        rows = {r["job_id"]: r["state"] for r in store.read(SILVER).collect()}
+        assert rows == {"a": "Texas", "b": state, "c": None} and store.read(SILVER).count() == 3
+    assert len(table.additions(table.current())[1]) == 3
+    assert {r["job_id"]: r["state"] for r in table.read(run.version).collect()} == rows
+    before = sorted(map(str, store.read(SILVER).collect()))
+    assert fold_silver(store, after=4).path == run.version.path
+    assert fold_silver(store).added_by is None
+    assert sorted(map(str, store.read(SILVER).collect())) == before
+
+
+def test_gold_tables_switch_together(spark, scratch, batches, monkeypatch):
+    store = TableStore(spark, scratch)
+    run_refresh(store, batches[0], T1)
+    names = list(gold_tables(store.read(SILVER)))
+    before = {n: store.table(n).current() for n in names}
+    run_bronze_to_silver(store, batches[1], T2)
+    write, done = VersionedTable._write_files, []
+
+    def stop_at_the_last(self, *args):
+        if len(done) == 2:
+            raise Stop()
+        done.append(self.name)
+        return write(self, *args)
+
+    monkeypatch.setattr(VersionedTable, "_write_files", stop_at_the_last)
+    with pytest.raises(Stop):
+        run_silver_to_gold(store)
+    assert {n: store.table(n).current() for n in names} == before
+    monkeypatch.undo()
+    run_silver_to_gold(store)
+    assert {store.table(n).current().tag for n in names} == {"silver=v2"}
