@@ -90,8 +90,8 @@ def run_bronze_to_silver(
     time to time.  The metrics are counted over the written rows, before
     readers switch to them.  The first run creates the table, bucketed by
     job_id.
-    ``responses`` is the raw log, the landed bronze area (``read_bronze``) or
-    envelopes parsed from a folder of JSON files (``read_bronze_json``).
+    ``responses`` is the raw log, the landed bronze area (``read_bronze``) or a
+    folder of response files (``read_response_files``).
     ``batch_ids`` limits the run to those fetch batches (a filter that reaches
     the scan, and partition pruning on a bronze area partitioned by batch);
     by default every batch is read.  Unusable responses and elements go to

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmarket.operators import analytics, gold, history, insights
+from jobmarket.operators import analytics, gold, history, insights, versions
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import change_flags_frame, metrics_row_frame, upsert
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
@@ -21,12 +21,13 @@ from jobmarket.operators.reposts import employer_repost_rate as repost_rates
 from jobmarket.operators.reposts import repost_groups as repost_groups_of
 from jobmarket.operators.rule_tagging import skill_rule_hits as rule_hits_of
 from jobmarket.operators.rule_tagging import tag_with_rule_table
+from jobmarket.operators.suggestions import suggest_skills
 from jobmarket.plans.gold import run_silver_to_gold
 from jobmarket.plans.refresh import run_reenrichment, run_refresh
 from jobmarket.plans.silver import SILVER, build_silver_rows, run_bronze_to_silver
 from jobmarket.schemas import SILVER_COLUMNS
 from jobmarket.session import shared_work_dir
-from jobmarket.sources.responses import envelope_report, land_responses, quarantine_records
+from jobmarket.sources.responses import envelope_report, land_responses, quarantine_records, read_response_files
 from jobmarket.sources.responses import response_quality_report as quality_report_of
 from jobmarket.sources.tables import TableStore
 
@@ -362,6 +363,13 @@ def bronze_to_silver(spark, tables_dir):
     return store.read(SILVER).select(*SILVER_COLUMNS)
 
 
+def files_to_silver(spark, tables_dir, files_dir):
+    """Run the silver job over a folder of raw JSON response files into a copy of the stored table; return the table."""
+    store = seeded_store(spark, tables_dir)
+    run_bronze_to_silver(store, read_response_files(spark, files_dir), REPORT_RUN_TS)
+    return store.read(SILVER).select(*SILVER_COLUMNS)
+
+
 def merge_metrics(spark, tables_dir):
     """Run the silver job; return its inserted, updated, rows_changed and modified counts."""
     store = seeded_store(spark, tables_dir)
@@ -466,3 +474,16 @@ def skill_demand_by_seniority(spark, tables_dir):
     return analytics.skill_demand_by_seniority(postings_table(spark, tables_dir))
 
 
+def posting_history(spark, tables_dir):
+    """Every version of each posting's content, with the fetch batches between which it was current."""
+    return versions.posting_history(responses_table(spark, tables_dir), postings_table(spark, tables_dir))
+
+
+def skill_demand_history(spark, tables_dir):
+    """Postings per skill as they stood after each fetch batch."""
+    return versions.skill_demand_history(responses_table(spark, tables_dir), postings_table(spark, tables_dir))
+
+
+def suggest_new_skills(spark, tables_dir):
+    """Phrases that stored postings list beside known skills, but which the dictionary lacks."""
+    return suggest_skills(postings_table(spark, tables_dir))

@@ -33,8 +33,6 @@ JOB_ELEMENT_SCHEMA = T.StructType(
     [T.StructField(field, T.VariantType() if field in TYPED_FIELDS else T.StringType(), True) for field, _ in JOB_FIELD_TO_COLUMN]
 )
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # The response envelope: {"data": {"jobs": [ {...}, ... ]}, ...}.  Other
 # envelope fields (status, request_id, parameters) are not read.
 ENVELOPE_SCHEMA = T.StructType(
@@ -44,7 +42,6 @@ ENVELOPE_SCHEMA = T.StructType(
             T.StructType([T.StructField("jobs", T.ArrayType(JOB_ELEMENT_SCHEMA, True), True)]),
             True,
         ),
-        T.StructField(CORRUPT_COLUMN, T.StringType(), True),
     ]
 )
 

@@ -7,19 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from jobmarket.functions.conversions import is_given, plain_decimal
 from jobmarket.schemas import (
-    CORRUPT_COLUMN,
     ENVELOPE_SCHEMA,
     JOB_ELEMENT_SCHEMA,
     OPEN_SCHEMA,
 )
+from jobmarket.session import written
 
 FAILED_STATUS = 400
-# Landing compares new responses with the landed ones of the same batches; up
-# to this many batches the comparison reads only their partitions.
-MAX_PRUNED_BATCHES = 10000
+#: Stands behind each body when it is parsed.
+END_FIELD = "__end"
+#: Rows to leave out that are sent to every task, about 100 bytes each.  More of them are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 RESPONSE_META = ["response_id", "batch_id", "search_query", "page", "fetched_at", "received_at", "status"]
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -39,9 +41,30 @@ def successful(responses: DataFrame) -> DataFrame:
     return responses.where(is_successful(F.col("status")))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id; logged copies are equal in every column."""
-    return responses.dropDuplicates(["response_id"])
+def distinct_responses(responses: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """One row per response_id; logged copies are equal in every column.
+
+    Rows read from files are told apart by file and row number.  The places of
+    surplus rows are found on these narrow columns, so no body is moved to drop
+    them.  ``landed`` (batch_id, response_id) names responses to leave out
+    altogether.
+    """
+    keys = ["batch_id", "response_id"]
+    try:
+        placed = responses.select(*keys, F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    except AnalysisException:  # not read from files
+        first = responses.dropDuplicates(["response_id"])
+        return first if landed is None else first.join(landed, keys, "left_anti")
+    place = F.struct("__file", "__row")
+    repeated = placed.groupBy("response_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("response_id", "first")
+    surplus = written(placed.join(repeated, "response_id").where(place != F.col("first")).select("__file", "__row"))
+    if landed is not None:
+        again = placed.join(landed.select(*keys), keys, "left_semi").select("__file", "__row")
+        surplus = written(surplus.unionByName(again).distinct())
+    named = responses.withColumns({"__file": F.col("_metadata.file_path"), "__row": F.col("_metadata.row_index")})
+    if surplus.count() <= BROADCAST_ROWS:
+        surplus = F.broadcast(surplus)
+    return named.join(surplus, ["__file", "__row"], "left_anti").drop("__file", "__row")
 
 
 def parse_envelopes(responses: DataFrame, body_col: str = "body") -> DataFrame:
@@ -50,21 +73,24 @@ def parse_envelopes(responses: DataFrame, body_col: str = "body") -> DataFrame:
     Adds ``parsed`` (the body is one complete JSON object), ``has_jobs``
     (``data.jobs`` is a JSON array, even an empty one), ``no_jobs`` (parsed, but
     ``data.jobs`` is missing or null), ``job_count`` and ``jobs``.  A body is
-    parsed as the only element of an array, so text after the object fails it.
+    parsed as the first of two elements of an array; the second one only comes
+    out right if the body is a single object with nothing behind it.
     Only bodies without an array of job objects are parsed again, with ``data``
     left open, to tell what is wrong with them.
     """
-    listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
+    listed = F.concat(F.lit("["), F.col(body_col), F.lit(f',{{"{END_FIELD}":true}}]'))
 
-    def parse(schema: T.StructType) -> Column:
-        return F.from_json(listed, T.ArrayType(schema), _STRICT)
+    def parse(field: T.StructField) -> Column:
+        element = T.StructType([field, T.StructField(END_FIELD, T.BooleanType())])
+        return F.from_json(listed, T.ArrayType(element), _STRICT)
 
     def only(column: str) -> Column:
-        return F.when(F.size(column) == 1, F.get(column, F.lit(0)))
+        whole = (F.size(column) == 2) & F.get(column, F.lit(1)).getField(END_FIELD)
+        return F.when(whole, F.get(column, F.lit(0)))
 
-    typed = responses.withColumn("__list", parse(T.StructType(ENVELOPE_SCHEMA.fields[:1])))
+    typed = responses.withColumn("__list", parse(ENVELOPE_SCHEMA.fields[0]))
     typed = typed.withColumn("__typed", only("__list").getField("data").getField("jobs"))
-    opened = typed.withColumn("__list", F.when(F.col("__typed").isNull(), parse(OPEN_SCHEMA))).withColumn("__open", only("__list"))
+    opened = typed.withColumn("__list", F.when(F.col("__typed").isNull(), parse(OPEN_SCHEMA.fields[0]))).withColumn("__open", only("__list"))
     found = F.try_variant_get("__open.data", "$.jobs", "variant")
     elements = F.try_variant_get("__open.data", "$.jobs", "array<variant>")
     odd_jobs = F.when(
@@ -101,28 +127,21 @@ def land_responses(responses: DataFrame, bronze_path: str) -> LandingResult:
     The area is Parquet partitioned by ``batch_id`` and holds response_id,
     batch_id, fetched_at and the body byte for byte; nothing is parsed here.
     Failed responses are counted, not stored.  Responses already in the area
-    (matched on batch_id and response_id; only the partitions of the batches
-    being landed are read) are skipped, which makes landing idempotent.
+    (matched on batch_id and response_id, the only columns read of it) are
+    skipped, which makes landing idempotent.
     Write errors propagate.
     """
     spark = responses.sparkSession
     rejected = (
         responses.where(~is_successful(F.col("status"))).select("response_id").distinct().count()
     )
-    new = distinct_responses(
-        successful(responses).select("response_id", "batch_id", "fetched_at", "body")
-    )
-    existing = _read_bronze_keys(spark, bronze_path)
-    # Only the partitions of the batches being landed can hold copies.
-    batches = [r[0] for r in new.select("batch_id").distinct().limit(MAX_PRUNED_BATCHES + 1).collect()]
-    if len(batches) <= MAX_PRUNED_BATCHES:
-        existing = existing.where(F.col("batch_id").isin(batches))
-    new = new.join(existing, ["batch_id", "response_id"], "left_anti")
-    written = Observation("landing")
-    new.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
+    rows = successful(responses)
+    new = distinct_responses(rows, _read_bronze_keys(spark, bronze_path)).select("response_id", "batch_id", "fetched_at", "body")
+    observed = Observation("landing")
+    new.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
         "batch_id"
     ).parquet(bronze_path)
-    count = int(written.get.get("rows", 0) or 0)
+    count = int(observed.get.get("rows", 0) or 0)
     landed = read_bronze(spark, bronze_path)
     return LandingResult(landed=landed, rejected=rejected, newly_landed=count)
 
@@ -330,34 +349,30 @@ FROM counts c JOIN per USING (batch_id) LEFT JOIN el USING (batch_id)
 """
 
 
-def read_bronze_json(spark: SparkSession, path: str) -> DataFrame:
-    """Envelopes from a folder of JSON files, one (possibly multi-line) document each.
-
-    The declared schema is applied while reading, so nothing is inferred and a
-    file whose ``jobs`` arrays are all empty still has the jobs columns.  Each
-    file stands for one response: ``batch_id`` is its name (names that sort in
-    time order make the latest file win in deduplication), ``fetched_at`` its
-    modification time and ``response_id`` a hash of its path.  Returns the
-    columns of ``parse_envelopes`` besides the body.
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Successful responses from a folder of files whose whole content is a body.
+
+    Folders named ``batch_id=...``, ``fetched_at=...`` (microseconds since 1970)
+    and ``response_id=...`` around a file tell which response it is.  Without
+    them its name stands for the batch, so names that sort in time order make
+    the latest file win, its modification time for the fetch and a hash of its
+    path for the id.  Spark doesn't list files without a single byte, so they
+    give no row.
     """
-    raw = (
-        spark.read.schema(ENVELOPE_SCHEMA)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .json(path)
-    )
-    parsed = F.col(CORRUPT_COLUMN).isNull()
-    jobs = F.when(parsed, F.col("data.jobs"))
-    has_jobs = parsed & jobs.isNotNull()
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
-        F.col("_metadata.file_name").alias("batch_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+    def named(key: str) -> Column:
+        return F.nullif(F.regexp_extract("path", rf"/{key}=([^/]+)/", 1), F.lit(""))
+
+    return files.select(
+        F.coalesce(named("response_id").cast("long"), F.xxhash64("path")).alias("response_id"),
+        F.coalesce(named("batch_id"), F.element_at(F.split("path", "/"), -1)).alias("batch_id"),
+        F.coalesce(F.timestamp_micros(named("fetched_at").cast("long")), F.col("modificationTime")).alias("fetched_at"),
         F.lit(200).alias("status"),
-        parsed.alias("parsed"),
-        jobs.alias("jobs"),
-        has_jobs.alias("has_jobs"),
-        (parsed & jobs.isNull()).alias("no_jobs"),
-        F.when(has_jobs, F.size(jobs)).cast("int").alias("job_count"),
+        F.decode("content", "UTF-8").alias("body"),
     )
+
+
+def read_bronze_json(spark: SparkSession, path: str) -> DataFrame:
+    """``parse_envelopes`` of ``read_response_files``, without the bodies."""
+    return parse_envelopes(read_response_files(spark, path)).drop("body")

@@ -137,3 +137,27 @@ def test_silver_from_json_files(spark, scratch):
     assert run.metrics.inserted == 2
     assert {r["job_id"]: r["job_description"] for r in store.read(SILVER).collect()} == {"a": "Python", "b": "SQL"}
     assert [(r["batch_id"], r["reason"]) for r in store.read(QUARANTINE).collect()] == [("3.json", "unparsable_body")]
+
+
+def test_only_a_single_json_object_is_parsed(spark, scratch):
+    """Made-up bodies, damaged on purpose, from a table and from files."""
+    import os
+
+    from jobmarket.sources.responses import parse_envelopes, read_bronze_json
+
+    good = json.dumps({"data": {"jobs": [job("a", "SQL")]}})
+    cases = {
+        good: (True, 1), f" \n{good}\n": (True, 1), '{"data": {"jobs": {"job_id": "a"}}}': (True, None), '{"data": 5}': (True, None), "{}": (True, None),
+        f"{good}]": (False, None), f"{good}] x": (False, None), f"{good} x": (False, None), f"{good},{good}": (False, None), f"{good}{good}": (False, None),
+        f"[{good}]": (False, None), good.replace('"', "'"): (False, None), good[:-1]: (False, None), "": (False, None), "null": (False, None), "7": (False, None),
+    }
+    rows = [response(k, 0, body) for k, body in enumerate(cases)]
+    table = parse_envelopes(responses_frame(spark, rows))
+    assert {r["body"]: (r["parsed"], r["job_count"]) for r in table.collect()} == cases
+    for k, body in enumerate(cases):
+        os.makedirs(f"{scratch}/batch_id=b{k}/fetched_at={k}000000/response_id={k}")
+        with open(f"{scratch}/batch_id=b{k}/fetched_at={k}000000/response_id={k}/body.json", "w") as file:
+            file.write(body)
+    found = {r["response_id"]: r for r in read_bronze_json(spark, scratch).collect()}
+    assert {body: (found[k]["parsed"], found[k]["job_count"]) for k, body in enumerate(cases) if body} == {b: c for b, c in cases.items() if b}
+    assert all(r["batch_id"] == f"b{k}" and r["fetched_at"].timestamp() == k for k, r in found.items())

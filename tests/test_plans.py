@@ -69,3 +69,13 @@ def test_merge_reads_bucketed_silver_without_shuffle(spark, sf001, scratch):
     source = enrich_parsed(parse_envelopes(successful(responses)), None, None, version.num_buckets)
     text = plan_text(merge_plan(store.table(SILVER).read(version), source))
     assert text.count("Exchange hashpartitioning") == 1, text
+
+
+def test_copies_are_dropped_without_moving_bodies(spark, sf001):
+    from jobmarket.sources.responses import distinct_responses
+
+    responses = reports.responses_table(spark, sf001)
+    kept = distinct_responses(responses)
+    assert "Exchange hashpartitioning" not in plan_text(kept) and "Exchange RoundRobin" not in plan_text(kept)
+    assert sorted(r[0] for r in kept.select("response_id").collect()) == sorted(r[0] for r in responses.select("response_id").distinct().collect())
+    assert kept.columns == responses.columns and kept.count() < responses.count()
