@@ -221,7 +221,7 @@ def audit_sources(
     none = F.lit(0).cast("long")
     absent = F.col("terms") - F.col("present")
     rare_a, rare_b = (F.when(F.col("terms") > 0, _column_frequency(none, F.col(t))).otherwise(1) for t in ("total_a", "total_b"))
-    whole = priced.select("lang", "a", "b", "a_from_b", "b_from_a", absent.alias("absent"), rare_a.alias("p"), rare_b.alias("q"))
+    whole = written(priced.select("lang", "a", "b", "a_from_b", "b_from_a", absent.alias("absent"), rare_a.alias("p"), rare_b.alias("q")))
 
     def one_way(source: str, other: str, cost: str, p: str, q: str) -> DataFrame:
         rest = F.expr(f"absent * (({p} - {q}) * ({p} - {q}) div {q})")
