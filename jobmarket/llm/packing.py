@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 4096
 #: Sequences that a task keeps open.  More of them hardly fill the sequences better and leave more to pack again.
 OPEN_SEQUENCES = 64
 #: Tokens of unfinished sequences that one task packs again.
-REPACKED_TOKENS = 32_000_000
+REPACKED_TOKENS = 1_000_000
 
 PIECES = "array<struct<doc_id:bigint, piece:int, start:bigint, length:bigint, offset:bigint>>"
 SEQUENCES = f"sequence_id long, open boolean, tokens binary, pieces {PIECES}"
