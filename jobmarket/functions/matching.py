@@ -101,11 +101,12 @@ def compile_alias(alias: str, mode: str, own_rules: bool = True, guard: str | No
     lower-case literal that every match of a regex contains.
     """
     flags = ASCII_CASE if own_rules else ANY_CASE
+    literal = alias.lower() if own_rules or alias.isascii() else None  # other letters may have several lower-case forms
     if mode == WORD:
         token = ascii_lower(alias) if _ASCII_WORD_RUN.fullmatch(alias) else None
-        return CompiledPattern(NOT_AFTER_WORD + escape_literal(alias) + NOT_BEFORE_WORD, alias.lower(), token, flags)
+        return CompiledPattern(NOT_AFTER_WORD + escape_literal(alias) + NOT_BEFORE_WORD, literal, token, flags)
     if mode == SUBSTRING:
-        return CompiledPattern(escape_literal(alias), alias.lower(), None, flags)
+        return CompiledPattern(escape_literal(alias), literal, None, flags)
     if mode == REGEX:
         return CompiledPattern(spell_out_boundaries(alias) if own_rules else alias, guard, None, flags)
     raise ValueError(f"unknown match mode {mode!r}; expected one of {MODES}")

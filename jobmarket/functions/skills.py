@@ -102,23 +102,3 @@ class TableRule:
 def compile_table_rule(rule: TableRule) -> CompiledPattern:
     """An enabled rule's pattern: the trimmed alias read in the rule's mode."""
     return compile_alias(rule.alias.strip(), rule.mode.strip().lower(), own_rules=False)
-
-
-def rules_from_table(rows: list[TableRule]) -> list[SkillRule]:
-    """Group table rules by skill, skills ordered by their smallest rule id.
-
-    Disabled rules (null alias) are ignored, for ordering too; aliases are
-    trimmed; a rule repeating another changes nothing.
-    """
-    order: dict[str, int] = {}
-    patterns: dict[str, list[CompiledPattern]] = {}
-    for r in sorted(rows, key=lambda r: r.rule_id):
-        if r.alias is None:
-            continue
-        order.setdefault(r.skill, r.rule_id)
-        compiled = compile_table_rule(r)
-        bucket = patterns.setdefault(r.skill, [])
-        if compiled not in bucket:
-            bucket.append(compiled)
-    skills = sorted(patterns, key=lambda s: order[s])
-    return [SkillRule(s, tuple(patterns[s])) for s in skills]

@@ -1,5 +1,7 @@
 """Alias compilation and rule tables with patterns that callers write."""
 
+import re
+
 import pytest
 
 from jobmarket.functions.matching import compile_alias
@@ -25,3 +27,23 @@ def test_patterns_run_as_written_and_apart(spark):
     assert tagged == {"a": ["escape", "comments"], "b": ["case"], "c": ["groups"], "d": ["accents"], "e": []}
     hits = {r["rule_id"]: r["hits"] for r in skill_rule_hits(postings, table).collect()}
     assert hits == {1: 1, 2: 1, 3: 0, 4: 1, 5: 0, 6: 1, 7: 1}
+
+
+def test_large_rule_tables_equal_a_loop_over_rules(spark):
+    """20,000 made-up whole-word rules, some of several words, against one regular expression per rule."""
+    odd = ["c++", "node.js", "sql  server", "Big Data", "big-data", " spaced ", "a_b", "9x", "x.y(z)", "é café", "été", "\\E x", "K", "miſs"]
+    aliases = odd + [f"tool{k}" if k % 4 else f"tool{k} suite" for k in range(20_000 - len(odd))]
+    rules = [(k, f"S{k % 9_000}", alias, "word") for k, alias in enumerate(aliases)]
+    texts = [
+        "C++, Node.js; SQL  Server and sql server", "BIG DATA big-data", "spaced a_b 9X x.y(z)", "xc++ c++x tool1 Tool8 tool8 SUITE", "É CAFÉ, ÉTÉ", "\\e X 5 \u212a MISS",
+        "", "tool14 suite", "tool14suites", "tool17,tool18/tool19", None, "tool1 " * 300, "C++, Node.js; SQL  Server and sql server",
+    ]
+    table = spark.createDataFrame(rules, "rule_id long, skill string, alias string, mode string")
+    postings = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "job_id string, job_description string")
+    patterns = [(rule_id, skill, re.compile(rf"(?<!\w){re.escape(alias.strip())}(?!\w)", re.I)) for rule_id, skill, alias, _ in rules]
+    found = [[(rule_id, skill) for rule_id, skill, pattern in patterns if text and pattern.search(text)] for text in texts]
+    tagged = {r["job_id"]: r["skills"] for r in tag_with_rule_table(postings, table).collect()}
+    place = lambda skill: int(skill[1:])
+    assert tagged == {str(k): sorted({skill for _, skill in matches}, key=place) for k, matches in enumerate(found)}
+    hits = {r["rule_id"]: r["hits"] for r in skill_rule_hits(postings, table).where("hits > 0").collect()}
+    assert hits == {k: sum(k == rule_id for m in found for rule_id, _ in m) for k in {rule_id for m in found for rule_id, _ in m}}
