@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.operators import analytics, gold, history, insights, versions
+from jobmarket.operators.duration import time_on_market_by_skill as time_on_market
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import change_flags_frame, metrics_row_frame, upsert
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
+from jobmarket.operators.provider import raw_field_profile as field_profile
 from jobmarket.operators.reposts import employer_repost_rate as repost_rates
 from jobmarket.operators.reposts import repost_groups as repost_groups_of
 from jobmarket.operators.rule_tagging import skill_rule_hits as rule_hits_of
@@ -487,3 +489,13 @@ def skill_demand_history(spark, tables_dir):
 def suggest_new_skills(spark, tables_dir):
     """Phrases that stored postings list beside known skills, but which the dictionary lacks."""
     return suggest_skills(postings_table(spark, tables_dir))
+
+
+def time_on_market_by_skill(spark, tables_dir):
+    """Per skill: postings, those still open, and the median number of days online."""
+    return time_on_market(responses_table(spark, tables_dir), postings_table(spark, tables_dir))
+
+
+def raw_field_profile(spark, tables_dir):
+    """Every field path of the raw responses with its JSON types, how often and in which batches it occurs."""
+    return field_profile(responses_table(spark, tables_dir))
