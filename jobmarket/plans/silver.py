@@ -23,6 +23,8 @@ QUARANTINE = "quarantine"
 #: Runs that may add to the posting table before jobs that run again and again fold it.
 MOST_ADDITIONS = 30
 RUN_LOG = "silver_runs"
+#: Fetch batches that were taken back and aren't applied again.
+WITHDRAWN = "withdrawn_batches"
 RUN_LOG_SCHEMA = "silver_version bigint, inserted bigint, updated bigint, modified bigint, silver_rows_changed boolean"
 
 
@@ -73,6 +75,17 @@ def shuffle_partitions(spark) -> int:
         return max(1, spark.sparkContext.defaultParallelism)
 
 
+def withdrawn_batches(store: TableStore) -> list[str]:
+    """The ids of all fetch batches that were taken back, a few at most."""
+    return [r["batch_id"] for r in store.read(WITHDRAWN).collect()] if store.exists(WITHDRAWN) else []
+
+
+def without_withdrawn(store: TableStore, responses: DataFrame) -> DataFrame:
+    """``responses`` without those of batches that were taken back."""
+    withdrawn = withdrawn_batches(store)
+    return responses.where(~F.coalesce(F.col("batch_id").isin(withdrawn), F.lit(False))) if withdrawn else responses
+
+
 def run_bronze_to_silver(
     store: TableStore,
     responses: DataFrame,
@@ -94,7 +107,7 @@ def run_bronze_to_silver(
     folder of response files (``read_response_files``).
     ``batch_ids`` limits the run to those fetch batches (a filter that reaches
     the scan, and partition pruning on a bronze area partitioned by batch);
-    by default every batch is read.  Unusable responses and elements go to
+    by default every batch is read, except withdrawn ones.  Unusable responses and elements go to
     the quarantine table; the run carries on past them.  The run's metrics
     and change flag are appended to the run log (an append-only Parquet
     folder) for the gold task.
@@ -104,6 +117,7 @@ def run_bronze_to_silver(
         responses = responses.withColumn("status", F.lit(200))
     if batch_ids is not None:
         responses = responses.where(F.col("batch_id").isin(list(batch_ids)))
+    responses = without_withdrawn(store, responses)
     table = store.table(silver)
     current = table.current()
     spark = responses.sparkSession

@@ -25,8 +25,10 @@ from jobmarket.operators.rule_tagging import skill_rule_hits as rule_hits_of
 from jobmarket.operators.rule_tagging import tag_with_rule_table
 from jobmarket.operators.suggestions import suggest_skills
 from jobmarket.plans.gold import run_silver_to_gold
+from jobmarket.plans.gold_changes import merge_gold_changes as merge_into_gold
 from jobmarket.plans.refresh import run_reenrichment, run_refresh
 from jobmarket.plans.silver import SILVER, build_silver_rows, run_bronze_to_silver
+from jobmarket.plans.withdrawal import withdraw_batch as withdraw
 from jobmarket.schemas import SILVER_COLUMNS
 from jobmarket.session import shared_work_dir
 from jobmarket.sources.responses import envelope_report, land_responses, quarantine_records, read_response_files
@@ -499,3 +501,19 @@ def time_on_market_by_skill(spark, tables_dir):
 def raw_field_profile(spark, tables_dir):
     """Every field path of the raw responses with its JSON types, how often and in which batches it occurs."""
     return field_profile(responses_table(spark, tables_dir))
+
+
+def merge_gold_changes(spark, tables_dir):
+    """Build gold, run the silver job, merge its changes into gold and return the figures that moved."""
+    store = seeded_store(spark, tables_dir)
+    run_silver_to_gold(store)
+    run_bronze_to_silver(store, responses_table(spark, tables_dir), REPORT_RUN_TS)
+    return merge_into_gold(store)
+
+
+def withdraw_batch(spark, tables_dir, batch_id: str = LAST_BATCH):
+    """Run the silver job, then take one fetch batch back; return the postings that it had set."""
+    store = seeded_store(spark, tables_dir)
+    responses = responses_table(spark, tables_dir)
+    run_bronze_to_silver(store, responses, REPORT_RUN_TS)
+    return withdraw(store, responses, batch_id, postings_table(spark, tables_dir), REPORT_RUN_TS)

@@ -112,6 +112,10 @@ class VersionedTable:
             return None
         return _version(rows[0])
 
+    def at(self, number: int) -> TableVersion:
+        """The committed version with this number."""
+        return _version(self._log().where(F.col("version") == number).first())
+
     def additions(self, version: TableVersion) -> tuple[TableVersion, list[TableVersion]]:
         """The complete version that ``version`` goes back to, and the additions since then, itself included."""
         if version.added_by is None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.postings import postings_from_envelopes
-from jobmarket.plans.silver import MOST_ADDITIONS, SILVER, fold_silver, shuffle_partitions
+from jobmarket.plans.silver import MOST_ADDITIONS, SILVER, fold_silver, shuffle_partitions, without_withdrawn
 from jobmarket.schemas import ORDER_COLUMN, SILVER_COLUMNS, SILVER_SCHEMA
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed
 from jobmarket.sources.tables import TableStore, TableVersion
@@ -48,7 +48,7 @@ def upsert_micro_batch(store: TableStore, batch: DataFrame, tag: str, silver: st
     current = table.current()
     buckets = shuffle_partitions(batch.sparkSession)
     # The micro-batch is parsed once for both the merge and the quarantine.
-    parsed = parse_envelopes(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_envelopes(without_withdrawn(store, batch)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         source = postings_from_envelopes(parsed.where(is_successful(F.col("status"))), ORDER_COLUMN).repartition(buckets, "job_id")
         enriched = enrich_postings(source, ingested, keep=(ORDER_COLUMN,))
