@@ -45,22 +45,24 @@ def raw_field_profile(responses: DataFrame) -> DataFrame:
 
     Counts successful responses whose body is one JSON object, logged copies
     once.  A path joins field names by dots; ``[]`` stands for the elements of
-    an array.  Each body becomes a few counted rows where it lies, so only those
-    are shuffled.
+    an array.  Bodies are counted where they lie, so only a row per field and
+    fetch batch is shuffled.
     """
     bodies = parse_envelopes(distinct_responses(successful(responses))).where("parsed").select("batch_id", "body")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for batch_id, body in zip(batch.column("batch_id"), batch.column("body"), strict=True):
-                fields = json_fields(body.as_py())
-                paths, kinds = [path for path, _ in fields], [kind for _, kind in fields]
-                yield pa.RecordBatch.from_pydict(
-                    {"batch_id": pa.array([batch_id.as_py()] * len(fields), pa.string()), "path": pa.array(paths, pa.string()),
-                     "json_type": pa.array(kinds, pa.string()), "occurrences": pa.array(list(fields.values()), pa.int64())}
-                )
+            occurrences: Counter[tuple[str, str, str]] = Counter()
+            responses: Counter[tuple[str, str, str]] = Counter()
+            for batch_id, body in zip(batch.column("batch_id").to_pylist(), batch.column("body"), strict=True):
+                fields = {(batch_id, *field): n for field, n in json_fields(body.as_py()).items()}
+                occurrences.update(fields)
+                responses.update(fields.keys())
+            rows = [(*field, n, responses[field]) for field, n in occurrences.items()]
+            columns = [pa.array([row[i] for row in rows], t) for i, t in enumerate([pa.string()] * 3 + [pa.int64()] * 2)]
+            yield pa.RecordBatch.from_arrays(columns, names=["batch_id", "path", "json_type", "occurrences", "responses"])
 
-    counted = bodies.mapInArrow(count, "batch_id string, path string, json_type string, occurrences bigint")
+    counted = bodies.mapInArrow(count, "batch_id string, path string, json_type string, occurrences bigint, responses bigint")
     return counted.groupBy("path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("responses"), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
+        F.sum("occurrences").alias("occurrences"), F.sum("responses").alias("responses"), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
     )
