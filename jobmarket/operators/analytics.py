@@ -435,14 +435,21 @@ FROM w
 SENIORITY_WORDS = ["junior", "senior", "lead", "principal"]
 
 
+def seniority_words(title: Column) -> Column:
+    """The seniority words in a title.
+
+    A word must stand alone: no letter, digit or underscore of any script next to it.
+    """
+    alone = r"(?i)(?<![\p{L}\p{N}_])%s(?![\p{L}\p{N}_])"
+    return F.array_compact(F.array(*[F.when(title.rlike(alone % w), F.lit(w)) for w in SENIORITY_WORDS]))
+
+
 def skill_demand_by_seniority(postings: DataFrame) -> DataFrame:
     """Postings per skill and seniority word in the title; ``none`` without one.
 
-    A title with several of the words counts under each.  A word must stand
-    alone: no letter, digit or underscore of any script next to it.
+    A title with several of the words counts under each.
     """
-    alone = r"(?i)(?<![\p{L}\p{N}_])%s(?![\p{L}\p{N}_])"
-    words = F.array_compact(F.array(*[F.when(F.col("job_title").rlike(alone % w), F.lit(w)) for w in SENIORITY_WORDS]))
+    words = seniority_words(F.col("job_title"))
     seniority = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("none")))
     return (
         postings.select(F.explode(F.array_distinct("skills")).alias("skill"), seniority.alias("words"))

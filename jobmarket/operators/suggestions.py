@@ -38,7 +38,8 @@ def suggest_skills(
     mean share of known skills in its surroundings.  Null and empty texts have
     no items.
     """
-    sentences = postings.select(F.monotonically_increasing_id().alias("posting"), F.posexplode(F.split(F.lower(text_column), SENTENCE_END)).alias("sentence", "text"))
+    numbered = postings.select(F.monotonically_increasing_id().alias("posting"), text_column)
+    sentences = numbered.select("posting", F.posexplode(F.split(F.lower(text_column), SENTENCE_END)).alias("sentence", "text"))
     trimmed = sentences.withColumn("text", F.regexp_replace("text", r"^[\s•*\-]+|\s+$", "")).where("text != ''")
     cut = trimmed.withColumn("between", F.regexp_extract_all("text", F.lit(BETWEEN_ITEMS), F.lit(0)))
     items = written(cut.select("posting", "sentence", "between", F.posexplode(F.split("text", BETWEEN_ITEMS)).alias("place", "item")))

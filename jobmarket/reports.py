@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.operators import analytics, gold, history, insights, versions
+from jobmarket.operators.bundles import skill_bundles as bundles_of
 from jobmarket.operators.duration import time_on_market_by_skill as time_on_market
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import change_flags_frame, metrics_row_frame, upsert
+from jobmarket.operators.pay_estimates import estimate_pay as pay_estimates_of
 from jobmarket.operators.postings import dedupe_postings, flatten_postings
 from jobmarket.operators.provider import raw_field_profile as field_profile
 from jobmarket.operators.reposts import employer_repost_rate as repost_rates
@@ -498,6 +500,16 @@ def time_on_market_by_skill(spark, tables_dir):
     return time_on_market(responses_table(spark, tables_dir), postings_table(spark, tables_dir))
 
 
+def skill_bundles(spark, tables_dir, min_percent: float = 1):
+    """Sets of skills that stored postings ask for together, with how many do and the lift."""
+    return bundles_of(postings_table(spark, tables_dir), min_percent)
+
+
+def estimate_pay(spark, tables_dir):
+    """Published and expected yearly pay of every stored posting."""
+    return pay_estimates_of(postings_table(spark, tables_dir))
+
+
 def raw_field_profile(spark, tables_dir):
     """Every field path of the raw responses with its JSON types, how often and in which batches it occurs."""
     return field_profile(responses_table(spark, tables_dir))

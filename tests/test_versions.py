@@ -73,7 +73,7 @@ def test_listed_technologies_are_suggested(spark):
     """Made-up postings: two unknown tools in lists of known ones, a company named elsewhere, and common phrases."""
     text = "We are Yarhal, Inc.\nExperience with {}, Python and SQL.\nFamiliarity with {} or similar tools.\nBenefits: paid leave, free lunch."
     tools = [("Java", "Scala"), ("Quackbase", "Kafka"), ("Python", "Zed Flow"), ("Go", "Java"), ("Kafka", "Docker")]
-    rows = [(k, text.format(*tools[k % 5])) for k in range(50)] + [(90, None), (91, ""), (92, "Experience with Onlyonce, Python and SQL.")]
+    rows = [(k, text.format(*tools[k % 5])) for k in range(50)] + [(90, None), (91, ""), (92, "Experience with Onlyonce, Python and SQL.\n" * 5)]
     found = suggest_skills(spark.createDataFrame(rows, "job_id int, job_description string")).collect()
     assert {(r["phrase"], r["postings"]) for r in found if r["phrase"] != "go"} == {("quackbase", 10), ("zed flow", 10)}
     assert suggest_skills(spark.createDataFrame([], "job_description string")).isEmpty()
