@@ -97,8 +97,11 @@ def read_turns(formatted: Column) -> Column:
 def learned_texts(formatted: Column, loss_runs: Column) -> Column:
     """The unescaped stretches of a formatted conversation that its loss runs select, in order."""
 
-    def stretch(run: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(loss_runs, F.lit(1), i), F.lit(0), lambda total, r: total + r["skip"] + r["learn"])
-        return unescape(F.substring(formatted, before + run["skip"] + 1, run["learn"]))
-
-    return F.transform(loss_runs, stretch)
+    def end(ends: Column, run: Column) -> Column:
+        return F.concat(ends, F.array(F.element_at(ends, -1) + run["skip"] + run["learn"]))
+
+    # Where each run begins, carried along in one pass.
+    starts = F.aggregate(loss_runs, F.array(F.lit(0)), end)
+    stretches = F.zip_with(loss_runs, starts, lambda run, start: F.struct((start + run["skip"] + 1).alias("place"), run["learn"].alias("learn")))
+    # The last start is the end of the text and has no run.
+    return F.transform(F.slice(stretches, F.lit(1), F.size(loss_runs)), lambda s: unescape(F.substring(formatted, s["place"], s["learn"])))
