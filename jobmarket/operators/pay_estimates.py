@@ -48,14 +48,16 @@ def estimate_pay(postings: DataFrame, parts: int = PARTS, caution: float = CAUTI
     )
     # Each posting with pay teaches all parts but its own, and is estimated in its own.
     every = F.array(*[F.lit(i) for i in range(parts)])
-    rows = written(known).withColumn("estimated", F.explode(F.when(F.col("actual_pay").isNull(), F.array("part")).otherwise(every)))
+    known = written(known)
+    rows = known.withColumn("estimated", F.explode(F.when(F.col("actual_pay").isNull(), F.array("part")).otherwise(every)))
     rows = rows.withColumn("lesson", F.when(F.col("estimated") != F.col("part"), F.col("actual_pay"))).withColumn("estimated_pay", F.lit(0.0))
     for group in ([], ["state"], ["experience"], ["seniority"]):
         difference = F.percentile_approx(F.col("lesson") - F.col("estimated_pay"), 0.5, RANKS)
         weight = F.count("lesson") / (F.count("lesson") + F.lit(caution if group else 0))
         learned = rows.where("lesson IS NOT NULL").groupBy("estimated", *group).agg((difference * weight).alias("difference"))
         correction = F.coalesce("difference", F.lit(0.0)) if group else F.col("difference")
-        rows = rows.join(learned, ["estimated", *group], "left").withColumn("estimated_pay", F.col("estimated_pay") + correction).drop("difference")
+        corrected = rows.join(learned, ["estimated", *group], "left").withColumn("estimated_pay", F.col("estimated_pay") + correction).drop("difference")
+        rows = written(corrected)  # the next group reads it twice
     paid = known.where("actual_pay IS NOT NULL")
     ends = paid.agg(*[f(F.struct("job_id", "actual_pay")).alias(name) for f, name in ((F.min, "first"), (F.max, "last"))])
     other = F.when(F.col("first.job_id") != F.col("job_id"), F.col("first.actual_pay")).when(F.col("last.job_id") != F.col("job_id"), F.col("last.actual_pay"))
