@@ -15,6 +15,7 @@ from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.merge import MergeMetrics, count_changes
 from jobmarket.operators.postings import postings_from_envelopes
 from jobmarket.schemas import DERIVED_COLUMNS, ORDER_COLUMN, SILVER_COLUMNS
+from jobmarket.session import shuffle_partitions
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed, successful
 from jobmarket.sources.tables import TableStore, TableVersion
 
@@ -67,14 +68,6 @@ def enrich_parsed(
     return enrich_postings(postings, run_ts, skill_rules=skill_rules, keep=(ORDER_COLUMN,))
 
 
-def shuffle_partitions(spark) -> int:
-    """The session's shuffle width, or the default parallelism when it is not a number."""
-    try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except ValueError:
-        return max(1, spark.sparkContext.defaultParallelism)
-
-
 def withdrawn_batches(store: TableStore) -> list[str]:
     """The ids of all fetch batches that were taken back, a few at most."""
     return [r["batch_id"] for r in store.read(WITHDRAWN).collect()] if store.exists(WITHDRAWN) else []

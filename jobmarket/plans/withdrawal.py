@@ -12,9 +12,9 @@ from jobmarket.operators.merge import MergeMetrics
 from jobmarket.operators.postings import dedupe_postings, explode_jobs, flatten_elements
 from jobmarket.plans.gold import run_silver_to_gold
 from jobmarket.plans.refresh import gold_is_old
-from jobmarket.plans.silver import SILVER, WITHDRAWN, append_to_run_log, shuffle_partitions, without_withdrawn, withdrawn_batches
+from jobmarket.plans.silver import SILVER, WITHDRAWN, append_to_run_log, without_withdrawn, withdrawn_batches
 from jobmarket.schemas import ORDER_COLUMN, SILVER_COLUMNS, SOURCE_COLUMNS
-from jobmarket.session import written
+from jobmarket.session import shuffle_partitions, written
 from jobmarket.sources.responses import parse_envelopes, successful
 from jobmarket.sources.tables import TableStore
 

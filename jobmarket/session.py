@@ -31,3 +31,11 @@ def written(df: DataFrame) -> DataFrame:
     path = shared_work_dir(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, or the default parallelism when it is not a number."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except ValueError:
+        return max(1, spark.sparkContext.defaultParallelism)

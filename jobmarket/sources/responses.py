@@ -15,7 +15,7 @@ from jobmarket.schemas import (
     JOB_ELEMENT_SCHEMA,
     OPEN_SCHEMA,
 )
-from jobmarket.session import written
+from jobmarket.session import shuffle_partitions, written
 
 FAILED_STATUS = 400
 #: Stands behind each body when it is parsed.
@@ -358,8 +358,12 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     the latest file win, its modification time for the fetch and a hash of its
     path for the id.  Spark doesn't list files without a single byte, so they
     give no row.
+
+    Spark counts each file as 4 MB at least, so a task would get a few small ones
+    only and take longer to start than to read them.  At most as many tasks as
+    the session's shuffles have share the files.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).coalesce(shuffle_partitions(spark))
 
     def named(key: str) -> Column:
         return F.nullif(F.regexp_extract("path", rf"/{key}=([^/]+)/", 1), F.lit(""))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators.enrich import enrich_postings
 from jobmarket.operators.postings import postings_from_envelopes
-from jobmarket.plans.silver import MOST_ADDITIONS, SILVER, fold_silver, shuffle_partitions, without_withdrawn
+from jobmarket.plans.silver import MOST_ADDITIONS, SILVER, fold_silver, without_withdrawn
 from jobmarket.schemas import ORDER_COLUMN, SILVER_COLUMNS, SILVER_SCHEMA
+from jobmarket.session import shuffle_partitions
 from jobmarket.sources.responses import is_successful, parse_envelopes, quarantine_from_parsed
 from jobmarket.sources.tables import TableStore, TableVersion
 from jobmarket.streaming.responses import batch_tag
